@@ -105,3 +105,24 @@ def plan_days(spark: SparkSession, tables_dir: str, run: PlanningRun | None = No
 def plan_day_groups(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
     """The daily group targets keyed day first and numbered within each plan day."""
     return groups.plan_day_groups(_daily(JobInputs(spark, tables_dir, run)))
+
+
+def plan_preconditions(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+    """Every failed precondition of a planning run, per plan and check."""
+    from salesplan.plans.pipeline import plan_preconditions as checks
+    j = JobInputs(spark, tables_dir, run)
+    return checks(j.t.plans, j.t.plan_groups, j.t.plan_sellers, j.run.as_of)
+
+
+def configure_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """The whole planning run for the plans of the run's month; returns rows per output table and plan.
+
+    With ``out_dir`` every next-state table is written into that (new) folder.
+    """
+    from salesplan.plans.pipeline import RunOptions, configure_targets as run_all, write_run
+    j = JobInputs(spark, tables_dir, run)
+    tables = run_all(j.t, j.run, RunOptions())
+    if out_dir:
+        write_run(tables, out_dir)
+    return tables["status"]

@@ -17,7 +17,10 @@ from salesplan.functions.money import SUM_TYPE, pct_of, sum_money
 from salesplan.plans.common import first_row_per, in_days, mapped_sales
 from salesplan.sources.dims import bounded_broadcast
 
-ZERO = F.lit(0).cast(SUM_TYPE)
+
+
+def _zero():
+    return F.lit(0).cast(SUM_TYPE)
 
 
 def plan_tiers(plans: DataFrame, plan_groups: DataFrame, start: date, end: date) -> DataFrame:
@@ -71,8 +74,8 @@ def tier_attainment(base: DataFrame, mapping: DataFrame, tiers: DataFrame, plan_
     grid = companies.select("company_id").distinct().crossJoin(bounded_broadcast(tiers))
     rows = (grid.join(actual, ["company_id", "tier"], "left").join(target, "tier", "left")
             .select("company_id", "tier", "plan_id",
-                    F.coalesce(F.col("_actual"), ZERO).alias("actual"),
-                    F.coalesce(F.col("_target"), ZERO).alias("target")))
+                    F.coalesce(F.col("_actual"), _zero()).alias("actual"),
+                    F.coalesce(F.col("_target"), _zero()).alias("target")))
     return rows.withColumn("gap", (F.col("target") - F.col("actual")).cast(SUM_TYPE))
 
 
@@ -88,7 +91,7 @@ def current_tier(attainment: DataFrame, companies: DataFrame) -> DataFrame:
     n = attainment.groupBy("company_id").agg(F.max("tier").alias("_n"))
     sentinel = (per_company.join(n, "company_id", "left")
                 .select("company_id", (F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("int").alias("tier"),
-                        ZERO.alias("actual"), ZERO.alias("target"), ZERO.alias("gap")))
+                        _zero().alias("actual"), _zero().alias("target"), _zero().alias("gap")))
     rows = attainment.select("company_id", "tier", "actual", "target", "gap").unionByName(sentinel)
     w = Window.partitionBy("company_id").orderBy("tier")
     rows = rows.select("*", F.lag("actual").over(w).alias("_prev_actual"),
@@ -159,7 +162,7 @@ def group_target_attainment(base: DataFrame, mapping: DataFrame, plan_groups: Da
     actual = (mapped_sales(in_days(base, start, end), mapping.join(plan_ids, "plan_id", "left_semi"))
               .groupBy("plan_id", "group_id").agg(sum_money(F.col("net")).alias("_actual")))
     return (target.join(actual, ["plan_id", "group_id"], "left")
-            .select("plan_id", "group_id", "target", F.coalesce(F.col("_actual"), ZERO).alias("actual"))
+            .select("plan_id", "group_id", "target", F.coalesce(F.col("_actual"), _zero()).alias("actual"))
             .withColumn("gap", (F.col("target") - F.col("actual")).cast(SUM_TYPE)))
 
 
@@ -172,8 +175,8 @@ def group_yoy_growth(base_py: DataFrame, base_cy: DataFrame, mapping: DataFrame,
     cy = mapped_sales(base_cy, m).groupBy("plan_id", "group_id").agg(sum_money(F.col("net")).alias("_cy"))
     planned = first_row_per(listed, ["plan_id", "group_id"], "group_seq", ["growth_pct"])
     out = (planned.join(py, ["plan_id", "group_id"], "left").join(cy, ["plan_id", "group_id"], "left")
-           .select("plan_id", "group_id", F.coalesce(F.col("_py"), ZERO).alias("py_net"),
-                   F.coalesce(F.col("_cy"), ZERO).alias("cy_net"),
+           .select("plan_id", "group_id", F.coalesce(F.col("_py"), _zero()).alias("py_net"),
+                   F.coalesce(F.col("_cy"), _zero()).alias("cy_net"),
                    F.col("growth_pct").alias("planned_growth_pct")))
     growth = pct_of(F.col("cy_net") - F.col("py_net"), F.col("py_net"))
     return out.select("plan_id", "group_id", "py_net", "cy_net", growth.alias("growth_pct"), "planned_growth_pct")
@@ -188,6 +191,6 @@ def seller_target_attainment(base: DataFrame, mapping: DataFrame, roster: DataFr
               .groupBy("plan_id", "seller_id").agg(sum_money(F.col("net")).alias("_actual")))
     out = (sellers.join(target, ["plan_id", "seller_id"], "left").join(actual, ["plan_id", "seller_id"], "left")
            .select("plan_id", "seller_id", F.col("target").cast("double").alias("target"),
-                   F.coalesce(F.col("_actual"), ZERO).alias("actual")))
+                   F.coalesce(F.col("_actual"), _zero()).alias("actual")))
     return out.withColumn("attainment_pct", pct_of(F.col("actual"), F.col("target")))
 

@@ -16,7 +16,6 @@ from salesplan.operators import partners
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import append_new, read_or_empty, replace_table, stage_batch, upsert_by_key
 
-_CHANGE = schema_of("partner_changes")
 
 
 class PartnerChangeUpdater:
@@ -34,7 +33,7 @@ class PartnerChangeUpdater:
         spark = batch.sparkSession
         stage_batch(batch, self.path("staged_changes"), batch_id)
         touched = batch.select("partner_id").distinct()
-        staged = (read_or_empty(spark, self.path("staged_changes"), _CHANGE)
+        staged = (read_or_empty(spark, self.path("staged_changes"), schema_of("partner_changes"))
                   .join(touched, "partner_id", "left_semi"))
         rejected = partners.guard_flex_balance(staged)
         accepted = partners.accepted_changes(staged, rejected)
@@ -52,7 +51,7 @@ def start_partner_stream(spark: SparkSession, changes_path: str, invoices: DataF
                          state_dir: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> tuple[StreamingQuery, PartnerChangeUpdater]:
     updater = PartnerChangeUpdater(invoices, op_types, state_dir)
-    reader = spark.readStream.schema(_CHANGE)
+    reader = spark.readStream.schema(schema_of("partner_changes"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(changes_path).writeStream.foreachBatch(updater)

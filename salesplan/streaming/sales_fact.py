@@ -23,8 +23,14 @@ from salesplan.streaming.store import (
     materialize, read_or_empty, replace_partitions, stage_batch, upsert_by_key,
 )
 
-_HEADER = schema_of("invoices")
-_LINE = schema_of("invoice_items")
+
+
+def _header() -> StructType:
+    return schema_of("invoices")
+
+
+def _line() -> StructType:
+    return schema_of("invoice_items")
 
 
 def _tagged(stream: DataFrame, kind: str, own: StructType, other: StructType) -> DataFrame:
@@ -45,8 +51,8 @@ def tagged_stream(spark: SparkSession, invoices_path: str, items_path: str,
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
         return r.parquet(path)
-    heads = _tagged(read(invoices_path, _HEADER), "h", _HEADER, _LINE)
-    lines = _tagged(read(items_path, _LINE), "l", _LINE, _HEADER)
+    heads = _tagged(read(invoices_path, _header()), "h", _header(), _line())
+    lines = _tagged(read(items_path, _line()), "l", _line(), _header())
     return heads.unionByName(lines.select(*heads.columns))
 
 
@@ -70,19 +76,19 @@ class SalesFactUpdater:
         return f"{self.state_dir}/daily_company_revenue"
 
     def staged(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        heads = read_or_empty(spark, f"{self.state_dir}/staged_invoices", _HEADER)
-        lines = read_or_empty(spark, f"{self.state_dir}/staged_items", _LINE)
+        heads = read_or_empty(spark, f"{self.state_dir}/staged_invoices", _header())
+        lines = read_or_empty(spark, f"{self.state_dir}/staged_items", _line())
         # A header delivered again replaces the earlier one: keep the latest change.
-        latest = (heads.groupBy("invoice_id").agg(F.max(F.struct(*[c for c in _HEADER.names if c != "invoice_id"]))
+        latest = (heads.groupBy("invoice_id").agg(F.max(F.struct(*[c for c in _header().names if c != "invoice_id"]))
                                                   .alias("_h")))
-        heads = latest.select("invoice_id", *[F.col(f"_h.{c}").alias(c) for c in _HEADER.names if c != "invoice_id"])
+        heads = latest.select("invoice_id", *[F.col(f"_h.{c}").alias(c) for c in _header().names if c != "invoice_id"])
         return heads, lines
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage_batch(batch.filter(F.col("kind") == "h").select(*_HEADER.names),
+        stage_batch(batch.filter(F.col("kind") == "h").select(*_header().names),
                     f"{self.state_dir}/staged_invoices", batch_id)
-        stage_batch(batch.filter(F.col("kind") == "l").select(*_LINE.names),
+        stage_batch(batch.filter(F.col("kind") == "l").select(*_line().names),
                     f"{self.state_dir}/staged_items", batch_id)
         touched = batch.select("invoice_id").distinct()
         heads, lines = self.staged(spark)
