@@ -3,19 +3,26 @@
 import pytest
 
 from salesplan.jobs.oracles import oracle_queries
-from tests.helpers import assert_same_rows, duck, duck_rows, job, spark_rows
+from tests.helpers import assert_same_rows, duck, duck_rows, job, spark_rows, tables_dir
 
 ORACLES = oracle_queries()
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+_CONNECTIONS = {}
 
 
+def _con(folder):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(folder)
+    return _CONNECTIONS[folder]
+
+
+# sf0.01 is the regular sample; "odd" is a small copy with NULLs, repeated rows and repeated keys.
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, sf001, con, name):
-    df = job(name)(spark, sf001)
+def test_matches_reference_sql(spark, scale, name):
+    folder = tables_dir(scale)
+    df = job(name)(spark, folder)
     got = spark_rows(df)
-    want = duck_rows(con, ORACLES[name], df.columns)
+    want = duck_rows(_con(folder), ORACLES[name], df.columns)
     assert_same_rows(got, want)
