@@ -14,7 +14,6 @@ from salesplan.jobs.inputs import JobInputs
 from salesplan.session import new_work_dir
 from salesplan.streaming.partners import current_partners, start_partner_stream
 from salesplan.streaming.sales_fact import start_sales_fact_stream
-from salesplan.sources.fact import FACT_COLUMNS
 
 
 def source_glob(tables_dir: str, name: str) -> str:
@@ -31,7 +30,7 @@ def stream_sales_fact(spark: SparkSession, tables_dir: str, run: PlanningRun | N
         spark, source_glob(tables_dir, "invoices"), source_glob(tables_dir, "invoice_items"),
         j.t.operation_types, j.t.products, state_dir, j.rules)
     query.awaitTermination()
-    return spark.read.parquet(updater.fact_path).select(*FACT_COLUMNS)
+    return updater.fact(spark)
 
 
 def daily_company_revenue_stream(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
@@ -43,7 +42,7 @@ def daily_company_revenue_stream(spark: SparkSession, tables_dir: str, run: Plan
         spark, source_glob(tables_dir, "invoices"), source_glob(tables_dir, "invoice_items"),
         j.t.operation_types, j.t.products, state_dir, j.rules, with_daily=True)
     query.awaitTermination()
-    return spark.read.parquet(updater.daily_path).select("day", "company_id", "net", "lines")
+    return updater.daily(spark)
 
 
 def stream_partner_changes(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,

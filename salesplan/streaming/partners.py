@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from salesplan.operators import partners
 from salesplan.sources.tables import schema_of
@@ -43,7 +44,7 @@ class PartnerChangeUpdater:
         fiscal = partners.fiscal_partners(touched, self.invoices, self.op_types)
         trail = partners.partner_audit_trail(partners.audit_field_changes(accepted, fiscal))
         append_new(spark, trail, self.path("audit_log"), ["change_seq", "field", "kind"])
-        current = spark.read.parquet(self.path("partners")).drop("bucket")
+        current = read_or_empty(spark, self.path("partners"), partners_schema()).drop("bucket")
         replace_table(spark, partners.derive_global_flag(current), self.path("global_flags"))
 
 
@@ -60,6 +61,15 @@ def start_partner_stream(spark: SparkSession, changes_path: str, invoices: DataF
     return writer.start(), updater
 
 
+def partners_schema() -> StructType:
+    image = schema_of("partner_changes")["after"].dataType
+    fields = list(image.fields) + [StructField("last_change_seq", LongType()),
+                                   StructField("last_changed_at", TimestampNTZType()),
+                                   StructField("bucket", IntegerType())]
+    return StructType(fields)
+
+
 def current_partners(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/partners").drop("bucket").select(
-        *partners.PARTNER_COLUMNS)
+    """The partner table the stream maintains under ``state_dir``."""
+    return (read_or_empty(spark, f"{state_dir.rstrip('/')}/partners", partners_schema())
+            .select(*partners.PARTNER_COLUMNS))

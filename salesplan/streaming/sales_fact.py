@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesplan.config import SiteRules
-from salesplan.sources.fact import sales_lines
+from salesplan.sources.fact import FACT_COLUMNS, sales_lines
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import (
     materialize, read_or_empty, replace_partitions, stage_batch, upsert_by_key,
@@ -75,6 +75,14 @@ class SalesFactUpdater:
     def daily_path(self) -> str:
         return f"{self.state_dir}/daily_company_revenue"
 
+    def fact(self, spark: SparkSession) -> DataFrame:
+        """The maintained fact (empty until a qualifying line has arrived)."""
+        return read_or_empty(spark, self.fact_path, fact_schema()).select(*FACT_COLUMNS)
+
+    def daily(self, spark: SparkSession) -> DataFrame:
+        """The maintained daily revenue per company."""
+        return read_or_empty(spark, self.daily_path, daily_schema()).select("day", "company_id", "net", "lines")
+
     def staged(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         heads = read_or_empty(spark, f"{self.state_dir}/staged_invoices", _header())
         lines = read_or_empty(spark, f"{self.state_dir}/staged_items", _line())
@@ -96,7 +104,7 @@ class SalesFactUpdater:
                             lines.join(touched, "invoice_id", "left_semi"),
                             self.op_types, self.products, self.rules)
         if self.with_daily:
-            before = read_or_empty(spark, self.fact_path, fresh.schema).join(touched, "invoice_id", "left_semi")
+            before = self.fact(spark).join(touched, "invoice_id", "left_semi")
             # Evaluated before the fact is rewritten: the pairs the change moves out of and into.
             days = materialize(before.select("day", "company_id")
                                .unionByName(fresh.select("day", "company_id")).distinct())
@@ -105,18 +113,26 @@ class SalesFactUpdater:
             self._refresh_daily(spark, days)
 
     def _refresh_daily(self, spark: SparkSession, days: DataFrame) -> None:
-        fact = spark.read.parquet(self.fact_path).drop("bucket")
+        fact = self.fact(spark)
         months = days.select(F.date_format("day", "yyyy-MM").alias("month_key")).distinct()
         recomputed = daily_company_revenue(fact.join(days, ["day", "company_id"], "left_semi"))
-        schema = recomputed.schema
-        stored = read_or_empty(spark, self.daily_path,
-                               StructType(schema.fields).add("month_key", "string"))
+        stored = read_or_empty(spark, self.daily_path, daily_schema())
         kept = (stored.join(F.broadcast(months), "month_key", "left_semi")
                 .join(days, ["day", "company_id"], "left_anti"))
         new = recomputed.withColumn("month_key", F.date_format("day", "yyyy-MM"))
         replace_partitions(kept.unionByName(new), self.daily_path, "month_key")
 
 
+def fact_schema() -> StructType:
+    return StructType.fromDDL(
+        "invoice_id bigint, line_seq bigint, company_id bigint, seller_id bigint, partner_id bigint, "
+        "product_id bigint, leaf_id bigint, day date, net decimal(20,6), bucket int")
+
+
+def daily_schema() -> StructType:
+    return StructType.fromDDL("day date, company_id bigint, net decimal(38,6), lines bigint, month_key string")
+
+
 def daily_company_revenue(fact: DataFrame) -> DataFrame:
     """Net revenue and distinct lines per day and company."""
     return (fact.groupBy("day", "company_id")
