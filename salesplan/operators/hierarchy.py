@@ -50,10 +50,9 @@ def nearest_plan_group(ancestors: DataFrame, plan_groups: DataFrame) -> DataFram
     """
     listed = plan_groups.select("plan_id", F.col("group_id").alias("_listed")).distinct()
     candidates = ancestors.join(listed, F.col("ancestor_id") == F.col("_listed"), "inner")
-    best = (candidates.groupBy("plan_id", F.col("group_id").alias("leaf_id"))
-            .agg(F.min(F.struct("hops", "ancestor_id")).alias("_best")))
-    return best.select("plan_id", "leaf_id", F.col("_best.ancestor_id").alias("group_id"),
-                       F.col("_best.hops").alias("hops"))
+    # min_by keeps two fixed-width buffers, so this stays a partial hash aggregate.
+    return (candidates.groupBy("plan_id", F.col("group_id").alias("leaf_id"))
+            .agg(F.min_by("ancestor_id", "hops").alias("group_id"), F.min("hops").alias("hops")))
 
 
 def related_plan_groups(ancestors: DataFrame, plan_groups: DataFrame) -> DataFrame:

@@ -144,9 +144,14 @@ def partner_audit_trail(field_changes: DataFrame, stored_log: DataFrame | None =
                                F.col("new_value").alias("content"), F.col("changed_at").alias("logged_at"),
                                F.lit("new").alias("kind"), F.lit(1).alias("_kind_pos"))
     candidates = old.unionByName(new)
-    first = F.row_number().over(Window.partitionBy("partner_id", "content")
-                                .orderBy("change_seq", "field_pos", "_kind_pos"))
-    candidates = candidates.withColumn("_first", first == 1)
+    # First candidate per (partner, content): a partially aggregated minimum of
+    # the ordering key, joined back, so a partner with very many changes is not
+    # gathered into one task the way a window over it would be.
+    order = F.struct("change_seq", "field_pos", "_kind_pos")
+    firsts = (candidates.filter(F.col("content").isNotNull())
+              .groupBy("partner_id", "content").agg(F.min(order).alias("_first_key")))
+    candidates = (candidates.join(firsts, ["partner_id", "content"], "left")
+                  .withColumn("_first", F.coalesce(order == F.col("_first_key"), F.lit(False))))
     if stored_log is not None:
         known = (stored_log.filter(F.col("content").isNotNull()).select("partner_id", "content").distinct()
                  .withColumn("_known", F.lit(True)))
