@@ -26,19 +26,19 @@ def group_ancestors(product_groups: DataFrame, max_hops: int = 5) -> DataFrame:
 
     The ancestor at ``h + 1`` is the parent of the ancestor at ``h`` when that
     ancestor is a known group with a parent.  A parent id that is not a group
-    still appears once, as a value, and ends the climb there.
+    still appears once, as a value, and ends the climb there.  Written as a
+    chain of left joins against the (broadcast) parent edges, giving one wide
+    row per group that is then exploded by position.
     """
     edges = bounded_broadcast(_edges(product_groups))
-    level = product_groups.select("group_id", F.col("group_id").alias("ancestor_id"), F.lit(0).alias("hops"))
-    levels = [level]
+    wide = product_groups.select("group_id", F.col("group_id").alias("_a0"))
     for hop in range(1, max_hops + 1):
-        level = (level.join(edges, F.col("ancestor_id") == F.col("_child"), "inner")
-                 .select("group_id", F.col("_parent").alias("ancestor_id"), F.lit(hop).alias("hops")))
-        levels.append(level)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+        step = edges.select(F.col("_child").alias(f"_c{hop}"), F.col("_parent").alias(f"_a{hop}"))
+        wide = wide.join(step, F.col(f"_a{hop - 1}") == F.col(f"_c{hop}"), "left").drop(f"_c{hop}")
+    chain = F.array(*[F.col(f"_a{h}") for h in range(max_hops + 1)])
+    return (wide.select("group_id", F.posexplode(chain).alias("hops", "ancestor_id"))
+            .filter(F.col("ancestor_id").isNotNull())
+            .select("group_id", "ancestor_id", F.col("hops").cast("int").alias("hops")))
 
 
 def nearest_plan_group(ancestors: DataFrame, plan_groups: DataFrame) -> DataFrame:
