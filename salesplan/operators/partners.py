@@ -10,9 +10,10 @@ ordered by ``(change_seq, field)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesplan.operators.succession import with_next
 from salesplan.sources.tables import AUDITED_ID_FIELDS, AUDITED_TEXT_FIELDS, PARTNER_FIELDS
 
 PARTNER_COLUMNS = list(PARTNER_FIELDS) + ["last_change_seq", "last_changed_at"]
@@ -173,11 +174,11 @@ def partner_history(changes: DataFrame) -> DataFrame:
 
     ``valid_to`` is the time of the partner's next change by ``change_seq``
     (any op); ``is_current`` marks a partner's last change when it is not a delete.
+    The next change is found slice by slice of the feed, so a partner with a
+    large share of all changes is not sorted in one task.
     """
-    rows = distinct_changes(changes)
-    w = Window.partitionBy("partner_id").orderBy("change_seq")
-    rows = rows.select("*", F.lead("changed_at").over(w).alias("valid_to"),
-                       F.lead("change_seq").over(w).alias("_next"))
+    rows = with_next(distinct_changes(changes), "partner_id", "change_seq", ["changed_at"], prefix="_next_")
+    rows = rows.withColumnRenamed("_next_changed_at", "valid_to").withColumnRenamed("_next_change_seq", "_next")
     return (rows.filter(F.col("op").isin("I", "U"))
             .select("partner_id", "change_seq", F.col("after.legal_name").alias("legal_name"),
                     F.col("after.tax_number").alias("tax_number"), F.col("after.city_id").alias("city_id"),

@@ -275,3 +275,21 @@ def test_replace_plan_rows_clears_selected_plan(spark):
     fresh = existing.limit(0)
     out = replace_plan_rows(existing, fresh, spark.createDataFrame([(2,)], "plan_id bigint"))
     assert [tuple(r) for r in out.collect()] == [(3, 1)]
+
+
+def test_next_row_across_slices_matches_lead(spark):
+    from pyspark.sql import Window
+
+    from salesplan.operators.succession import with_next
+
+    # Made-up feed: key 1 is hot and spans many slices (with gaps), key 2 has one row,
+    # key 3 has a NULL carried value on a row that is some other row's next.
+    rows = [(1, s, f"v{s}") for s in (1, 2, 3, 9, 10, 30, 31, 32, 70, 200)]
+    rows += [(2, 5, "only"), (3, 4, None), (3, 8, "x"), (3, 12, None), (3, 13, "y")]
+    df = spark.createDataFrame(rows, "k bigint, seq bigint, v string")
+    got = with_next(df, "k", "seq", ["v"], slice_width=4)
+    w = Window.partitionBy("k").orderBy("seq")
+    want = df.select("*", F.lead("seq").over(w).alias("next_seq"), F.lead("v").over(w).alias("next_v"))
+    cols = ["k", "seq", "v", "next_seq", "next_v"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
+        sorted(tuple(r) for r in want.select(*cols).collect())
