@@ -1,19 +1,21 @@
 """Product hierarchy: bounded ancestors, the nearest planned group, full paths and subtrees.
 
 The hierarchy is an adjacency list (``group_id``, ``parent_id``).  Bounded
-climbs are a fixed number of self-joins; unbounded climbs iterate joins level
-by level until no group has an unvisited parent, so cycles and orphans end
-the climb instead of looping.  The tree is a dimension (thousands of rows),
-while every per-sale use goes through the small ``(plan_id, leaf_id)``
-mapping joined to already aggregated sales.
+climbs are a fixed number of self-joins; unbounded climbs double their reach
+each round (pointer jumping) until every climb has ended at a root or a
+missing parent, or has repeated a node (a cycle), so nothing loops forever.
+The tree is a dimension (thousands of rows), while every per-sale use goes
+through the small ``(plan_id, leaf_id)`` mapping joined to already
+aggregated sales.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesplan.sources.dims import bounded_broadcast
+from salesplan.session import checkpoint_root
+from salesplan.sources.dims import bounded_broadcast, is_small
 
 
 def _edges(product_groups: DataFrame) -> DataFrame:
@@ -65,38 +67,63 @@ def related_plan_groups(ancestors: DataFrame, plan_groups: DataFrame) -> DataFra
             .groupBy("plan_id", "group_id", "ancestor_id").agg(F.min("hops").alias("hops")))
 
 
-def climb(product_groups: DataFrame, checkpoint_every: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Unbounded climb of every group.
+def chains(product_groups: DataFrame) -> DataFrame:
+    """The whole climb of every group, by pointer doubling.
 
-    Returns ``(visited, cyclic)``: ``visited`` has one row per group and
-    node reached (``group_id``, ``node_id``, ``hops``, ``is_group``), the
-    group itself at hops 0; ``cyclic`` lists groups whose climb came back to a
-    node it had already passed.  The loop runs once per level of the deepest
-    chain; lineage is cut with reliable checkpoints.
+    One row per group: ``nodes`` (the group, then each parent in turn, ending
+    at a root or at a parent id that is not a group), ``tip_is_group`` (false
+    when the climb stopped at such a missing parent) and ``cyclic`` (the
+    climb came back to a node it had passed, so it never ends; ``nodes`` then
+    holds every node it reaches).
+
+    Each round joins a group's chain so far with the chain of its current tip,
+    doubling how far it reaches, so a hierarchy of depth ``d`` takes about
+    ``log2(d)`` rounds instead of ``d``.  The state has one row per group, so
+    once the table is known to be small it is broadcast every round.  Each
+    round is written as a reliable checkpoint, which cuts the lineage (a round
+    reads the previous one twice) and answers whether any climb is still open.
     """
-    known = product_groups.select(F.col("group_id").alias("node_id")).distinct()
-    edges = bounded_broadcast(_edges(product_groups))
-    frontier = product_groups.select("group_id", F.col("group_id").alias("node_id"), F.lit(0).alias("hops"))
-    visited = frontier
-    cyclic = frontier.select("group_id").limit(0)
-    step = 0
-    while True:
-        step += 1
-        nxt = (frontier.join(edges, F.col("node_id") == F.col("_child"), "inner")
-               .select("group_id", F.col("_parent").alias("node_id"), (F.col("hops") + 1).alias("hops")))
-        seen = visited.select("group_id", "node_id")
-        cyclic = cyclic.unionByName(nxt.join(seen, ["group_id", "node_id"], "left_semi").select("group_id"))
-        frontier = nxt.join(seen, ["group_id", "node_id"], "left_anti")
-        if step % checkpoint_every == 0:
-            frontier = frontier.checkpoint()
-            visited = visited.checkpoint()
-            cyclic = cyclic.checkpoint()
-        if frontier.isEmpty():
-            break
-        visited = visited.unionByName(frontier)
-    flagged = visited.join(bounded_broadcast(known.withColumn("is_group", F.lit(True))), "node_id", "left")
-    flagged = flagged.withColumn("is_group", F.coalesce(F.col("is_group"), F.lit(False)))
-    return flagged, cyclic.distinct()
+    groups = product_groups.select("group_id", "parent_id").dropDuplicates(["group_id"])
+    small = is_small(groups)
+    parents = groups.select(F.col("group_id").alias("_node"), F.col("parent_id").alias("_node_parent"))
+    first = groups.select(
+        "group_id",
+        F.when(F.col("parent_id").isNull(), F.array("group_id"))
+        .otherwise(F.array("group_id", "parent_id")).alias("nodes"),
+        F.coalesce(F.col("parent_id"), F.col("group_id")).alias("tip"))
+    first = first.join(F.broadcast(parents) if small else parents, F.col("tip") == F.col("_node"), "left")
+    state = _settle(first.select(
+        "group_id", "nodes", "tip",
+        F.col("_node").isNotNull().alias("tip_is_group"),
+        # Still open: the tip is a group above the start with a parent of its own.
+        (F.col("_node").isNotNull() & F.col("_node_parent").isNotNull()
+         & (F.col("tip") != F.col("group_id"))).alias("open")))
+    while not state.filter("open").isEmpty():
+        tips = state.select(F.col("group_id").alias("_t"), F.col("nodes").alias("_t_nodes"),
+                            F.col("tip").alias("_t_tip"), F.col("tip_is_group").alias("_t_is_group"),
+                            F.col("open").alias("_t_open"))
+        stepped = (state.filter("open")
+                   .join(F.broadcast(tips) if small else tips, F.col("tip") == F.col("_t"), "inner")
+                   .select("group_id",
+                           F.concat("nodes", F.slice("_t_nodes", 2, F.size("_t_nodes") - 1)).alias("nodes"),
+                           F.col("_t_tip").alias("tip"), F.col("_t_is_group").alias("tip_is_group"),
+                           F.col("_t_open").alias("open")))
+        state = _settle(state.filter(~F.col("open")).drop("cyclic").unionByName(stepped))
+    return state.select("group_id", "nodes", "tip_is_group", "cyclic")
+
+
+def _settle(state: DataFrame) -> DataFrame:
+    """Mark chains that repeat a node as cyclic (and closed), then checkpoint the round."""
+    cyclic = F.size(F.array_distinct("nodes")) < F.size("nodes")
+    checkpoint_root(state.sparkSession)
+    return (state.withColumn("cyclic", cyclic)
+            .withColumn("open", F.col("open") & ~F.col("cyclic"))
+            .checkpoint(eager=True))
+
+
+def _group_nodes() -> Column:
+    """The groups of a finished chain: all nodes, less a final missing parent."""
+    return F.when(F.col("tip_is_group"), F.col("nodes")).otherwise(F.slice("nodes", 1, F.size("nodes") - 1))
 
 
 def group_hierarchy_paths(product_groups: DataFrame) -> DataFrame:
@@ -106,35 +133,20 @@ def group_hierarchy_paths(product_groups: DataFrame) -> DataFrame:
     not a group.  Groups whose climb runs into a cycle get NULL root, depth
     and path.
     """
-    visited, cyclic = climb(product_groups)
-    per_group = (visited.groupBy("group_id")
-                 .agg(F.max(F.struct("hops", "is_group", "node_id")).alias("_last"),
-                      F.sort_array(F.collect_list(F.when(F.col("is_group"), F.struct("hops", "node_id"))),
-                                   asc=False).alias("_chain")))
-    path = F.array_join(F.transform("_chain", lambda s: s["node_id"].cast("string")), "/")
-    root = F.element_at("_chain", 1)
-    out = per_group.select(
-        "group_id",
-        root["node_id"].alias("root_id"),
-        root["hops"].cast("int").alias("depth"),
-        path.alias("path"),
-        (~F.col("_last.is_group")).alias("missing_parent"),
-    )
-    is_cyclic = cyclic.withColumn("_cyclic", F.lit(True))
-    out = out.join(is_cyclic, "group_id", "left")
-    nul = F.col("_cyclic").isNotNull()
-    return out.select(
+    climbed = chains(product_groups).withColumn("_groups", _group_nodes())
+    ok = ~F.col("cyclic")
+    return climbed.select(
         "group_id",
-        F.when(nul, F.lit(None)).otherwise(F.col("root_id")).cast("bigint").alias("root_id"),
-        F.when(nul, F.lit(None)).otherwise(F.col("depth")).cast("int").alias("depth"),
-        F.when(nul, F.lit(None)).otherwise(F.col("path")).cast("string").alias("path"),
-        F.when(nul, F.lit(False)).otherwise(F.col("missing_parent")).alias("missing_parent"),
+        F.when(ok, F.element_at("_groups", -1)).cast("bigint").alias("root_id"),
+        F.when(ok, F.size("_groups") - 1).cast("int").alias("depth"),
+        F.when(ok, F.array_join(F.reverse(F.col("_groups").cast("array<string>")), "/")).alias("path"),
+        (ok & ~F.col("tip_is_group")).alias("missing_parent"),
     )
 
 
 def subtree_closure(product_groups: DataFrame) -> DataFrame:
     """Pairs ``(leaf_id, group_id)``: every group reached from ``leaf_id`` by
     following parents without a hop limit, itself included."""
-    visited, _ = climb(product_groups)
-    return (visited.filter(F.col("is_group"))
-            .select(F.col("group_id").alias("leaf_id"), F.col("node_id").alias("group_id")))
+    climbed = chains(product_groups)
+    reached = F.when(F.col("cyclic"), F.array_distinct("nodes")).otherwise(_group_nodes())
+    return climbed.select(F.col("group_id").alias("leaf_id"), F.explode(reached).alias("group_id"))

@@ -293,3 +293,56 @@ def test_next_row_across_slices_matches_lead(spark):
     cols = ["k", "seq", "v", "next_seq", "next_v"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
         sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def _climb_by_hand(parents):
+    """Walk each group's parents one by one: (root, depth, path, missing_parent) or None on a cycle,
+    and the set of groups reached."""
+    out, reached = {}, {}
+    for g in parents:
+        seen, node, cyclic = [g], g, False
+        while parents.get(node) is not None:
+            nxt = parents[node]
+            if nxt in seen:
+                cyclic = True
+                break
+            seen.append(nxt)
+            if nxt not in parents:
+                break
+            node = nxt
+        groups = [n for n in seen if n in parents]
+        reached[g] = set(groups)
+        if cyclic:
+            out[g] = None
+        else:
+            out[g] = (groups[-1], len(groups) - 1, "/".join(str(n) for n in reversed(groups)),
+                      seen[-1] not in parents)
+    return out, reached
+
+
+def test_unbounded_climb_matches_walk_on_random_forest(spark):
+    import random
+
+    rnd = random.Random(7)
+    # Made-up hierarchy: a 40-deep chain, random trees, a self-loop, a 3-cycle with a tail,
+    # and parents that are not groups.
+    parents = {1: None}
+    for g in range(2, 41):
+        parents[g] = g - 1
+    for g in range(41, 120):
+        parents[g] = rnd.choice([None, rnd.randrange(1, g), rnd.randrange(1, g), 5000 + g])
+    parents.update({200: 200, 201: 202, 202: 203, 203: 201, 204: 201, 205: 204})
+    rows = [(g, p, f"g{g}", "S", "S") for g, p in parents.items()]
+    pg = spark.createDataFrame(rows, schema_of("product_groups"))
+    want, reached = _climb_by_hand(parents)
+    got = {r["group_id"]: r for r in hierarchy.group_hierarchy_paths(pg).collect()}
+    for g, w in want.items():
+        r = got[g]
+        if w is None:
+            assert (r["root_id"], r["depth"], r["path"], r["missing_parent"]) == (None, None, None, False), g
+        else:
+            assert (r["root_id"], r["depth"], r["path"], r["missing_parent"]) == w, g
+    closure = {}
+    for leaf, group in hierarchy.subtree_closure(pg).collect():
+        closure.setdefault(leaf, set()).add(group)
+    assert closure == reached
