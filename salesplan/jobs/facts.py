@@ -67,6 +67,12 @@ def approx_line_value_quantiles(spark: SparkSession, tables_dir: str, run: Plann
     return analytics.approx_line_value_quantiles(JobInputs(spark, tables_dir, run).lines(with_products=False))
 
 
+def return_and_bonus_share(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+    """Bonus and returned value per billing month and company, as shares of gross sales."""
+    j = JobInputs(spark, tables_dir, run)
+    return analytics.return_and_bonus_share(j.t.invoices, j.t.invoice_items, j.t.operation_types, j.rules)
+
+
 def weekday_rolled_days(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
     """Billing dates of the year before ``as_of`` moved to the same day of ``as_of``'s year, off weekends."""
     j = JobInputs(spark, tables_dir, run)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,3 +206,45 @@ def seller_target_attainment(spark: SparkSession, tables_dir: str, run: Planning
 
 def plan_ids_of(df: DataFrame) -> DataFrame:
     return df.select(F.col("plan_id")).distinct()
+
+
+def company_target_attainment(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+    """Per listed company of the review month's plans: target, actual revenue in the plan month, gap, attainment.
+
+    The company targets are split as the planning run splits them before the
+    month starts: from each company's revenue in the plan's groups over the
+    month before the plan month, grown by the element's growth.  Actuals are
+    the company's net revenue in the plan's groups during the plan month.
+    One base aggregate covers both months.
+    """
+    j = JobInputs(spark, tables_dir, run)
+    selected = plans_effective_on(j.t.plans, j.run.review_month)
+    elements = companies.company_elements(j.t.plans, selected)
+    mapping = j.mapping(j.plan_groups_of(selected))
+    split_start, split_end = month_window(j.run.review_month, 1)
+    start, end = month_window(j.run.review_month, 0)
+    base = j.base(split_start, end)
+    baselines = companies.company_baselines(elements, base, mapping, split_start, split_end)
+    company_targets = companies.company_targets(baselines, split_start, split_end, j.rules.default_growth_pct)
+    return reports.company_target_attainment(company_targets, base, mapping, start, end)
+
+
+def seller_daily_attainment(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+    """Per roster seller of the current plans and target day: daily target, actual revenue that day, attainment.
+
+    Daily targets are those of ``seller_daily_targets`` for the plans of the
+    plan month (last year's days rolled onto this year's working days);
+    actuals are the seller's net revenue on each day in the plan's groups.
+    A weekend at the end of the month rolls up to two days into the next
+    month, so the actuals cover those days too.
+    """
+    j = JobInputs(spark, tables_dir, run)
+    selected = plans_effective_on(j.t.plans, j.run.plan_month)
+    mapping = j.mapping(j.plan_groups_of(selected))
+    py_start, py_end = month_window(j.run.as_of, 12)
+    daily = groups.group_daily_targets(j.base(py_start, py_end), mapping, py_start, py_end,
+                                       j.rules.daily_growth_pct)
+    roster = j.t.plan_sellers.join(selected, "plan_id", "left_semi")
+    seller_days = sellers.seller_daily_targets(roster, daily, j.run.as_of.year)
+    start, end = month_window(j.run.as_of, 0)
+    return reports.seller_daily_attainment(seller_days, j.base(start, end + timedelta(days=2)), mapping)

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesplan.functions.money import SUM_TYPE, share_of_total, sum_money
+from salesplan.config import SiteRules
+from salesplan.functions.money import SUM_TYPE, net_value, operation_sign, pct_of, share_of_total, sum_money
 from salesplan.functions.periods import roll_to_weekday
+from salesplan.sources.dims import bounded_broadcast
 
 
 def monthly_company_revenue(base: DataFrame) -> DataFrame:
@@ -97,3 +99,52 @@ def group_subtree_revenue(lines: DataFrame, closure: DataFrame, product_groups:
                  .agg(F.sum("_net").cast(SUM_TYPE).alias("net"), F.sum("_lines").alias("lines")))
     return (product_groups.select("group_id").join(per_group, "group_id", "left")
             .select("group_id", "net", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines")))
+
+
+def return_and_bonus_share(invoices: DataFrame, items: DataFrame, op_types: DataFrame,
+                           rules: SiteRules = SiteRules()) -> DataFrame:
+    """Per billing month and company: value given away in bonus lines and taken back by returns,
+    as percentages of gross sales.
+
+    Lines of authorised, billed invoices are classed by their exact
+    operation-type version: *sales* (a sale code, outgoing), *bonus* (an
+    outgoing version flagged as bonus, any code) and *returns* (a version
+    with return sign -1, any code).  A line's value is
+    ``(gross - discount - rebate + subst_tax + excise_tax) x item_factor``
+    before any sign; a NULL term makes it NULL and sums skip it.
+    ``gross_sales`` sums sales lines that are neither bonus nor returns
+    (NULL when there are none); bonus and returned values are 0 when a month
+    has no such lines; ``net`` is the usual net revenue of the sales lines.  One scan of the
+    headers and lines, a broadcast of the (size-checked) operation versions,
+    one shuffle for the line join and one partially aggregated roll-up.
+    """
+    outgoing = F.col("flow_sign") == F.lit(rules.outgoing_flow_sign)
+    versions = (op_types.dropDuplicates(["op_code", "op_version_at"])
+                .select("op_code", "op_version_at",
+                        (F.col("op_code").isin(list(rules.sale_op_codes)) & outgoing).alias("is_sale"),
+                        (outgoing & (F.col("is_bonus") == "S")).alias("is_bonus_line"),
+                        (F.col("return_sign") == -1).alias("is_return"),
+                        operation_sign(F.col("is_bonus"), F.col("return_sign")).alias("line_sign"))
+                .filter(F.col("is_sale") | F.col("is_bonus_line") | F.col("is_return")))
+    heads = (invoices.filter((F.col("einvoice_status") == F.lit(rules.authorised_status))
+                             & F.col("billed_at").isNotNull())
+             .join(bounded_broadcast(versions), ["op_code", "op_version_at"], "inner")
+             .select("invoice_id", "company_id", F.trunc(F.to_date("billed_at"), "month").alias("month"),
+                     "item_factor", "is_sale", "is_bonus_line", "is_return", "line_sign"))
+    lines = (items.select("invoice_id", "line_seq", "gross", "discount", "rebate", "subst_tax", "excise_tax")
+             .join(heads, "invoice_id", "inner")
+             .dropDuplicates(["invoice_id", "line_seq"]))
+    value = net_value(F.col("gross"), F.col("discount"), F.col("rebate"), F.col("subst_tax"),
+                      F.col("excise_tax"), F.col("item_factor"), F.lit(1))
+    plain_sale = F.col("is_sale") & ~F.col("is_bonus_line") & ~F.col("is_return")
+    zero = F.lit(0).cast(SUM_TYPE)
+    sums = (lines.withColumn("_v", value)
+            .groupBy("month", "company_id")
+            .agg(sum_money(F.when(plain_sale, F.col("_v"))).alias("gross_sales"),
+                 F.coalesce(sum_money(F.when(F.col("is_bonus_line"), F.col("_v"))), zero).alias("bonus_value"),
+                 F.coalesce(sum_money(F.when(F.col("is_return"), F.col("_v"))), zero).alias("returns_value"),
+                 sum_money(F.when(F.col("is_sale"), F.col("_v") * F.col("line_sign").cast("decimal(10,0)")))
+                 .alias("net")))
+    return sums.select("month", "company_id", "gross_sales", "bonus_value", "returns_value", "net",
+                       pct_of(F.col("bonus_value"), F.col("gross_sales")).alias("bonus_share_pct"),
+                       pct_of(F.col("returns_value"), F.col("gross_sales")).alias("return_share_pct"))

@@ -194,3 +194,39 @@ def seller_target_attainment(base: DataFrame, mapping: DataFrame, roster: DataFr
                    F.coalesce(F.col("_actual"), _zero()).alias("actual")))
     return out.withColumn("attainment_pct", pct_of(F.col("actual"), F.col("target")))
 
+
+
+def company_target_attainment(company_targets: DataFrame, base: DataFrame, mapping: DataFrame,
+                              start: date, end: date) -> DataFrame:
+    """Per listed company element: its company target, the company's actual revenue in the plan's
+    groups over ``[start, end]``, the gap and the attainment.
+
+    ``company_targets`` has ``plan_id``, ``company_seq``, ``company_id`` and
+    ``target``; a company listed twice in a plan gets its actual on both rows.
+    """
+    listed = company_targets.select("plan_id", "company_id").distinct()
+    actual = (mapped_sales(in_days(base, start, end), mapping)
+              .join(listed, ["plan_id", "company_id"], "left_semi")
+              .groupBy("plan_id", "company_id").agg(sum_money(F.col("net")).alias("_actual")))
+    out = (company_targets.join(actual, ["plan_id", "company_id"], "left")
+           .select("plan_id", "company_seq", "company_id", F.col("target").cast("double").alias("target"),
+                   F.coalesce(F.col("_actual"), _zero()).alias("actual")))
+    return out.select("*", (F.col("target") - F.col("actual").cast("double")).alias("gap"),
+                      pct_of(F.col("actual"), F.col("target")).alias("attainment_pct"))
+
+
+def seller_daily_attainment(seller_days: DataFrame, base: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per plan, roster seller and target day: the summed daily target, the seller's actual revenue
+    that day in the plan's groups, and the attainment.
+
+    ``seller_days`` are the seller daily targets (``plan_id``, ``seller_id``,
+    ``day``, ``target``); every target row of a seller landing on the same
+    day (several groups, a weekend rolled onto Monday) adds up.
+    """
+    target = seller_days.groupBy("plan_id", "seller_id", "day").agg(F.sum("target").alias("target"))
+    actual = (mapped_sales(base, mapping)
+              .join(target.select("plan_id", "seller_id", "day"), ["plan_id", "seller_id", "day"], "left_semi")
+              .groupBy("plan_id", "seller_id", "day").agg(sum_money(F.col("net")).alias("_actual")))
+    out = (target.join(actual, ["plan_id", "seller_id", "day"], "left")
+           .select("plan_id", "seller_id", "day", "target", F.coalesce(F.col("_actual"), _zero()).alias("actual")))
+    return out.withColumn("attainment_pct", pct_of(F.col("actual"), F.col("target")))

@@ -346,3 +346,38 @@ def test_unbounded_climb_matches_walk_on_random_forest(spark):
     for leaf, group in hierarchy.subtree_closure(pg).collect():
         closure.setdefault(leaf, set()).add(group)
     assert closure == reached
+
+
+def test_return_and_bonus_share_by_operation_class(spark):
+    from salesplan.operators.analytics import return_and_bonus_share
+
+    v = datetime(2025, 1, 1)
+    # Made-up versions: a sale, a bonus (another outgoing code), a return (incoming).
+    ops = [(3200, v, "sale", "N", 1, -1, "S"), (3300, v, "bonus", "S", 1, -1, "S"),
+           (1200, v, "return", "N", -1, 1, "S"), (1100, v, "purchase", "N", 1, 1, "S")]
+    mar, apr = datetime(2025, 3, 5), datetime(2025, 4, 7)
+    invoices = [(1, 7, None, None, 3200, v, "A", mar, mar, D("1.0000")),
+                (2, 7, None, None, 3300, v, "A", mar, mar, D("1.0000")),
+                (3, 7, None, None, 1200, v, "A", mar, mar, D("0.5000")),
+                (4, 7, None, None, 3300, v, "C", mar, mar, D("1.0000")),   # not authorised
+                (5, 7, None, None, 3200, datetime(2024, 1, 1), "A", mar, mar, D("1.0000")),  # unknown version
+                (6, 7, None, None, 1100, v, "A", mar, mar, D("1.0000")),   # neither class
+                (7, 7, None, None, 3200, v, "A", apr, apr, D("1.0000"))]
+    z = D("0")
+    items = [(1, 1, 10, D("1"), D("100"), D("10"), z, z, z), (1, 1, 10, D("1"), D("100"), D("10"), z, z, z),
+             (1, 2, 10, D("1"), D("50"), None, z, z, z),
+             (2, 1, 10, D("1"), D("9"), z, z, z, z),
+             (3, 1, 10, D("1"), D("40"), z, z, z, z),
+             (4, 1, 10, D("1"), D("999"), z, z, z, z), (5, 1, 10, D("1"), D("999"), z, z, z, z),
+             (6, 1, 10, D("1"), D("999"), z, z, z, z),
+             (7, 1, 10, D("1"), D("200"), z, z, z, z)]
+    out = return_and_bonus_share(spark.createDataFrame(invoices, schema_of("invoices")),
+                                 spark.createDataFrame(items, schema_of("invoice_items")),
+                                 spark.createDataFrame(ops, schema_of("operation_types")))
+    got = {r["month"]: r for r in out.collect()}
+    march, april = got[date(2025, 3, 1)], got[date(2025, 4, 1)]
+    assert (march["gross_sales"], march["bonus_value"], march["returns_value"], march["net"]) == \
+        (D("90"), D("9"), D("20"), D("90"))
+    assert abs(march["bonus_share_pct"] - 10.0) < 1e-9 and abs(march["return_share_pct"] - 100 * 20 / 90) < 1e-9
+    assert (april["gross_sales"], april["bonus_value"], april["returns_value"]) == (D("200"), D("0"), D("0"))
+    assert april["bonus_share_pct"] == 0.0
