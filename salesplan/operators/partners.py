@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesplan.operators.succession import with_next
+from salesplan.sources.dims import bounded_broadcast
 from salesplan.sources.tables import AUDITED_ID_FIELDS, AUDITED_TEXT_FIELDS, PARTNER_FIELDS
 
 PARTNER_COLUMNS = list(PARTNER_FIELDS) + ["last_change_seq", "last_changed_at"]
@@ -92,7 +93,7 @@ def fiscal_partners(partner_ids: DataFrame, invoices: DataFrame, op_types: DataF
     """
     fiscal_ops = (op_types.filter(F.col("fiscal_book") != "N").select("op_code", "op_version_at").distinct())
     buyers = (invoices.filter(F.col("partner_id").isNotNull())
-              .join(F.broadcast(fiscal_ops), ["op_code", "op_version_at"], "left_semi")
+              .join(bounded_broadcast(fiscal_ops), ["op_code", "op_version_at"], "left_semi")
               .select("partner_id").distinct())
     return partner_ids.select("partner_id").distinct().join(buyers, "partner_id", "left_semi")
 

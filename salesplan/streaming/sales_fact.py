@@ -117,6 +117,7 @@ class SalesFactUpdater:
         months = days.select(F.date_format("day", "yyyy-MM").alias("month_key")).distinct()
         recomputed = daily_company_revenue(fact.join(days, ["day", "company_id"], "left_semi"))
         stored = read_or_empty(spark, self.daily_path, daily_schema())
+        # At most one row per calendar month touched by the batch.
         kept = (stored.join(F.broadcast(months), "month_key", "left_semi")
                 .join(days, ["day", "company_id"], "left_anti"))
         new = recomputed.withColumn("month_key", F.date_format("day", "yyyy-MM"))

@@ -70,6 +70,7 @@ def upsert_by_key(spark: SparkSession, path: str, fresh: DataFrame, touched: Dat
     if "bucket" not in schema.names:
         schema = StructType(schema.fields + [StructField("bucket", IntegerType())])
     stored = read_or_empty(spark, path, schema)
+    # At most ``BUCKETS`` rows.
     kept = (stored.join(F.broadcast(buckets), "bucket", "left_semi")
             .join(touched_keys, key, "left_anti"))
     new = fresh.withColumn("bucket", bucket_of(F.col(key)))
