@@ -21,9 +21,38 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, total_cores: int, shuffle_partition_bytes: int = 512 << 20,
+                   split_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of compressed Parquet on ``total_cores`` cores.
+
+    Adaptive execution only merges shuffle partitions, it never splits a big
+    one (skewed joins aside), so the initial count must be large enough for the
+    biggest shuffle: the lines joined to their headers, about the size of the
+    pruned line input.  Partitions start at ``shuffle_partition_bytes`` of
+    input each (at least three waves of the cluster's cores) and are then
+    coalesced toward the same advisory size; scan splits are
+    ``split_bytes``.  For 100 TB on 1000 executors x 8 cores this gives about
+    200,000 shuffle partitions of half a gigabyte, which fit in executor
+    memory with room for the hash tables of the aggregates.
+    """
+    waves = 3 * total_cores
+    parts = max(waves, -(-input_bytes // shuffle_partition_bytes))
+    parts = -(-parts // total_cores) * total_cores
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * shuffle_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "salesplan",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings; ``master`` only for local runs."""
+    """A session with the recommended settings; ``master`` only for local runs.
+
+    On a cluster pass :func:`scale_settings` for the input size as ``extra``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

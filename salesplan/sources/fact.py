@@ -127,12 +127,15 @@ def write_partitioned_by_month(df: DataFrame, path: str) -> None:
     """Write a day-keyed table partitioned by billing month.
 
     The whole table is replaced, so a rerun on the same input leaves the same
-    content.  Readers of a month range prune to its partitions.  Rows are not
-    shuffled by month (a month would land in one task); each task sorts its
-    rows by month and writes one file per month it holds.
+    content.  Readers of a month range prune to its partitions.  The
+    ``rebalance`` hint shuffles rows by month and lets adaptive execution
+    split each month into tasks of the advisory size, so a month becomes a
+    handful of evenly sized files instead of one small file from every task
+    of the previous stage (tasks x months files), and a busy month is not
+    written by a single task.
     """
     (with_billing_month(df)
-     .sortWithinPartitions("billing_month")
+     .hint("rebalance", "billing_month")
      .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
      .partitionBy("billing_month").parquet(path))
 

@@ -42,8 +42,13 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df``; others stay as they are."""
-    (materialize(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions present in ``df``; others stay as they are.
+
+    Rows are rebalanced by the partition column first, so each rewritten
+    partition gets a few advisory-sized files rather than one per task.
+    """
+    (materialize(df).hint("rebalance", partition_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

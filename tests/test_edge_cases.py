@@ -381,3 +381,14 @@ def test_return_and_bonus_share_by_operation_class(spark):
     assert abs(march["bonus_share_pct"] - 10.0) < 1e-9 and abs(march["return_share_pct"] - 100 * 20 / 90) < 1e-9
     assert (april["gross_sales"], april["bonus_value"], april["returns_value"]) == (D("200"), D("0"), D("0"))
     assert april["bonus_share_pct"] == 0.0
+
+
+def test_scale_settings_size_partitions_from_input():
+    from salesplan.session import scale_settings
+
+    big = scale_settings(100 * 10**12, total_cores=8000)
+    parts = int(big["spark.sql.shuffle.partitions"])
+    assert parts % 8000 == 0 and parts * (512 << 20) >= 100 * 10**12
+    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == str(parts)
+    small = scale_settings(60 * 10**6, total_cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24

@@ -102,6 +102,10 @@ def test_written_tables_are_unchanged_by_reruns(spark):
     assert spark_rows(spark.read.parquet(f"{out}/sales_fact").drop("billing_month")) == first
     months = {r[0] for r in spark.read.parquet(f"{out}/sales_fact").select("billing_month").distinct().collect()}
     assert len(months) > 1
+    # Each month is rebalanced into advisory-sized files, not one file from every task.
+    for month in months:
+        files = [f for f in os.listdir(f"{out}/sales_fact/billing_month={month}") if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 2, (month, files)
     assert spark.read.parquet(f"{out}/sales_fact_quarantine").columns[-1] == "reason"
 
     masterdata.partner_audit_trail(spark, src, out_dir=out)
