@@ -35,8 +35,9 @@ def group_ancestors(product_groups: DataFrame, max_hops: int = 5) -> DataFrame:
     edges = bounded_broadcast(_edges(product_groups))
     wide = product_groups.select("group_id", F.col("group_id").alias("_a0"))
     for hop in range(1, max_hops + 1):
-        step = edges.select(F.col("_child").alias(f"_c{hop}"), F.col("_parent").alias(f"_a{hop}"))
-        wide = wide.join(step, F.col(f"_a{hop - 1}") == F.col(f"_c{hop}"), "left").drop(f"_c{hop}")
+        # The same edges every hop (renamed after the join), so one broadcast is reused by all hops.
+        wide = (wide.join(edges, F.col(f"_a{hop - 1}") == F.col("_child"), "left")
+                .drop("_child").withColumnRenamed("_parent", f"_a{hop}"))
     chain = F.array(*[F.col(f"_a{h}") for h in range(max_hops + 1)])
     return (wide.select("group_id", F.posexplode(chain).alias("hops", "ancestor_id"))
             .filter(F.col("ancestor_id").isNotNull())
