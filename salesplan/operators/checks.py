@@ -1,8 +1,9 @@
 """Table checks: repeated keys, dangling references, byte limits and schema conformance.
 
 Each check returns offending rows (never a boolean), so results can be
-stored, counted or joined back.  Reference checks group by the missing value
-with a partially aggregated count, so a hot value costs one row per task.
+stored, counted or joined back.  Reference checks count the referencing rows
+per value before joining (a partially aggregated count, so a hot value costs
+one row per task), and only distinct values meet the referenced table.
 """
 
 from __future__ import annotations
@@ -48,9 +49,11 @@ def dangling(ref: Reference) -> DataFrame:
         present = present & F.col(c).isNotNull()
     keys = ref.parent.select(*[F.col(p).alias(c) for p, c in zip(ref.parent_columns, ref.columns)]).distinct()
     label = ref.label if ref.label is not None else F.col(ref.columns[0]).cast("string")
-    return (ref.child.filter(present).select(*ref.columns)
-            .join(keys, list(ref.columns), "left_anti")
-            .groupBy(label.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    # Count referencing rows per value first (partially aggregated, so a hot value is one row per
+    # task), then anti-join the distinct values: the join shuffles values, not rows.
+    counted = ref.child.filter(present).groupBy(*ref.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    return (counted.join(keys, list(ref.columns), "left_anti")
+            .groupBy(label.alias("value")).agg(F.sum("_rows").cast("bigint").alias("rows"))
             .select(F.lit(ref.name).alias("reference"), "value", "rows"))
 
 
