@@ -27,3 +27,13 @@ def oracle_queries() -> dict[str, str]:
             continue
         out[path.stem] = shared + "\n" + path.read_text()
     return out
+
+
+def unstamped_queries() -> dict[str, str]:
+    """SQL for jobs whose rows carry run stamps (run time, fresh sequence numbers).
+
+    ``sql/unstamped/<job>.sql`` states every other column; the tests compare
+    those columns and check the stamps separately.
+    """
+    shared = shared_sql()
+    return {path.stem: shared + "\n" + path.read_text() for path in sorted((SQL_DIR / "unstamped").glob("*.sql"))}
