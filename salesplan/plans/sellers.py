@@ -106,8 +106,9 @@ def sellers_by_user_group(roster: DataFrame, plan_ids: DataFrame, sellers: DataF
                .join(revenue.select("seller_id", F.col("raw_revenue").alias("revenue")), "seller_id", "inner")
                .filter(F.col("revenue").isNotNull() & (F.col("revenue") != 0)))
     counted = members.join(logged, "seller_id", "left_semi").agg(F.sum("revenue").alias("_den"))
+    # user_id is unique, so this is the calling user's seller (NULL without such a user).
     manager = (users.filter(F.col("user_id") == F.lit(calling_user_id))
-               .select(F.col("seller_id").alias("_manager")).limit(1))
+               .agg(F.min("seller_id").alias("_manager")))
     # One-row tables (denominator, manager) and the selected plans are attached
     # by broadcast; the output is plans x group members.
     added = (members.crossJoin(F.broadcast(counted))
