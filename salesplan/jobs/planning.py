@@ -124,5 +124,5 @@ def configure_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | N
     j = JobInputs(spark, tables_dir, run)
     tables = run_all(j.t, j.run, RunOptions())
     if out_dir:
-        write_run(tables, out_dir)
+        return write_run(tables, out_dir)
     return tables["status"]

@@ -155,6 +155,7 @@ def configure_targets(t: Tables, run: PlanningRun, options: RunOptions = RunOpti
         out["company_day_leaves"] = companies.company_daily_leaf_sales(elements, base, mapping, py_start, py_end)
         out["company_leaf_sellers"] = companies.company_leaf_seller_sales(elements, base, mapping,
                                                                          py_start, py_end)
+    out["selected_plans"] = selected
     out["status"] = run_status(out, selected)
     return out
 
@@ -163,7 +164,7 @@ def run_status(tables: dict[str, DataFrame], selected: DataFrame) -> DataFrame:
     """Rows per output table and selected plan (0 when a plan got none)."""
     parts = None
     for name, df in tables.items():
-        if name in ("preconditions", "status") or "plan_id" not in df.columns:
+        if name in ("preconditions", "status", "selected_plans") or "plan_id" not in df.columns:
             continue
         counts = df.join(selected, "plan_id", "left_semi").groupBy("plan_id").agg(F.count(F.lit(1)).alias("rows"))
         part = (selected.join(counts, "plan_id", "left")
@@ -173,7 +174,18 @@ def run_status(tables: dict[str, DataFrame], selected: DataFrame) -> DataFrame:
     return parts
 
 
-def write_run(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write every table of a run into a fresh folder; readers switch only once all are written."""
+def write_run(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write every table of a run into a fresh folder; readers switch only once all are written.
+
+    The status table is counted from the written tables, so no table is
+    computed twice.  Returns the written status.
+    """
+    root = out_dir.rstrip("/")
+    written: dict[str, DataFrame] = {}
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
+        if name == "status":
+            continue
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+        written[name] = df.sparkSession.read.parquet(f"{root}/{name}")
+    run_status(written, written["selected_plans"]).write.mode("errorifexists").parquet(f"{root}/status")
+    return written["selected_plans"].sparkSession.read.parquet(f"{root}/status")

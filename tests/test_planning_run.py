@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesplan.config import PlanningRun
 from salesplan.jobs.oracles import unstamped_queries
-from salesplan.plans.pipeline import configure_targets
+from salesplan.plans.pipeline import configure_targets, write_run
 from salesplan.sources.tables import Tables
 from tests.helpers import duck, tables_dir
 
@@ -100,9 +100,18 @@ def test_status_counts_every_table(run_tables):
     _, _, out = run_tables
     status = {(r["table_name"], r["plan_id"]): r["rows"] for r in out["status"].collect()}
     for name, df in out.items():
-        if name in ("status", "preconditions") or "plan_id" not in df.columns:
+        if name in ("status", "preconditions", "selected_plans") or "plan_id" not in df.columns:
             continue
         counts = {r["plan_id"]: r["count"] for r in df.filter(F.col("plan_id").isin(list(SELECTED)))
                   .groupBy("plan_id").count().collect()}
         for plan in SELECTED:
             assert status[(name, plan)] == counts.get(plan, 0), (name, plan)
+
+
+def test_written_run_counts_the_written_tables(run_tables, scratch):
+    _, _, out = run_tables
+    status = write_run(out, f"{scratch}/run")
+    assert _rows(status, ["table_name", "plan_id", "rows"]) == _rows(out["status"], ["table_name", "plan_id", "rows"])
+    spark = status.sparkSession
+    for name in out:
+        assert spark.read.parquet(f"{scratch}/run/{name}").columns == out[name].columns
