@@ -78,12 +78,22 @@ def merge_partners(current: DataFrame, accepted: DataFrame) -> DataFrame:
     return final_partners(stored.unionByName(feed))
 
 
+def flagged_partners_by(partners: DataFrame, *keys: str) -> DataFrame:
+    """Partners that allow cuts (``allows_cut`` not NULL, not ``'N'``), counted per ``keys`` (or in all)."""
+    flagged = F.when(F.col("allows_cut").isNotNull() & (F.col("allows_cut") != "N"), 1).otherwise(0)
+    return partners.groupBy(*keys).agg(F.coalesce(F.sum(flagged), F.lit(0)).cast("bigint").alias("flagged_partners"))
+
+
+def global_flag(counts: DataFrame) -> DataFrame:
+    """The cut-check flag from partial counts of flagged partners: ``'S'`` when their total is positive."""
+    total = counts.agg(F.coalesce(F.sum("flagged_partners"), F.lit(0)).cast("bigint").alias("flagged_partners"))
+    return total.select(F.when(F.col("flagged_partners") > 0, "S").otherwise("N").alias("uses_cut_check"),
+                        "flagged_partners")
+
+
 def derive_global_flag(partners: DataFrame) -> DataFrame:
     """The cut-check flag: ``'S'`` when any partner allows cuts (not NULL, not ``'N'``), else ``'N'``."""
-    flagged = F.sum(F.when(F.col("allows_cut").isNotNull() & (F.col("allows_cut") != "N"), 1).otherwise(0))
-    counted = partners.agg(F.coalesce(flagged, F.lit(0)).cast("bigint").alias("flagged_partners"))
-    return counted.select(F.when(F.col("flagged_partners") > 0, "S").otherwise("N").alias("uses_cut_check"),
-                          "flagged_partners")
+    return global_flag(flagged_partners_by(partners))
 
 
 def fiscal_partners(partner_ids: DataFrame, invoices: DataFrame, op_types: DataFrame) -> DataFrame:

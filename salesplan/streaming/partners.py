@@ -5,53 +5,75 @@ touched, the guard, the final partner row, the audit trail and the rejected
 changes from every staged change of those partners.  Changes are thus
 applied in ``change_seq`` order however late they arrive, a redelivered
 change counts once, and a replayed batch rewrites the same rows.
+
+Staged changes and every kept table are partitioned by the bucket of the
+partner id, so a batch reads and rewrites only the buckets of the partners
+it touched.  The cut-check flag comes from a count of flagged partners per
+bucket, of which a batch recounts only its own buckets.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from salesplan.operators import partners
 from salesplan.sources.tables import schema_of
-from salesplan.streaming.store import append_new, read_or_empty, replace_table, stage_batch, upsert_by_key
+from salesplan.streaming.store import (
+    BUCKETS, append_new_in_buckets, read_buckets, read_keyed, read_or_empty, read_staged, replace_partitions,
+    replace_table, stage_batch, touched_buckets, upsert_by_key,
+)
 
 
 
 class PartnerChangeUpdater:
     """``foreachBatch`` handler keeping partners, rejections, audit log and the cut-check flag."""
 
-    def __init__(self, invoices: DataFrame, op_types: DataFrame, state_dir: str):
+    def __init__(self, invoices: DataFrame, op_types: DataFrame, state_dir: str, buckets: int = BUCKETS):
         self.invoices = invoices
         self.op_types = op_types
         self.state_dir = state_dir.rstrip("/")
+        self.buckets = buckets
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage_batch(batch, self.path("staged_changes"), batch_id)
+        stage_batch(batch, self.path("staged_changes"), batch_id, "partner_id", self.buckets)
         touched = batch.select("partner_id").distinct()
-        staged = (read_or_empty(spark, self.path("staged_changes"), schema_of("partner_changes"))
+        buckets = touched_buckets(touched, "partner_id", self.buckets)
+        staged = (read_staged(spark, self.path("staged_changes"), schema_of("partner_changes"), buckets, batch_id)
                   .join(touched, "partner_id", "left_semi"))
         rejected = partners.guard_flex_balance(staged)
         accepted = partners.accepted_changes(staged, rejected)
         final = partners.final_partners(accepted)
-        upsert_by_key(spark, self.path("partners"), final, touched, "partner_id", final.schema)
-        append_new(spark, rejected, self.path("rejected_changes"), ["change_seq"])
+        upsert_by_key(spark, self.path("partners"), final, touched, "partner_id", final.schema,
+                      self.buckets, buckets)
+        append_new_in_buckets(spark, rejected, self.path("rejected_changes"), ["change_seq"], "partner_id",
+                              self.buckets, buckets)
         fiscal = partners.fiscal_partners(touched, self.invoices, self.op_types)
         trail = partners.partner_audit_trail(partners.audit_field_changes(accepted, fiscal))
-        append_new(spark, trail, self.path("audit_log"), ["change_seq", "field", "kind"])
-        current = read_or_empty(spark, self.path("partners"), partners_schema()).drop("bucket")
-        replace_table(spark, partners.derive_global_flag(current), self.path("global_flags"))
+        append_new_in_buckets(spark, trail, self.path("audit_log"), ["change_seq", "field", "kind"], "partner_id",
+                              self.buckets, buckets)
+        # Recount the flagged partners of the touched buckets (one row each, zero when none is left).
+        kept = read_buckets(spark, self.path("partners"), partners_schema(), buckets).filter(
+            F.col("partner_id").isNotNull())
+        counts = (spark.createDataFrame([(b,) for b in buckets], "bucket int")
+                  .join(partners.flagged_partners_by(kept, "bucket"), "bucket", "left")
+                  .select(F.coalesce(F.col("flagged_partners"), F.lit(0)).cast("bigint").alias("flagged_partners"),
+                          "bucket"))
+        replace_partitions(counts, self.path("flagged_counts"), "bucket")
+        counted = read_or_empty(spark, self.path("flagged_counts"), counts_schema())
+        replace_table(spark, partners.global_flag(counted), self.path("global_flags"))
 
 
 def start_partner_stream(spark: SparkSession, changes_path: str, invoices: DataFrame, op_types: DataFrame,
                          state_dir: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> tuple[StreamingQuery, PartnerChangeUpdater]:
-    updater = PartnerChangeUpdater(invoices, op_types, state_dir)
+                         available_now: bool = True, buckets: int = BUCKETS) -> tuple[StreamingQuery, PartnerChangeUpdater]:
+    updater = PartnerChangeUpdater(invoices, op_types, state_dir, buckets)
     reader = spark.readStream.schema(schema_of("partner_changes"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -69,7 +91,11 @@ def partners_schema() -> StructType:
     return StructType(fields)
 
 
+def counts_schema() -> StructType:
+    return StructType([StructField("flagged_partners", LongType()), StructField("bucket", IntegerType())])
+
+
 def current_partners(spark: SparkSession, state_dir: str) -> DataFrame:
     """The partner table the stream maintains under ``state_dir``."""
-    return (read_or_empty(spark, f"{state_dir.rstrip('/')}/partners", partners_schema())
+    return (read_keyed(spark, f"{state_dir.rstrip('/')}/partners", partners_schema(), "partner_id")
             .select(*partners.PARTNER_COLUMNS))

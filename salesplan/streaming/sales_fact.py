@@ -3,15 +3,15 @@
 Headers and lines arrive as two file streams, unioned into one stream of
 tagged rows so that each micro-batch sees both.  A line may arrive before or
 after its header, repeatedly, or months late: each batch recomputes the fact
-rows of the invoices it touched from all staged headers and lines, and
+rows of the invoices it touched from all their staged headers and lines, and
 replaces those invoices in the fact (bucketed by invoice id).  The daily
-revenue table is then rebuilt for the (day, company) pairs those invoices
-touch, before and after the change.
+revenue table then moves by the difference those invoices make.  Late rows
+are never dropped: there is no lateness limit, only keyed recomputation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,7 +20,8 @@ from salesplan.config import SiteRules
 from salesplan.sources.fact import FACT_COLUMNS, sales_lines
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import (
-    materialize, read_or_empty, replace_partitions, stage_batch, upsert_by_key,
+    BUCKETS, materialize, read_keyed, read_or_empty, read_staged, replace_partitions, stage_batch, touched_buckets,
+    upsert_by_key,
 )
 
 
@@ -57,15 +58,25 @@ def tagged_stream(spark: SparkSession, invoices_path: str, items_path: str,
 
 
 class SalesFactUpdater:
-    """``foreachBatch`` handler that maintains the fact (and optionally daily revenue) under ``state_dir``."""
+    """``foreachBatch`` handler that maintains the fact (and optionally daily revenue) under ``state_dir``.
+
+    Staged input and the fact are partitioned by the bucket of the invoice id
+    (``buckets`` of them, see :func:`salesplan.streaming.store.bucket_count`),
+    so a batch reads and rewrites only the buckets of the invoices it touched.
+    The daily table is moved by the exact difference those invoices make: their
+    fact rows recomputed from the input staged before this batch, against the
+    rows recomputed with it.  Each daily row records the last batch applied to
+    it, so a replayed batch does not apply twice.
+    """
 
     def __init__(self, op_types: DataFrame, products: DataFrame, state_dir: str, rules: SiteRules = SiteRules(),
-                 with_daily: bool = False):
+                 with_daily: bool = False, buckets: int = BUCKETS):
         self.op_types = op_types
         self.products = products
         self.state_dir = state_dir.rstrip("/")
         self.rules = rules
         self.with_daily = with_daily
+        self.buckets = buckets
 
     @property
     def fact_path(self) -> str:
@@ -77,51 +88,81 @@ class SalesFactUpdater:
 
     def fact(self, spark: SparkSession) -> DataFrame:
         """The maintained fact (empty until a qualifying line has arrived)."""
-        return read_or_empty(spark, self.fact_path, fact_schema()).select(*FACT_COLUMNS)
+        return read_keyed(spark, self.fact_path, fact_schema(), "invoice_id").select(*FACT_COLUMNS)
 
     def daily(self, spark: SparkSession) -> DataFrame:
-        """The maintained daily revenue per company."""
-        return read_or_empty(spark, self.daily_path, daily_schema()).select("day", "company_id", "net", "lines")
+        """The maintained daily revenue per company (days whose lines all went away are left out)."""
+        stored = read_or_empty(spark, self.daily_path, daily_schema())
+        return stored.filter(F.col("lines") > 0).select(
+            "day", "company_id", F.when(F.col("valued") > 0, F.col("net")).alias("net"), "lines")
 
-    def staged(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        heads = read_or_empty(spark, f"{self.state_dir}/staged_invoices", _header())
-        lines = read_or_empty(spark, f"{self.state_dir}/staged_items", _line())
+    def staged(self, spark: SparkSession, buckets: list[int], up_to_batch: int) -> tuple[DataFrame, DataFrame]:
+        """Staged headers (latest version per invoice) and lines of ``buckets``, batches ``<= up_to_batch``."""
+        heads = read_staged(spark, f"{self.state_dir}/staged_invoices", _header(), buckets, up_to_batch)
+        lines = read_staged(spark, f"{self.state_dir}/staged_items", _line(), buckets, up_to_batch)
         # A header delivered again replaces the earlier one: keep the latest change.
-        latest = (heads.groupBy("invoice_id").agg(F.max(F.struct(*[c for c in _header().names if c != "invoice_id"]))
-                                                  .alias("_h")))
-        heads = latest.select("invoice_id", *[F.col(f"_h.{c}").alias(c) for c in _header().names if c != "invoice_id"])
+        rest = [c for c in _header().names if c != "invoice_id"]
+        latest = heads.groupBy("invoice_id").agg(F.max(F.struct(*rest)).alias("_h"))
+        heads = latest.select("invoice_id", *[F.col(f"_h.{c}").alias(c) for c in rest])
         return heads, lines
 
+    def fact_rows(self, spark: SparkSession, touched: DataFrame, buckets: list[int], up_to_batch: int) -> DataFrame:
+        """Fact rows of the ``touched`` invoices from the input staged up to ``up_to_batch``."""
+        heads, lines = self.staged(spark, buckets, up_to_batch)
+        return sales_lines(heads.join(touched, "invoice_id", "left_semi"),
+                           lines.join(touched, "invoice_id", "left_semi"),
+                           self.op_types, self.products, self.rules)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stage_batch(batch.filter(F.col("kind") == "h").select(*_header().names),
-                    f"{self.state_dir}/staged_invoices", batch_id)
+                    f"{self.state_dir}/staged_invoices", batch_id, "invoice_id", self.buckets)
         stage_batch(batch.filter(F.col("kind") == "l").select(*_line().names),
-                    f"{self.state_dir}/staged_items", batch_id)
+                    f"{self.state_dir}/staged_items", batch_id, "invoice_id", self.buckets)
         touched = batch.select("invoice_id").distinct()
-        heads, lines = self.staged(spark)
-        fresh = sales_lines(heads.join(touched, "invoice_id", "left_semi"),
-                            lines.join(touched, "invoice_id", "left_semi"),
-                            self.op_types, self.products, self.rules)
-        if self.with_daily:
-            before = self.fact(spark).join(touched, "invoice_id", "left_semi")
-            # Evaluated before the fact is rewritten: the pairs the change moves out of and into.
-            days = materialize(before.select("day", "company_id")
-                               .unionByName(fresh.select("day", "company_id")).distinct())
-        upsert_by_key(spark, self.fact_path, fresh, touched, "invoice_id", fresh.schema)
+        buckets = touched_buckets(touched, "invoice_id", self.buckets)
+        fresh = self.fact_rows(spark, touched, buckets, batch_id)
+        upsert_by_key(spark, self.fact_path, fresh, touched, "invoice_id", fresh.schema, self.buckets, buckets)
         if self.with_daily:
-            self._refresh_daily(spark, days)
-
-    def _refresh_daily(self, spark: SparkSession, days: DataFrame) -> None:
-        fact = self.fact(spark)
-        months = days.select(F.date_format("day", "yyyy-MM").alias("month_key")).distinct()
-        recomputed = daily_company_revenue(fact.join(days, ["day", "company_id"], "left_semi"))
-        stored = read_or_empty(spark, self.daily_path, daily_schema())
-        # At most one row per calendar month touched by the batch.
-        kept = (stored.join(F.broadcast(months), "month_key", "left_semi")
-                .join(days, ["day", "company_id"], "left_anti"))
-        new = recomputed.withColumn("month_key", F.date_format("day", "yyyy-MM"))
-        replace_partitions(kept.unionByName(new), self.daily_path, "month_key")
+            before = self.fact_rows(spark, touched, buckets, batch_id - 1)
+            self._apply_daily(spark, daily_delta(before, fresh), batch_id)
+
+    def _apply_daily(self, spark: SparkSession, delta: DataFrame, batch_id: int) -> None:
+        delta = materialize(delta.withColumn("month_key", F.date_format("day", "yyyy-MM")))
+        # Calendar months the batch touched: a handful of strings, used as a partition filter.
+        months = [r[0] for r in delta.select("month_key").distinct().collect()]
+        stored = read_or_empty(spark, self.daily_path, daily_schema()).filter(F.col("month_key").isin(months))
+        both = stored.join(delta, ["day", "company_id", "month_key"], "full_outer")
+        apply = F.col("d_lines").isNotNull() & (F.coalesce(F.col("applied_batch"), F.lit(-1)) < F.lit(batch_id))
+
+        def moved(value: str, change: str) -> Column:
+            return F.when(apply, F.coalesce(F.col(value), F.lit(0)) + F.col(change)).otherwise(F.col(value))
+
+        rows = both.select(
+            "day", "company_id",
+            moved("net", "d_net").cast("decimal(38,6)").alias("net"),
+            moved("valued", "d_valued").cast("bigint").alias("valued"),
+            moved("lines", "d_lines").cast("bigint").alias("lines"),
+            F.when(apply, F.lit(batch_id)).otherwise(F.col("applied_batch")).cast("bigint").alias("applied_batch"),
+            "month_key")
+        replace_partitions(rows, self.daily_path, "month_key")
+
+
+def daily_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per (day, company): what ``after`` adds to the daily totals and ``before`` takes away.
+
+    ``d_net`` sums the non-NULL nets (0 when none), ``d_valued`` counts them and
+    ``d_lines`` counts lines, each as after minus before, so the totals stay exact.
+    """
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select("day", "company_id", (F.col("net") * F.lit(sign)).alias("net"),
+                         F.lit(sign).alias("n"),
+                         F.when(F.col("net").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("v"))
+
+    both = signed(before, -1).unionByName(signed(after, 1))
+    return (both.groupBy("day", "company_id")
+            .agg(F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(38,6)").alias("d_net"),
+                 F.sum("v").cast("bigint").alias("d_valued"), F.sum("n").cast("bigint").alias("d_lines")))
 
 
 def fact_schema() -> StructType:
@@ -131,21 +172,16 @@ def fact_schema() -> StructType:
 
 
 def daily_schema() -> StructType:
-    return StructType.fromDDL("day date, company_id bigint, net decimal(38,6), lines bigint, month_key string")
-
-
-def daily_company_revenue(fact: DataFrame) -> DataFrame:
-    """Net revenue and distinct lines per day and company."""
-    return (fact.groupBy("day", "company_id")
-            .agg(F.sum("net").cast("decimal(38,6)").alias("net"), F.count(F.lit(1)).alias("lines")))
+    return StructType.fromDDL("day date, company_id bigint, net decimal(38,6), valued bigint, lines bigint, "
+                              "applied_batch bigint, month_key string")
 
 
 def start_sales_fact_stream(spark: SparkSession, invoices_path: str, items_path: str, op_types: DataFrame,
                             products: DataFrame, state_dir: str, rules: SiteRules = SiteRules(),
                             with_daily: bool = False, max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> tuple[StreamingQuery, SalesFactUpdater]:
+                            available_now: bool = True, buckets: int = BUCKETS) -> tuple[StreamingQuery, SalesFactUpdater]:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
-    updater = SalesFactUpdater(op_types, products, state_dir, rules, with_daily)
+    updater = SalesFactUpdater(op_types, products, state_dir, rules, with_daily, buckets)
     writer = (tagged_stream(spark, invoices_path, items_path, max_files_per_trigger).writeStream
               .foreachBatch(updater).option("checkpointLocation", f"{updater.state_dir}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -3,6 +3,13 @@
 Parquet has no MERGE, so an update is: compute the next content of the
 touched partitions, cut its lineage with a reliable checkpoint (so it no
 longer reads the files it replaces), and overwrite just those partitions.
+
+Keyed tables and staged stream input are partitioned by a hash bucket of
+their key.  A micro-batch lists the buckets its keys fall in (at most
+``buckets`` small integers) and reads only those partitions, so its cost
+follows the keys it touches, not the history of the table.  Choose
+``buckets`` with :func:`bucket_count` so one bucket of the grown table is
+about a gigabyte.
 """
 
 from __future__ import annotations
@@ -22,6 +29,36 @@ def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def bucket_count(table_bytes: int, bucket_bytes: int = 1 << 30, minimum: int = BUCKETS) -> int:
+    """Buckets for a keyed table expected to reach ``table_bytes``: about ``bucket_bytes`` each."""
+    return max(minimum, -(-table_bytes // bucket_bytes))
+
+
+def touched_buckets(keys: DataFrame, key: str, buckets: int = BUCKETS) -> list[int]:
+    """The bucket numbers of ``keys`` (distinct, so at most ``buckets`` integers reach the driver).
+
+    They become a partition filter, which prunes the files a batch reads
+    before any task starts.
+    """
+    return sorted(r[0] for r in keys.select(bucket_of(F.col(key), buckets).alias("b")).distinct().collect())
+
+
+def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: list[int],
+                 partition_cols: tuple[tuple[str, str], ...] = (("bucket", "int"),)) -> DataFrame:
+    """The rows of a bucket-partitioned table in ``buckets`` only (empty when nothing was written yet)."""
+    names = [c for c, _ in partition_cols]
+    data = StructType([f for f in schema.fields if f.name not in names])
+    try:
+        df = spark.read.schema(data).parquet(path)
+    except AnalysisException:
+        df = spark.createDataFrame([], data)
+    # A folder that holds no data files yet (only empty batches) has no partition columns to discover.
+    for name, kind in partition_cols:
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast(kind))
+    return df.filter(F.col("bucket").isin(buckets))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` when nothing was written yet."""
     try:
@@ -59,24 +96,62 @@ def append_new(spark: SparkSession, fresh: DataFrame, path: str, key: list[str])
     materialize(new).write.mode("append").parquet(path)
 
 
-def stage_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's raw rows under its batch id; a replay rewrites the same folder."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def append_new_in_buckets(spark: SparkSession, fresh: DataFrame, path: str, key: list[str], bucket_key: str,
+                          buckets: int, touched: list[int]) -> None:
+    """``append_new`` for a table partitioned by the bucket of ``bucket_key``.
+
+    ``fresh`` holds rows of keys in the ``touched`` buckets only, so only those
+    partitions are read to find the rows already stored.
+    """
+    fresh = fresh.withColumn("bucket", bucket_of(F.col(bucket_key), buckets))
+    stored = read_buckets(spark, path, fresh.schema, touched)
+    new = fresh.join(stored.select(*key).distinct(), key, "left_anti")
+    materialize(new).write.mode("append").partitionBy("bucket").parquet(path)
+
+
+def stage_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None, buckets: int = BUCKETS) -> None:
+    """Write a micro-batch's raw rows under its batch id; a replay rewrites the same folder.
+
+    With ``key`` the rows are also partitioned by its bucket, so later batches
+    read back only the buckets of the keys they touch.
+    """
+    if key is None:
+        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    else:
+        (df.withColumn("bucket", bucket_of(F.col(key), buckets))
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch_id={batch_id}"))
+
+
+def read_staged(spark: SparkSession, path: str, schema: StructType, buckets: list[int],
+                up_to_batch: int) -> DataFrame:
+    """Staged rows of batches ``<= up_to_batch`` in ``buckets`` (both are partition filters)."""
+    rows = read_buckets(spark, path, schema, buckets, (("batch_id", "int"), ("bucket", "int")))
+    return rows.filter(F.col("batch_id") <= F.lit(up_to_batch)).drop("batch_id", "bucket")
 
 
 def upsert_by_key(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, key: str,
-                  schema: StructType) -> None:
+                  schema: StructType, buckets: int = BUCKETS, touched_list: list[int] | None = None) -> None:
     """Replace the rows of the ``touched`` keys in a bucket-partitioned table by ``fresh``.
 
-    Only the buckets holding touched keys are rewritten.
+    Only the buckets holding touched keys are read and rewritten.  Each
+    rewritten bucket also gets one placeholder row (NULL key), so a bucket
+    whose every row went away is still overwritten rather than left as it
+    was; :func:`read_keyed` leaves placeholders out.
     """
     touched_keys = touched.select(key).distinct()
-    buckets = touched_keys.select(bucket_of(F.col(key)).alias("bucket")).distinct()
+    if touched_list is None:
+        touched_list = touched_buckets(touched_keys, key, buckets)
     if "bucket" not in schema.names:
         schema = StructType(schema.fields + [StructField("bucket", IntegerType())])
-    stored = read_or_empty(spark, path, schema)
-    # At most ``BUCKETS`` rows.
-    kept = (stored.join(F.broadcast(buckets), "bucket", "left_semi")
+    kept = (read_buckets(spark, path, schema, touched_list)
+            .filter(F.col(key).isNotNull())
             .join(touched_keys, key, "left_anti"))
-    new = fresh.withColumn("bucket", bucket_of(F.col(key)))
-    replace_partitions(kept.unionByName(new.select(*kept.columns)), path, "bucket")
+    new = fresh.withColumn("bucket", bucket_of(F.col(key), buckets))
+    placeholders = spark.createDataFrame([(b,) for b in touched_list], "bucket int")
+    rows = kept.unionByName(new.select(*kept.columns)).unionByName(placeholders, allowMissingColumns=True)
+    replace_partitions(rows, path, "bucket")
+
+
+def read_keyed(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+    """A table kept by :func:`upsert_by_key`, without its placeholder rows."""
+    return read_or_empty(spark, path, schema).filter(F.col(key).isNotNull())

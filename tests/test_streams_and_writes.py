@@ -62,11 +62,11 @@ def test_sales_fact_stream_survives_restart_and_late_lines(spark):
     updater = run()
 
     want = facts.load_sales_fact(spark, src)
-    got = spark.read.parquet(updater.fact_path).select(*want.columns)
+    got = updater.fact(spark).select(*want.columns)
     assert_same_rows(spark_rows(got), spark_rows(want))
     daily_want = (want.groupBy("day", "company_id")
                   .agg(F.sum("net").alias("net"), F.count(F.lit(1)).alias("lines")))
-    daily_got = spark.read.parquet(updater.daily_path).select("day", "company_id", "net", "lines")
+    daily_got = updater.daily(spark)
     assert_same_rows(spark_rows(daily_got), spark_rows(daily_want))
 
 
@@ -121,3 +121,57 @@ def test_written_tables_are_unchanged_by_reruns(spark):
     masterdata.close_duplicate_sessions(spark, src, out_dir=out)
     closed = spark.read.parquet(f"{out}/sessions_closed").first()[0]
     assert closed is not None
+
+
+def test_replayed_batches_and_emptied_buckets(spark):
+    """A batch applied twice counts once, and an invoice that stops qualifying leaves the fact and the
+    daily totals even when its bucket ends up empty.  The invoice and its lines are made up for the test."""
+    from datetime import datetime
+    from decimal import Decimal
+
+    from salesplan.sources.tables import schema_of
+    from salesplan.streaming.sales_fact import SalesFactUpdater, _tagged
+
+    src = tables_dir("sf0.001")
+    ops = read_table(spark, src, "operation_types")
+    products = read_table(spark, src, "products")
+    version = (ops.filter((F.col("op_code") == 3200) & (F.col("flow_sign") == -1) & (F.col("is_bonus") != "S"))
+               .orderBy("op_version_at").first())
+    product = products.filter(F.col("leaf_id").isNotNull()).orderBy("product_id").first()
+    heads_schema, lines_schema = schema_of("invoices"), schema_of("invoice_items")
+
+    def header(status, changed):
+        row = (900000001, 7, 5, 3, 3200, version["op_version_at"], status, datetime(2025, 3, 4, 10, 0),
+               changed, Decimal("1.0000"))
+        return spark.createDataFrame([row], heads_schema)
+
+    money = (Decimal("10.00"), Decimal("1.00"), Decimal("0.00"), Decimal("0.00"), Decimal("0.00"))
+    lines = spark.createDataFrame([(900000001, 1, product["product_id"], Decimal("1.000"), *money),
+                                   (900000001, 2, product["product_id"], Decimal("2.000"), None, *money[1:])],
+                                  lines_schema)
+
+    def batch(head, with_lines):
+        parts = [_tagged(head, "h", heads_schema, lines_schema)]
+        if with_lines:
+            parts.append(_tagged(lines, "l", lines_schema, heads_schema).select(*parts[0].columns))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    state = tempfile.mkdtemp(prefix="stream-replay-")
+    updater = SalesFactUpdater(ops, products, state, with_daily=True, buckets=4)
+    first = batch(header("A", datetime(2025, 3, 4, 10, 0)), True)
+    updater(first, 0)
+    updater(first, 0)  # the same batch again, as after a failure before its commit
+    assert updater.fact(spark).count() == 2
+    day = updater.daily(spark).collect()
+    assert len(day) == 1 and day[0]["lines"] == 2
+    # Line 1 nets 10 - 1 = 9 times the operation's return sign; line 2 has no gross, so no value.
+    assert day[0]["net"] == Decimal(9) * version["return_sign"]
+
+    cancelled = batch(header("C", datetime(2025, 8, 1, 9, 0)), False)
+    updater(cancelled, 1)
+    updater(cancelled, 1)
+    assert updater.fact(spark).count() == 0
+    assert updater.daily(spark).count() == 0
