@@ -248,3 +248,15 @@ def seller_daily_attainment(spark: SparkSession, tables_dir: str, run: PlanningR
     seller_days = sellers.seller_daily_targets(roster, daily, j.run.as_of.year)
     start, end = month_window(j.run.as_of, 0)
     return reports.seller_daily_attainment(seller_days, j.base(start, end + timedelta(days=2)), mapping)
+
+
+def plan_coverage(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+    """Per dated plan: last year's same-month revenue, the part its groups cover and the part none does."""
+    j = JobInputs(spark, tables_dir, run)
+    return reports.plan_coverage(j.base(), j.mapping(), j.t.plans)
+
+
+def plan_uncovered_leaves(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+    """Per dated plan: product groups that sold in its source month but count under none of its groups."""
+    j = JobInputs(spark, tables_dir, run)
+    return reports.plan_uncovered_leaves(j.base(), j.mapping(), j.t.plans)

@@ -230,3 +230,54 @@ def seller_daily_attainment(seller_days: DataFrame, base: DataFrame, mapping: Da
     out = (target.join(actual, ["plan_id", "seller_id", "day"], "left")
            .select("plan_id", "seller_id", "day", "target", F.coalesce(F.col("_actual"), _zero()).alias("actual")))
     return out.withColumn("attainment_pct", pct_of(F.col("actual"), F.col("target")))
+
+
+def _plan_source_months(plans: DataFrame) -> DataFrame:
+    """Each dated plan with the first day of the same month a year before its effective month."""
+    return (plans.filter(F.col("effective_date").isNotNull())
+            .select("plan_id", F.add_months(F.trunc("effective_date", "month"), -12).alias("month")))
+
+
+def _monthly_leaf_sales(base: DataFrame, plans: DataFrame) -> DataFrame:
+    """Net revenue and lines per plan and leaf (NULL for unknown products) in the plan's source month.
+
+    The base is first rolled up to (month, leaf), a few thousand rows a month,
+    and only then paired with the plans of that month (a broadcast of the
+    dated plans, size-checked), so many plans never multiply raw rows.
+    """
+    monthly = (base.groupBy(F.trunc("day", "month").alias("month"), "leaf_id")
+               .agg(sum_money(F.col("net")).alias("net"), F.sum("lines").cast("bigint").alias("lines")))
+    return monthly.join(bounded_broadcast(_plan_source_months(plans)), "month", "inner")
+
+
+def plan_coverage(base: DataFrame, mapping: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per dated plan: last year's same-month revenue, the part its groups cover, and the part none does.
+
+    A sale counts as covered when its product's group has a listed group at
+    or above it (the mapping the targets use); the rest, including products of
+    unknown group, is revenue no target of the plan accounts for.
+    """
+    per_leaf = _monthly_leaf_sales(base, plans)
+    covered = per_leaf.join(mapping.select("plan_id", "leaf_id", F.lit(True).alias("_covered")),
+                            ["plan_id", "leaf_id"], "left")
+    totals = covered.groupBy("plan_id").agg(
+        sum_money(F.col("net")).alias("_total"),
+        sum_money(F.when(F.col("_covered"), F.col("net"))).alias("_covered_net"),
+        sum_money(F.when(F.col("_covered").isNull(), F.col("net"))).alias("_uncovered_net"),
+        F.sum(F.when(F.col("_covered").isNull(), F.col("lines"))).cast("bigint").alias("_uncovered_lines"))
+    dated = _plan_source_months(plans)
+    return (dated.join(totals, "plan_id", "left")
+            .select("plan_id", F.col("month").alias("source_month"),
+                    F.coalesce(F.col("_total"), _zero()).alias("total_net"),
+                    F.coalesce(F.col("_covered_net"), _zero()).alias("covered_net"),
+                    F.coalesce(F.col("_uncovered_net"), _zero()).alias("uncovered_net"),
+                    F.coalesce(F.col("_uncovered_lines"), F.lit(0).cast("bigint")).alias("uncovered_lines"))
+            .withColumn("coverage_pct", pct_of(F.col("covered_net"), F.col("total_net"))))
+
+
+def plan_uncovered_leaves(base: DataFrame, mapping: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per dated plan: the product groups (NULL for unknown products) that sold in the plan's source
+    month but fall under none of its listed groups, with their revenue and lines."""
+    per_leaf = _monthly_leaf_sales(base, plans)
+    return (per_leaf.join(mapping.select("plan_id", "leaf_id"), ["plan_id", "leaf_id"], "left_anti")
+            .select("plan_id", F.col("month").alias("source_month"), "leaf_id", "net", "lines"))
