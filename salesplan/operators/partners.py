@@ -96,15 +96,26 @@ def derive_global_flag(partners: DataFrame) -> DataFrame:
     return global_flag(flagged_partners_by(partners))
 
 
-def fiscal_partners(partner_ids: DataFrame, invoices: DataFrame, op_types: DataFrame) -> DataFrame:
-    """Partners with any invoice under an operation version that goes to the fiscal books.
+def fiscal_buyers(invoices: DataFrame, op_types: DataFrame) -> DataFrame:
+    """Distinct partners with any invoice under an operation version that goes to the fiscal books.
 
     No date, status or code filter; versions that match no operation type do not count.
     """
     fiscal_ops = (op_types.filter(F.col("fiscal_book") != "N").select("op_code", "op_version_at").distinct())
-    buyers = (invoices.filter(F.col("partner_id").isNotNull())
-              .join(bounded_broadcast(fiscal_ops), ["op_code", "op_version_at"], "left_semi")
-              .select("partner_id").distinct())
+    return (invoices.filter(F.col("partner_id").isNotNull())
+            .join(bounded_broadcast(fiscal_ops), ["op_code", "op_version_at"], "left_semi")
+            .select("partner_id").distinct())
+
+
+def fiscal_partners(partner_ids: DataFrame, invoices: DataFrame, op_types: DataFrame,
+                    buyers: DataFrame | None = None) -> DataFrame:
+    """The ``partner_ids`` that are fiscally active (see :func:`fiscal_buyers`).
+
+    ``buyers`` may be given precomputed, so a stream scans the invoices once
+    rather than in every micro-batch.
+    """
+    if buyers is None:
+        buyers = fiscal_buyers(invoices, op_types)
     return partner_ids.select("partner_id").distinct().join(buyers, "partner_id", "left_semi")
 
 

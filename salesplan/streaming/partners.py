@@ -22,8 +22,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 from salesplan.operators import partners
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import (
-    BUCKETS, append_new_in_buckets, read_buckets, read_keyed, read_or_empty, read_staged, replace_partitions,
-    replace_table, stage_batch, touched_buckets, upsert_by_key,
+    BUCKETS, append_new_in_buckets, materialize, read_buckets, read_keyed, read_or_empty, read_staged,
+    replace_partitions, replace_table, stage_batch, touched_buckets, upsert_by_key,
 )
 
 
@@ -36,6 +36,13 @@ class PartnerChangeUpdater:
         self.op_types = op_types
         self.state_dir = state_dir.rstrip("/")
         self.buckets = buckets
+        self._buyers: DataFrame | None = None
+
+    def fiscal_buyers(self) -> DataFrame:
+        """Fiscally active partners, from one scan of the invoices per stream start (checkpointed)."""
+        if self._buyers is None:
+            self._buyers = materialize(partners.fiscal_buyers(self.invoices, self.op_types))
+        return self._buyers
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
@@ -54,7 +61,7 @@ class PartnerChangeUpdater:
                       self.buckets, buckets)
         append_new_in_buckets(spark, rejected, self.path("rejected_changes"), ["change_seq"], "partner_id",
                               self.buckets, buckets)
-        fiscal = partners.fiscal_partners(touched, self.invoices, self.op_types)
+        fiscal = partners.fiscal_partners(touched, self.invoices, self.op_types, self.fiscal_buyers())
         trail = partners.partner_audit_trail(partners.audit_field_changes(accepted, fiscal))
         append_new_in_buckets(spark, trail, self.path("audit_log"), ["change_seq", "field", "kind"], "partner_id",
                               self.buckets, buckets)
