@@ -70,4 +70,7 @@ class PlanningRun:
     review_month: date = date(2025, 5, 1)
     # Clock of the session housekeeping.
     sessions_as_of: datetime = datetime(2025, 12, 31, 0, 0, 0)
+    # Stored sales fact (``<out_dir>/sales_fact`` of ``load_sales_fact``) to read sales lines from
+    # instead of joining the raw headers and lines; date ranges then prune billing months.
+    fact_path: str | None = None
     rules: SiteRules = field(default_factory=SiteRules)

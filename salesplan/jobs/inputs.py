@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesplan.config import PlanningRun
 from salesplan.operators.hierarchy import group_ancestors, nearest_plan_group
-from salesplan.sources.fact import daily_leaf_sales, sales_lines
+from salesplan.sources.fact import daily_leaf_sales, run_lines
 from salesplan.sources.tables import Tables
 
 
@@ -21,9 +21,7 @@ class JobInputs:
         self.t = Tables(spark, tables_dir)
 
     def lines(self, start: date | None = None, end: date | None = None, with_products: bool = True) -> DataFrame:
-        t = self.t
-        return sales_lines(t.invoices, t.invoice_items, t.operation_types,
-                           t.products if with_products else None, self.rules, start, end)
+        return run_lines(self.t, self.run, start, end, with_products)
 
     def base(self, start: date | None = None, end: date | None = None) -> DataFrame:
         return daily_leaf_sales(self.lines(start, end))

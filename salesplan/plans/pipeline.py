@@ -23,7 +23,7 @@ from salesplan.operators.hierarchy import group_ancestors, nearest_plan_group
 from salesplan.plans import companies, groups, sellers
 from salesplan.plans.common import plans_effective_on, replace_plan_rows
 from salesplan.sources.dims import bounded_broadcast
-from salesplan.sources.fact import daily_leaf_sales, sales_lines
+from salesplan.sources.fact import daily_leaf_sales, run_lines
 from salesplan.sources.tables import Tables
 from salesplan.streaming.store import materialize
 
@@ -71,7 +71,7 @@ def _run_base(t: Tables, run: PlanningRun) -> DataFrame:
     ranges = [py, pm, (run.company_start, run.company_end)]
     lo = min(r[0] for r in ranges)
     hi = max(r[1] for r in ranges)
-    lines = sales_lines(t.invoices, t.invoice_items, t.operation_types, t.products, run.rules, lo, hi)
+    lines = run_lines(t, run, lo, hi)
     in_any = F.lit(False)
     for a, b in ranges:
         in_any = in_any | F.col("day").between(F.lit(a), F.lit(b))

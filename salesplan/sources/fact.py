@@ -21,15 +21,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesplan.config import SiteRules
+from salesplan.config import PlanningRun, SiteRules
 from salesplan.functions.money import net_value, operation_sign, sum_money
 from salesplan.functions.periods import day_range_filter
 from salesplan.sources.dims import bounded_broadcast
+from salesplan.sources.tables import Tables
 
 FACT_COLUMNS = [
     "invoice_id", "line_seq", "company_id", "seller_id", "partner_id", "product_id", "leaf_id", "day", "net",
 ]
 
+# The fact as :func:`write_partitioned_by_month` stores it.
+STORED_FACT_SCHEMA = (
+    "invoice_id bigint, line_seq bigint, company_id bigint, seller_id bigint, partner_id bigint, "
+    "product_id bigint, leaf_id bigint, day date, net decimal(20,6), billing_month string"
+)
+
 
 def qualifying_invoices(invoices: DataFrame, op_types: DataFrame, rules: SiteRules = SiteRules(),
                         start: date | None = None, end: date | None = None) -> DataFrame:
@@ -140,6 +147,35 @@ def write_partitioned_by_month(df: DataFrame, path: str) -> None:
      .partitionBy("billing_month").parquet(path))
 
 
+def read_fact(spark, fact_path: str, start: date | None = None, end: date | None = None,
+              with_products: bool = True) -> DataFrame:
+    """Sales lines from a stored fact (see :func:`write_fact_load`), limited to billing days ``[start, end]``.
+
+    The same rows :func:`sales_lines` computes from the raw tables, but a
+    date range prunes whole billing-month folders before any file is opened,
+    and the line table (the largest, and undated) is not read at all.
+    Without ``with_products`` the leaf is left NULL, as :func:`sales_lines` does.
+    """
+    df = spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path)
+    if start is not None:
+        df = df.filter((F.col("billing_month") >= F.lit(start.strftime("%Y-%m"))) & (F.col("day") >= F.lit(start)))
+    if end is not None:
+        df = df.filter((F.col("billing_month") <= F.lit(end.strftime("%Y-%m"))) & (F.col("day") <= F.lit(end)))
+    if not with_products:
+        df = df.withColumn("leaf_id", F.lit(None).cast("bigint"))
+    return df.select(*FACT_COLUMNS)
+
+
+def run_lines(t: Tables, run: PlanningRun, start: date | None = None, end: date | None = None,
+              with_products: bool = True) -> DataFrame:
+    """Sales lines billed in ``[start, end]``: from the run's stored fact when it names one, else
+    from the raw headers and lines."""
+    if run.fact_path:
+        return read_fact(t.spark, run.fact_path, start, end, with_products)
+    return sales_lines(t.invoices, t.invoice_items, t.operation_types,
+                       t.products if with_products else None, run.rules, start, end)
+
+
 def write_fact_load(load: FactLoad, out_dir: str) -> None:
     """Write the fact (partitioned by billing month) and the two side tables."""
     write_partitioned_by_month(load.fact, f"{out_dir}/sales_fact")
