@@ -109,21 +109,35 @@ class FactLoad:
 
     fact: DataFrame
     quarantine: DataFrame       # lines whose invoice header is missing, with a reason
-    unknown_products: DataFrame  # product ids of fact lines missing from products, with line counts
+    products: DataFrame         # the product dimension the fact was resolved against
+
+    @property
+    def unknown_products(self) -> DataFrame:
+        """Product ids of fact lines missing from products, with line counts."""
+        return unknown_products(self.fact, self.products)
+
+
+def unknown_products(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Product ids of fact lines that the product dimension does not know, with their line counts."""
+    return (fact.filter(F.col("leaf_id").isNull())
+            .join(products.select("product_id"), "product_id", "left_anti")
+            .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")))
 
 
 def load_sales_fact(invoices: DataFrame, items: DataFrame, op_types: DataFrame, products: DataFrame,
                     rules: SiteRules = SiteRules()) -> FactLoad:
-    """Validate and deduplicate the raw lines into the conformed sales fact."""
+    """Validate and deduplicate the raw lines into the conformed sales fact.
+
+    Quarantined lines are found by an anti-join on the invoice id first and
+    deduplicated after it: the anti-join already clusters them by invoice, so
+    the deduplication adds no second shuffle of the line table.
+    """
     fact = sales_lines(invoices, items, op_types, products, rules)
-    quarantine = (items.dropDuplicates(["invoice_id", "line_seq"])
-                  .join(invoices.select("invoice_id"), "invoice_id", "left_anti")
+    quarantine = (items.join(invoices.select("invoice_id"), "invoice_id", "left_anti")
+                  .dropDuplicates(["invoice_id", "line_seq"])
                   .withColumn("reason", F.concat(F.lit("invoice "), F.col("invoice_id").cast("string"),
                                                  F.lit(" not found"))))
-    unknown = (fact.filter(F.col("leaf_id").isNull())
-               .join(products.select("product_id"), "product_id", "left_anti")
-               .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")))
-    return FactLoad(fact, quarantine, unknown)
+    return FactLoad(fact, quarantine, products)
 
 
 def with_billing_month(df: DataFrame) -> DataFrame:
@@ -177,7 +191,13 @@ def run_lines(t: Tables, run: PlanningRun, start: date | None = None, end: date
 
 
 def write_fact_load(load: FactLoad, out_dir: str) -> None:
-    """Write the fact (partitioned by billing month) and the two side tables."""
+    """Write the fact (partitioned by billing month) and the two side tables.
+
+    The unknown-product report is read off the written fact, so the lines are
+    not joined a second time for it.
+    """
     write_partitioned_by_month(load.fact, f"{out_dir}/sales_fact")
     load.quarantine.write.mode("overwrite").parquet(f"{out_dir}/sales_fact_quarantine")
-    load.unknown_products.write.mode("overwrite").parquet(f"{out_dir}/sales_fact_unknown_products")
+    stored = load.fact.sparkSession.read.schema(STORED_FACT_SCHEMA).parquet(f"{out_dir}/sales_fact")
+    (unknown_products(stored.filter(F.col("leaf_id").isNull()), load.products)
+     .write.mode("overwrite").parquet(f"{out_dir}/sales_fact_unknown_products"))

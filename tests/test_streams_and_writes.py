@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from salesplan.jobs import facts, masterdata
@@ -175,3 +176,24 @@ def test_replayed_batches_and_emptied_buckets(spark):
     updater(cancelled, 1)
     assert updater.fact(spark).count() == 0
     assert updater.daily(spark).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fact_side_tables_match_sql(spark, scale):
+    """Quarantined lines (header missing) and unknown products, as written next to the fact."""
+    from salesplan.jobs.oracles import shared_sql
+    from tests.helpers import duck, duck_rows
+
+    src = tables_dir(scale)
+    out = tempfile.mkdtemp(prefix="fact-side-")
+    facts.load_sales_fact(spark, src, out_dir=out)
+    con = duck(src)
+    quarantined = spark.read.parquet(f"{out}/sales_fact_quarantine")
+    want = duck_rows(con, "SELECT DISTINCT invoice_id, line_seq FROM invoice_items i WHERE NOT EXISTS "
+                          "(SELECT 1 FROM invoices h WHERE h.invoice_id = i.invoice_id)", ["invoice_id", "line_seq"])
+    assert spark_rows(quarantined, ["invoice_id", "line_seq"]) == want
+    unknown = spark.read.parquet(f"{out}/sales_fact_unknown_products")
+    want = duck_rows(con, shared_sql() + "\nSELECT product_id, count(*) AS lines FROM sales_lines l "
+                     "WHERE leaf_id IS NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id) "
+                     "GROUP BY product_id", ["product_id", "lines"])
+    assert spark_rows(unknown) == want
