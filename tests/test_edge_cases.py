@@ -392,3 +392,28 @@ def test_scale_settings_size_partitions_from_input():
     assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == str(parts)
     small = scale_settings(60 * 10**6, total_cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_fact_load_quarantines_orphan_lines_once_and_keeps_unknown_products(spark):
+    from salesplan.sources.fact import load_sales_fact
+
+    t0 = datetime(2024, 6, 3, 9, 0)
+    version = datetime(2024, 1, 1)
+    invoices = spark.createDataFrame(
+        [(1, 1, 10, 5, 3200, version, "A", t0, t0, D("1.0000")),
+         (2, 1, 10, 5, 3200, version, "C", t0, t0, D("1.0000"))], schema_of("invoices"))
+    money = (D("10.00"), D("0.00"), D("0.00"), D("0.00"), D("0.00"))
+    items = spark.createDataFrame(
+        [(1, 1, 100, D("1.000"), *money), (1, 1, 100, D("1.000"), *money),   # delivered twice
+         (1, 2, 999, D("1.000"), *money),                                     # product not in products
+         (2, 1, 100, D("1.000"), *money),                                     # header not authorised
+         (3, 1, 100, D("1.000"), *money), (3, 1, 100, D("1.000"), *money)],   # no header, delivered twice
+        schema_of("invoice_items"))
+    ops = spark.createDataFrame([(3200, version, "sale", "N", 1, -1, "S")], schema_of("operation_types"))
+    products = spark.createDataFrame([(100, 7, "p", "S")], schema_of("products"))
+    load = load_sales_fact(invoices, items, ops, products)
+    assert sorted((r["invoice_id"], r["line_seq"], r["leaf_id"]) for r in load.fact.collect()) == \
+        [(1, 1, 7), (1, 2, None)]
+    assert [(r["invoice_id"], r["line_seq"], r["reason"]) for r in load.quarantine.collect()] == \
+        [(3, 1, "invoice 3 not found")]
+    assert [tuple(r) for r in load.unknown_products.collect()] == [(999, 1)]
