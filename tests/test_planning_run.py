@@ -115,3 +115,29 @@ def test_written_run_counts_the_written_tables(run_tables, scratch):
     spark = status.sparkSession
     for name in out:
         assert spark.read.parquet(f"{scratch}/run/{name}").columns == out[name].columns
+
+
+def test_plan_failing_a_check_is_left_out_of_the_company_split_only(spark):
+    """December 2025 holds three tier plans with companies, one with an empty and one with a NULL
+    company list: those two get no company rows, yet their groups are still planned."""
+    from dataclasses import replace
+    from datetime import date
+
+    run = replace(RUN, as_of=date(2025, 12, 10), plan_month=date(2025, 12, 1),
+                  company_start=date(2025, 11, 1), company_end=date(2025, 11, 30))
+    out = configure_targets(Tables(spark, tables_dir("sf0.01")), run)
+    failed = {(r["plan_id"], r["check"]) for r in out["preconditions"].collect()}
+    assert {(73, "no_companies"), (74, "no_companies")} <= failed
+    split = {r["plan_id"] for r in out["plan_companies"].select("plan_id").distinct().collect()}
+    assert split == {70, 71, 72}
+    planned = {r["plan_id"] for r in out["plan_groups"].filter(F.col("plan_id") >= 70).select("plan_id").distinct()
+               .collect()}
+    assert {70, 71, 72, 73, 74} <= planned
+
+
+def test_copy_onto_itself_is_refused(spark):
+    from dataclasses import replace
+
+    from salesplan.jobs import planning
+    run = replace(RUN, source_plan_id=52, dest_plan_id=52)
+    assert planning.copy_plan_targets(spark, tables_dir("sf0.01"), run).count() == 0
