@@ -11,6 +11,7 @@ from salesplan.config import PlanningRun
 from salesplan.operators.hierarchy import group_ancestors, nearest_plan_group
 from salesplan.sources.fact import daily_leaf_sales, run_lines
 from salesplan.sources.tables import Tables
+from salesplan.streaming.store import materialize
 
 
 class JobInputs:
@@ -26,6 +27,25 @@ class JobInputs:
     def base(self, start: date | None = None, end: date | None = None) -> DataFrame:
         return daily_leaf_sales(self.lines(start, end))
 
+    def shared_base(self, *ranges: tuple[date, date]) -> DataFrame:
+        """One base aggregate over several day ranges, computed once and checkpointed.
+
+        For reports that read the base more than once (two periods, or two
+        roll-ups with different filters): Catalyst would push each consumer's
+        day filter into its own join of the lines, scanning the undated line
+        table once per consumer.  Here the lines are read once for all ranges
+        and every consumer reads the (much smaller) checkpointed aggregate.
+        With a stored fact each consumer already reads only its own billing
+        months, so nothing is checkpointed.
+        """
+        lo = min(a for a, _ in ranges)
+        hi = max(b for _, b in ranges)
+        in_any = F.lit(False)
+        for a, b in ranges:
+            in_any = in_any | F.col("day").between(F.lit(a), F.lit(b))
+        base = daily_leaf_sales(self.lines(lo, hi).filter(in_any))
+        return base if self.run.fact_path else materialize(base)
+
     def ancestors(self) -> DataFrame:
         return group_ancestors(self.t.product_groups, self.rules.max_hops)
 

@@ -11,7 +11,7 @@ from salesplan.config import PlanningRun
 from salesplan.functions.periods import month_window
 from salesplan.jobs.inputs import JobInputs
 from salesplan.plans import companies, groups, reports, sellers
-from salesplan.plans.common import plans_effective_on
+from salesplan.plans.common import in_days, plans_effective_on
 
 
 # ---- seller rosters -------------------------------------------------------------------------
@@ -129,7 +129,7 @@ def company_leaf_seller_sales(spark: SparkSession, tables_dir: str, run: Plannin
     j = JobInputs(spark, tables_dir, run)
     _, elements, mapping = _company_inputs(j)
     start, end = month_window(j.run.as_of, 12)
-    return companies.company_leaf_seller_sales(elements, j.base(start, end), mapping, start, end)
+    return companies.company_leaf_seller_sales(elements, j.shared_base((start, end)), mapping, start, end)
 
 
 # ---- tiers and attainment -------------------------------------------------------------------
@@ -189,7 +189,8 @@ def group_yoy_growth(spark: SparkSession, tables_dir: str, run: PlanningRun | No
     selected = plans_effective_on(j.t.plans, j.run.plan_month)
     cy_start, cy_end = month_window(j.run.plan_month, 0)
     py_start, py_end = month_window(j.run.plan_month, 12)
-    return reports.group_yoy_growth(j.base(py_start, py_end), j.base(cy_start, cy_end),
+    base = j.shared_base((py_start, py_end), (cy_start, cy_end))
+    return reports.group_yoy_growth(in_days(base, py_start, py_end), in_days(base, cy_start, cy_end),
                                     j.mapping(j.plan_groups_of(selected)), j.t.plan_groups, selected)
 
 
@@ -223,7 +224,7 @@ def company_target_attainment(spark: SparkSession, tables_dir: str, run: Plannin
     mapping = j.mapping(j.plan_groups_of(selected))
     split_start, split_end = month_window(j.run.review_month, 1)
     start, end = month_window(j.run.review_month, 0)
-    base = j.base(split_start, end)
+    base = j.shared_base((split_start, split_end), (start, end))
     baselines = companies.company_baselines(elements, base, mapping, split_start, split_end)
     company_targets = companies.company_targets(baselines, split_start, split_end, j.rules.default_growth_pct)
     return reports.company_target_attainment(company_targets, base, mapping, start, end)
@@ -242,12 +243,14 @@ def seller_daily_attainment(spark: SparkSession, tables_dir: str, run: PlanningR
     selected = plans_effective_on(j.t.plans, j.run.plan_month)
     mapping = j.mapping(j.plan_groups_of(selected))
     py_start, py_end = month_window(j.run.as_of, 12)
-    daily = groups.group_daily_targets(j.base(py_start, py_end), mapping, py_start, py_end,
+    start, end = month_window(j.run.as_of, 0)
+    end = end + timedelta(days=2)
+    base = j.shared_base((py_start, py_end), (start, end))
+    daily = groups.group_daily_targets(in_days(base, py_start, py_end), mapping, py_start, py_end,
                                        j.rules.daily_growth_pct)
     roster = j.t.plan_sellers.join(selected, "plan_id", "left_semi")
     seller_days = sellers.seller_daily_targets(roster, daily, j.run.as_of.year)
-    start, end = month_window(j.run.as_of, 0)
-    return reports.seller_daily_attainment(seller_days, j.base(start, end + timedelta(days=2)), mapping)
+    return reports.seller_daily_attainment(seller_days, in_days(base, start, end), mapping)
 
 
 def plan_coverage(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:

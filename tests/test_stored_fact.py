@@ -14,7 +14,8 @@ JOBS = [
     facts.daily_leaf_sales, facts.monthly_company_revenue, facts.top_sellers_by_month, facts.top_products,
     facts.late_invoice_changes, planning.group_baselines, planning.group_daily_targets,
     planning.group_subtree_revenue, targets.current_tier_by_company, targets.company_daily_targets,
-    targets.seller_daily_targets, targets.plan_coverage, planning.configure_targets,
+    targets.seller_daily_targets, targets.plan_coverage, targets.group_yoy_growth,
+    targets.seller_daily_attainment, targets.company_target_attainment, planning.configure_targets,
 ]
 
 
