@@ -263,3 +263,13 @@ def plan_uncovered_leaves(spark: SparkSession, tables_dir: str, run: PlanningRun
     """Per dated plan: product groups that sold in its source month but count under none of its groups."""
     j = JobInputs(spark, tables_dir, run)
     return reports.plan_uncovered_leaves(j.base(), j.mapping(), j.t.plans)
+
+
+def group_monthly_history(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+    """Per listed group of the plan month's plans: net revenue in each of the twelve months before it."""
+    j = JobInputs(spark, tables_dir, run)
+    selected = plans_effective_on(j.t.plans, j.run.plan_month)
+    first = month_window(j.run.plan_month, 12)[0]
+    last = month_window(j.run.plan_month, 1)[1]
+    return reports.group_monthly_history(j.base(first, last), j.mapping(j.plan_groups_of(selected)),
+                                         j.t.plan_groups, selected, 12, j.run.plan_month)

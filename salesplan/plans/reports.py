@@ -281,3 +281,25 @@ def plan_uncovered_leaves(base: DataFrame, mapping: DataFrame, plans: DataFrame)
     per_leaf = _monthly_leaf_sales(base, plans)
     return (per_leaf.join(mapping.select("plan_id", "leaf_id"), ["plan_id", "leaf_id"], "left_anti")
             .select("plan_id", F.col("month").alias("source_month"), "leaf_id", "net", "lines"))
+
+
+def group_monthly_history(base: DataFrame, mapping: DataFrame, plan_groups: DataFrame, plan_ids: DataFrame,
+                          months: int, plan_month: date) -> DataFrame:
+    """Per listed group of the selected plans and each of the ``months`` months before ``plan_month``:
+    net revenue in the group (nearest listed group, as the targets count it), 0 for a month without sales.
+
+    Each listed group gets its ``months`` month starts by exploding a date
+    sequence, so quiet months show as 0 without any join to a calendar.
+    """
+    from salesplan.functions.periods import month_window
+    first = month_window(plan_month, months)[0]
+    last = month_window(plan_month, 1)[1]
+    listed = _listed(plan_groups, plan_ids).select("plan_id", "group_id").distinct()
+    sales = (mapped_sales(in_days(base, first, last), mapping.join(plan_ids, "plan_id", "left_semi"))
+             .groupBy("plan_id", "group_id", F.trunc("day", "month").alias("month"))
+             .agg(sum_money(F.col("net")).alias("_net")))
+    last_start = month_window(plan_month, 1)[0]
+    grid = listed.select("plan_id", "group_id", F.explode(
+        F.sequence(F.lit(first), F.lit(last_start), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return (grid.join(sales, ["plan_id", "group_id", "month"], "left")
+            .select("plan_id", "group_id", "month", F.coalesce(F.col("_net"), _zero()).alias("net")))
