@@ -24,10 +24,14 @@ from salesplan.plans import companies, groups, sellers
 from salesplan.plans.common import plans_effective_on, replace_plan_rows
 from salesplan.sources.dims import bounded_broadcast
 from salesplan.sources.fact import daily_leaf_sales, run_lines
-from salesplan.sources.tables import Tables
+from salesplan.sources.tables import Tables, schema_of
 from salesplan.streaming.store import materialize
 
 
+# Output tables of the run that are also planning inputs.
+STORED_PLAN_TABLES = ("plan_groups", "plan_sellers")
+
+
 @dataclass(frozen=True)
 class RunOptions:
     """Which steps of the planning run to do (the planner's form)."""
@@ -178,13 +182,18 @@ def write_run(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write every table of a run into a fresh folder; readers switch only once all are written.
 
     The status table is counted from the written tables, so no table is
-    computed twice.  Returns the written status.
+    computed twice.  The plan tables that are also inputs (groups, rosters)
+    are written with their declared column types, so the next run reads
+    them as it reads the originals.  Returns the written status.
     """
     root = out_dir.rstrip("/")
     written: dict[str, DataFrame] = {}
     for name, df in tables.items():
         if name == "status":
             continue
+        if name in STORED_PLAN_TABLES:
+            # The next state of a stored plan table keeps that table's declared column types.
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema_of(name).fields])
         df.write.mode("errorifexists").parquet(f"{root}/{name}")
         written[name] = df.sparkSession.read.parquet(f"{root}/{name}")
     run_status(written, written["selected_plans"]).write.mode("errorifexists").parquet(f"{root}/status")

@@ -115,6 +115,11 @@ def test_written_run_counts_the_written_tables(run_tables, scratch):
     spark = status.sparkSession
     for name in out:
         assert spark.read.parquet(f"{scratch}/run/{name}").columns == out[name].columns
+    from salesplan.sources.tables import schema_of
+    for name in ("plan_groups", "plan_sellers"):
+        stored = spark.read.parquet(f"{scratch}/run/{name}")
+        assert stored.schema.simpleString() == schema_of(name).simpleString()
+        assert _rows(stored, stored.columns) == _rows(out[name], stored.columns)
 
 
 def test_plan_failing_a_check_is_left_out_of_the_company_split_only(spark):
