@@ -110,23 +110,45 @@ def append_new_in_buckets(spark: SparkSession, fresh: DataFrame, path: str, key:
 
 
 def stage_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None, buckets: int = BUCKETS) -> None:
-    """Write a micro-batch's raw rows under its batch id; a replay rewrites the same folder.
+    """Write a micro-batch's raw rows under its batch id; a replay rewrites the same folders.
 
-    With ``key`` the rows are also partitioned by its bucket, so later batches
-    read back only the buckets of the keys they touch.
+    With ``key`` the rows go to ``bucket=b/batch_id=N`` folders (bucket of the
+    key first), overwriting only this batch's folders, so later batches list
+    and read back only the buckets of the keys they touch.
     """
     if key is None:
         df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    else:
-        (df.withColumn("bucket", bucket_of(F.col(key), buckets))
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch_id={batch_id}"))
+        return
+    (df.withColumn("bucket", bucket_of(F.col(key), buckets)).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch_id").parquet(path))
+
+
+# Above this many touched buckets a batch reads the staged root with a partition filter
+# instead of naming the buckets in one path pattern.
+GLOB_BUCKETS = 512
 
 
 def read_staged(spark: SparkSession, path: str, schema: StructType, buckets: list[int],
                 up_to_batch: int) -> DataFrame:
-    """Staged rows of batches ``<= up_to_batch`` in ``buckets`` (both are partition filters)."""
-    rows = read_buckets(spark, path, schema, buckets, (("batch_id", "int"), ("bucket", "int")))
-    return rows.filter(F.col("batch_id") <= F.lit(up_to_batch)).drop("batch_id", "bucket")
+    """Staged rows of batches ``<= up_to_batch`` in ``buckets``.
+
+    The touched buckets are named in a path pattern (``bucket={3,17,...}``), so
+    only their folders are listed, however many batches the stream has seen.
+    """
+    data = StructType([f for f in schema.fields if f.name not in ("bucket", "batch_id")])
+    source = path if len(buckets) > GLOB_BUCKETS else f"{path}/bucket={{{','.join(str(b) for b in buckets)}}}"
+    try:
+        df = spark.read.schema(data).option("basePath", path).parquet(source) if buckets else None
+    except AnalysisException:
+        df = None
+    if df is None:
+        df = spark.createDataFrame([], data)
+    for name in ("bucket", "batch_id"):
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast("int"))
+    return (df.filter(F.col("bucket").isin(buckets) & (F.col("batch_id") <= F.lit(up_to_batch)))
+            .drop("batch_id", "bucket"))
 
 
 def upsert_by_key(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, key: str,
