@@ -96,3 +96,54 @@ def test_date_ranges_reach_the_invoice_scan(spark):
 def test_sums_are_exact_decimals(spark):
     rows = facts.monthly_company_revenue(spark, tables_dir("sf0.01")).collect()
     assert rows and all(isinstance(r["net"], Decimal) for r in rows if r["net"] is not None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_current_tier_equals_a_tier_by_tier_walk(spark, scale):
+    """Walk each company's tiers in order as a planner would: a met tier (gap <= 0) moves on, an unmet
+    one stops there, and a tier with neither sales nor target ends the walk keeping the previous tier."""
+    folder = tables_dir(scale)
+    rows = {}
+    for r in targets.tier_attainment(spark, folder).collect():
+        rows.setdefault(r["company_id"], {})[r["tier"]] = (r["actual"], r["target"])
+    companies = [r[0] for r in spark.read.parquet(f"{folder}/invoices.parquet").select("company_id").distinct()
+                 .collect()]
+    want = {}
+    for company in companies:
+        tiers = rows.get(company, {})
+        result = (None, None, None)
+        tier = 1
+        while True:
+            actual, target = tiers.get(tier, (Decimal(0), Decimal(0)))
+            if actual == 0 and target == 0:
+                break
+            result = (tier, target, actual)
+            if target - actual > 0:
+                break
+            tier += 1
+        want[company] = result
+    got = {r["company_id"]: (r["tier"], r["target"], r["actual"])
+           for r in targets.current_tier_by_company(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audit_trail_equals_a_change_by_change_walk(spark, scale):
+    """Walk the changed fields in feed order, keeping per partner the contents seen so far."""
+    folder = tables_dir(scale)
+    fields = sorted(masterdata.audit_field_changes(spark, folder).collect(),
+                    key=lambda r: (r["change_seq"], r["field_pos"]))
+    seen, want = {}, []
+    for r in fields:
+        contents = seen.setdefault(r["partner_id"], set())
+        old = r["old_value"]
+        if old is None or old not in contents:
+            want.append((r["partner_id"], r["change_seq"], r["field"], old, "old"))
+        if old is not None:
+            contents.add(old)
+        want.append((r["partner_id"], r["change_seq"], r["field"], r["new_value"], "new"))
+        if r["new_value"] is not None:
+            contents.add(r["new_value"])
+    got = [(r["partner_id"], r["change_seq"], r["field"], r["content"], r["kind"])
+           for r in masterdata.partner_audit_trail(spark, folder).collect()]
+    assert want and sorted(got, key=str) == sorted(want, key=str)
