@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -147,3 +148,22 @@ def test_audit_trail_equals_a_change_by_change_walk(spark, scale):
     got = [(r["partner_id"], r["change_seq"], r["field"], r["content"], r["kind"])
            for r in masterdata.partner_audit_trail(spark, folder).collect()]
     assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_weekday_roll_equals_plain_python_over_eight_years(spark):
+    """Every day of 2020-2027 moved a year on: same day and month (29 February becomes the 28th in a
+    common year), then Saturday to Monday (+2) and Sunday to Monday (+1)."""
+    from datetime import timedelta
+
+    from salesplan.functions.periods import roll_to_weekday
+
+    days = [date(2020, 1, 1) + timedelta(days=i) for i in range((date(2028, 1, 1) - date(2020, 1, 1)).days)]
+
+    def rolled(d):
+        year = d.year + 1
+        moved = date(year, 2, 28) if (d.month, d.day) == (2, 29) else date(year, d.month, d.day)
+        return moved + timedelta(days={5: 2, 6: 1}.get(moved.weekday(), 0))
+
+    df = spark.createDataFrame([(d, d.year + 1) for d in days], "d date, y int")
+    got = {r["d"]: r["r"] for r in df.select("d", roll_to_weekday(F.col("d"), F.col("y")).alias("r")).collect()}
+    assert got == {d: rolled(d) for d in days}
