@@ -165,17 +165,23 @@ def configure_targets(t: Tables, run: PlanningRun, options: RunOptions = RunOpti
 
 
 def run_status(tables: dict[str, DataFrame], selected: DataFrame) -> DataFrame:
-    """Rows per output table and selected plan (0 when a plan got none)."""
-    parts = None
-    for name, df in tables.items():
-        if name in ("preconditions", "status", "selected_plans") or "plan_id" not in df.columns:
-            continue
-        counts = df.join(selected, "plan_id", "left_semi").groupBy("plan_id").agg(F.count(F.lit(1)).alias("rows"))
-        part = (selected.join(counts, "plan_id", "left")
-                .select(F.lit(name).alias("table_name"), "plan_id",
-                        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts
+    """Rows per output table and selected plan (0 when a plan got none).
+
+    The tables' plan ids are unioned and counted in one aggregation; every
+    selected plan gets a row per table name (an exploded array, no join to a
+    list of names) so that empty results show as 0.
+    """
+    names = [name for name, df in tables.items()
+             if name not in ("preconditions", "status", "selected_plans") and "plan_id" in df.columns]
+    rows = None
+    for name in names:
+        part = tables[name].select(F.lit(name).alias("table_name"), "plan_id")
+        rows = part if rows is None else rows.unionByName(part)
+    counts = (rows.join(selected, "plan_id", "left_semi")
+              .groupBy("table_name", "plan_id").agg(F.count(F.lit(1)).alias("rows")))
+    grid = selected.select(F.explode(F.array(*[F.lit(n) for n in names])).alias("table_name"), "plan_id")
+    return (grid.join(counts, ["table_name", "plan_id"], "left")
+            .select("table_name", "plan_id", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
 
 
 def write_run(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
