@@ -30,3 +30,13 @@ def test_run_writes_the_jobs_result(spark):
     out = f"{tempfile.mkdtemp(prefix='cli-')}/baselines"
     run_job(spark, parse_args(["group_baselines", folder, "--output", out]))
     assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(planning.group_baselines(spark, folder)))
+
+
+def test_run_keeps_the_jobs_tables_in_out_dir(spark):
+    folder = tables_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="cli-")
+    run_job(spark, parse_args(["load_sales_fact", folder, "--output", f"{root}/result", "--out-dir", f"{root}/kept"]))
+    result = spark.read.parquet(f"{root}/result")
+    stored = spark.read.parquet(f"{root}/kept/sales_fact").drop("billing_month")
+    assert result.count() > 0
+    assert_same_rows(spark_rows(stored, result.columns), spark_rows(result))
