@@ -84,7 +84,8 @@ class Network:
         counts = np.diff(np.append(starts, len(best)))
         text = np.repeat(np.arange(len(starts)), counts)
         to_best = np.outer(error / counts, self.weights[FILTERS:])[text]
-        to_best += np.outer(error, self.weights[:FILTERS])[text] * (best == pool[:, :FILTERS][text])
+        top = best == pool[:, :FILTERS][text]
+        to_best += np.outer(error, self.weights[:FILTERS])[text] * top / np.add.reduceat(top, starts, dtype=np.int64)[text]
         to_best = (to_best * (best > 0)).astype(np.float32)
         seen = data[np.arange(len(data))[:, None, None], where[:, :, None] + np.arange(WIDTH)]
         patches = self.bytes[seen].reshape(len(data), FILTERS, WIDTH * DEPTH)
