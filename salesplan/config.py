@@ -37,8 +37,6 @@ class SiteRules:
     )
     # Declared byte limit of a seller's portfolio note.
     portfolio_note_bytes: int = 100
-    # Setting that allows negative discount balances, and the user it is read for.
-    negative_balance_setting: str = "PERSALFLXPARNEG"
 
 
 @dataclass(frozen=True)

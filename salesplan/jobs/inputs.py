@@ -27,6 +27,18 @@ class JobInputs:
     def base(self, start: date | None = None, end: date | None = None) -> DataFrame:
         return daily_leaf_sales(self.lines(start, end))
 
+    def plans_base(self, months_back: int) -> DataFrame:
+        """The base aggregate over the span of all plans' months, ``months_back`` months earlier.
+
+        The span is two dates read from the small plan table; with it the scan
+        of the invoices leaves out all others.
+        """
+        month = F.add_months(F.trunc("effective_date", "month"), -months_back)
+        first, last = self.t.plans.agg(F.min(month), F.max(F.last_day(month))).first()
+        if first is None:
+            return self.base().filter(F.lit(False))
+        return self.base(first, last)
+
     def shared_base(self, *ranges: tuple[date, date]) -> DataFrame:
         """One base aggregate over several day ranges, computed once and checkpointed.
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from salesplan.config import PlanningRun
 from salesplan.jobs.inputs import JobInputs
 from salesplan.operators import checks, partners, sessions
+from salesplan.streaming.store import append_new, read_or_empty, replace_table
 
 
 # ---- partners -------------------------------------------------------------------------------
 
 def _partner_state(j: JobInputs):
     changes = j.t.partner_changes
-    rejected = partners.guard_flex_balance(changes)
-    accepted = partners.accepted_changes(changes, rejected)
-    return changes, rejected, accepted
+    balance = partners.guard_flex_balance(changes)
+    deletes = partners.guard_deletes(changes, [j.t.invoices], j.rules.protected_ids)
+    return changes, partners.rejections(balance, deletes), partners.accepted_changes(changes, balance, deletes)
 
 
 def guard_flex_balance(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
@@ -28,18 +29,22 @@ def apply_partner_changes(spark: SparkSession, tables_dir: str, run: PlanningRun
                           out_dir: str | None = None) -> DataFrame:
     """The partner master after merging the change feed, rejected changes left out.
 
-    With ``out_dir`` the partner table is upserted there (merged with what is
-    stored, so a rerun on the same feed changes nothing) and the rejected
-    changes are written beside it.
+    With ``out_dir`` the partner table is upserted there and returned, and the
+    rejected changes are written beside it.  The last delete of each partner is
+    kept too, so feeds may arrive in any order and a rerun changes nothing.
     """
     j = JobInputs(spark, tables_dir, run)
     _, rejected, accepted = _partner_state(j)
     final = partners.final_partners(accepted)
     if out_dir:
-        from salesplan.streaming.store import read_or_empty, replace_table
+        deletes = partners.last_deletes(accepted)
+        deletes = partners.last_deletes(accepted, read_or_empty(spark, f"{out_dir}/partner_deletes", deletes.schema))
+        replace_table(spark, deletes, f"{out_dir}/partner_deletes")
+        deletes = spark.read.parquet(f"{out_dir}/partner_deletes")
         stored = read_or_empty(spark, f"{out_dir}/partners", final.schema)
-        replace_table(spark, partners.merge_partners(stored, accepted), f"{out_dir}/partners")
+        replace_table(spark, partners.merge_partners(stored, accepted, deletes), f"{out_dir}/partners")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/partner_rejections")
+        return spark.read.parquet(f"{out_dir}/partners")
     return final
 
 
@@ -82,9 +87,9 @@ def partner_audit_trail(spark: SparkSession, tables_dir: str, run: PlanningRun |
     fields = partners.audit_field_changes(accepted, fiscal)
     if not out_dir:
         return partners.partner_audit_trail(fields)
-    from salesplan.streaming.store import append_new
     path = f"{out_dir}/audit_log"
     trail = partners.partner_audit_trail(fields)
+    trail = partners.partner_audit_trail(fields, read_or_empty(spark, path, trail.schema))
     append_new(spark, trail, path, ["change_seq", "field", "kind"])
     return spark.read.parquet(path)
 
@@ -100,11 +105,16 @@ def guard_deletes(spark: SparkSession, tables_dir: str, run: PlanningRun | None
     return partners.guard_deletes(j.t.partner_changes, [j.t.invoices], j.rules.protected_ids)
 
 
-def detach_sellers(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
-    """Every seller, pointing to partner 0 where its partner was deleted."""
+def detach_sellers(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Every seller, pointing to partner 0 where its partner was deleted; with ``out_dir`` written there."""
     j = JobInputs(spark, tables_dir, run)
     rejected = partners.guard_deletes(j.t.partner_changes, [j.t.invoices], j.rules.protected_ids)
-    return partners.detach_sellers(j.t.sellers, partners.deleted_partners(j.t.partner_changes, rejected))
+    detached = partners.detach_sellers(j.t.sellers, partners.deleted_partners(j.t.partner_changes, rejected))
+    if out_dir:
+        replace_table(spark, detached, f"{out_dir}/sellers")
+        return spark.read.parquet(f"{out_dir}/sellers")
+    return detached
 
 
 # ---- sessions -------------------------------------------------------------------------------

@@ -19,7 +19,7 @@ def shared_sql() -> str:
     return (SQL_DIR / "_shared.sql").read_text()
 
 
-def oracle_queries() -> dict[str, str]:
+def job_queries() -> dict[str, str]:
     shared = shared_sql()
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):

@@ -62,7 +62,11 @@ flex_rejected AS (
     WHERE op IN ('I', 'U') AND after.flex_balance < 0
       AND after.flex_balance < coalesce(before.flex_balance, 0)
 ),
-accepted_changes AS (SELECT * FROM distinct_changes WHERE change_seq NOT IN (SELECT change_seq FROM flex_rejected)),
+accepted_changes AS (
+    SELECT * FROM distinct_changes d
+    WHERE change_seq NOT IN (SELECT change_seq FROM flex_rejected)
+      AND NOT (op = 'D' AND (partner_id = 0 OR EXISTS (SELECT 1 FROM invoices h WHERE h.partner_id = d.partner_id)))
+),
 final_partners AS (
     SELECT c.partner_id, c.after.name AS name, c.after.legal_name AS legal_name, c.after.tax_number AS tax_number,
            c.after.state_registration AS state_registration, c.after.street_number AS street_number,

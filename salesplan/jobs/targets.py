@@ -62,7 +62,7 @@ def seller_daily_targets(spark: SparkSession, tables_dir: str, run: PlanningRun
 def seller_group_actuals(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
     """Net revenue per roster seller and plan group in each plan's own effective month."""
     j = JobInputs(spark, tables_dir, run)
-    return sellers.seller_group_actuals(j.base(), j.mapping(), j.t.plans, j.t.plan_sellers, j.t.plan_groups)
+    return sellers.seller_group_actuals(j.plans_base(0), j.mapping(), j.t.plans, j.t.plan_sellers, j.t.plan_groups)
 
 
 # ---- company split --------------------------------------------------------------------------
@@ -256,13 +256,13 @@ def seller_daily_attainment(spark: SparkSession, tables_dir: str, run: PlanningR
 def plan_coverage(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
     """Per dated plan: last year's same-month revenue, the part its groups cover and the part none does."""
     j = JobInputs(spark, tables_dir, run)
-    return reports.plan_coverage(j.base(), j.mapping(), j.t.plans)
+    return reports.plan_coverage(j.plans_base(12), j.mapping(), j.t.plans)
 
 
 def plan_uncovered_leaves(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
     """Per dated plan: product groups that sold in its source month but count under none of its groups."""
     j = JobInputs(spark, tables_dir, run)
-    return reports.plan_uncovered_leaves(j.base(), j.mapping(), j.t.plans)
+    return reports.plan_uncovered_leaves(j.plans_base(12), j.mapping(), j.t.plans)
 
 
 def group_monthly_history(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:

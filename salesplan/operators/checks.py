@@ -72,10 +72,11 @@ def over_byte_limit(df: DataFrame, key: str, column: str, limit: int) -> DataFra
 
 
 def conform_schema(df: DataFrame, schema: StructType, byte_limits: dict[str, int] | None = None) -> DataFrame:
-    """Cast to a declared schema, add missing columns as NULL, and flag values over byte limits.
+    """Cast to a declared schema, add missing columns as NULL, and flag every value that doesn't fit.
 
-    Values that do not cast become NULL (``try_cast``); ``_violations`` lists
-    the columns whose text exceeds its declared byte limit.
+    A value that does not cast, or has more digits than its column holds,
+    becomes NULL (``try_cast``); ``_violations`` lists the columns where that
+    happened, and those whose text exceeds its declared byte limit.
     """
     cols = []
     for field in schema.fields:
@@ -83,7 +84,9 @@ def conform_schema(df: DataFrame, schema: StructType, byte_limits: dict[str, int
             cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    out = df.select(*cols)
-    flags = [F.when(F.octet_length(F.col(c)) > n, F.lit(c)) for c, n in (byte_limits or {}).items()]
-    violations = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
-    return out.withColumn("_violations", violations)
+    known = [f for f in schema.fields if f.name in df.columns]
+    flags = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name)) for f in known]
+    flags += [F.when(F.octet_length(F.col(f.name).cast("string")) > byte_limits[f.name], F.lit(f.name))
+              for f in known if f.name in (byte_limits or {})]
+    violations = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
+    return df.select(*cols, violations.alias("_violations"))

@@ -45,8 +45,19 @@ def guard_flex_balance(changes: DataFrame, allow_negative: bool | Column = False
                            new.alias("new_balance"), reason.alias("reason"))
 
 
-def accepted_changes(changes: DataFrame, rejected: DataFrame) -> DataFrame:
-    return distinct_changes(changes).join(rejected.select("change_seq"), "change_seq", "left_anti")
+def accepted_changes(changes: DataFrame, *rejected: DataFrame) -> DataFrame:
+    """The distinct changes that no guard rejects."""
+    rows = distinct_changes(changes)
+    for part in rejected:
+        rows = rows.join(part.select("change_seq"), "change_seq", "left_anti")
+    return rows
+
+
+def rejections(balance: DataFrame, deletes: DataFrame) -> DataFrame:
+    """What both guards reject, each row with a reason that names the partner."""
+    named = deletes.withColumn("reason", F.format_string("partner %d: delete refused, the partner is %s",
+                                                         F.col("partner_id"), F.col("reason")))
+    return balance.unionByName(named, allowMissingColumns=True)
 
 
 def final_partners(accepted: DataFrame) -> DataFrame:
@@ -65,19 +76,30 @@ def final_partners(accepted: DataFrame) -> DataFrame:
                           F.col("_last.changed_at").alias("last_changed_at"))
 
 
-def merge_partners(current: DataFrame, accepted: DataFrame) -> DataFrame:
+def merge_partners(current: DataFrame, accepted: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
     """Upsert a stored partner table with a batch of accepted changes.
 
-    Stored rows enter as pseudo-updates at their ``last_change_seq``, so the
-    newest change per partner wins and replaying the same feed changes nothing.
+    Stored rows enter as pseudo-updates at their ``last_change_seq``, and the
+    ``deletes`` of earlier feeds (see :func:`last_deletes`) as deletes at
+    theirs.  So the newest change per partner wins in whatever order the feeds
+    arrive, and replaying one changes nothing.
     """
     image = F.struct(*[F.col(f) for f in PARTNER_FIELDS])
     stored = current.select("partner_id", F.col("last_change_seq").alias("change_seq"), F.lit("U").alias("op"),
                             F.col("last_changed_at").alias("changed_at"), image.alias("after"))
     feed = accepted.select("partner_id", "change_seq", "op", "changed_at", "after")
+    if deletes is not None:
+        feed = feed.unionByName(deletes.select("partner_id", "change_seq", F.lit("D").alias("op")), allowMissingColumns=True)
     return final_partners(stored.unionByName(feed))
 
 
+def last_deletes(accepted: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The last accepted delete of each partner, ``earlier`` ones included, to be kept beside the partner table."""
+    own = accepted.filter(F.col("op") == "D").select("partner_id", "change_seq")
+    rows = own if earlier is None else own.unionByName(earlier.select("partner_id", "change_seq"))
+    return rows.groupBy("partner_id").agg(F.max("change_seq").alias("change_seq"))
+
+
 def flagged_partners_by(partners: DataFrame, *keys: str) -> DataFrame:
     """Partners that allow cuts (``allows_cut`` not NULL, not ``'N'``), counted per ``keys`` (or in all)."""
     flagged = F.when(F.col("allows_cut").isNotNull() & (F.col("allows_cut") != "N"), 1).otherwise(0)

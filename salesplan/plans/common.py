@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesplan.functions.money import SUM_TYPE
 
 def plans_effective_on(plans: DataFrame, effective_date: date) -> DataFrame:
     """Ids of the plans whose effective date is ``effective_date``."""
@@ -17,12 +18,17 @@ def in_days(base: DataFrame, start: date, end: date, day_col: str = "day") -> Da
     return base.filter(F.col(day_col).between(F.lit(start), F.lit(end)))
 
 
-def mapped_sales(base: DataFrame, mapping: DataFrame) -> DataFrame:
+def mapped_sales(base: DataFrame, mapping: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Base rows joined to the plan-group mapping on the leaf (one row per plan the leaf counts in).
 
-    Rows without a leaf or without a listed ancestor drop out.
+    Rows without a leaf or without a listed ancestor drop out.  With ``keys``
+    the base is first summed up to those columns and the leaf, so every plan
+    multiplies as few rows as the caller needs and no popular leaf is large.
     """
-    return base.filter(F.col("leaf_id").isNotNull()).join(mapping.drop("hops"), "leaf_id", "inner")
+    rows = base.filter(F.col("leaf_id").isNotNull())
+    if keys is not None:
+        rows = rows.groupBy("leaf_id", *keys).agg(F.sum("net").cast(SUM_TYPE).alias("net"))
+    return rows.join(mapping.drop("hops"), "leaf_id", "inner")
 
 
 def first_row_per(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:

@@ -20,7 +20,7 @@ def group_baselines(base: DataFrame, mapping: DataFrame, start: date, end: date)
     Only groups with at least one mapped line get a row; revenue is NULL when
     every mapped line is NULL.
     """
-    per_group = (mapped_sales(in_days(base, start, end), mapping)
+    per_group = (mapped_sales(in_days(base, start, end), mapping, [])
                  .groupBy("plan_id", "group_id").agg(sum_money(F.col("net")).alias("revenue")))
     total = F.sum("revenue").over(Window.partitionBy("plan_id")).cast(SUM_TYPE)
     return per_group.withColumn("plan_total", total)
@@ -88,7 +88,7 @@ def group_daily_targets(base: DataFrame, mapping: DataFrame, start: date, end: d
     group's period revenue; growth is always ``daily_growth`` whatever the
     group's own growth, so the days need not add up to the monthly target.
     """
-    daily = (mapped_sales(in_days(base, start, end), mapping)
+    daily = (mapped_sales(in_days(base, start, end), mapping, ["day"])
              .groupBy("plan_id", "group_id", "day").agg(sum_money(F.col("net")).alias("revenue")))
     group_total = F.sum("revenue").over(Window.partitionBy("plan_id", "group_id"))
     daily = number_within(daily, ["plan_id", "group_id"], [F.col("day")], "day_seq")

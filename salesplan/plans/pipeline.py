@@ -85,14 +85,16 @@ def _run_base(t: Tables, run: PlanningRun) -> DataFrame:
 def configure_targets(t: Tables, run: PlanningRun, options: RunOptions = RunOptions()) -> dict[str, DataFrame]:
     """Next state of every plan table for the plans effective in ``run.plan_month``.
 
-    Plans failing an error precondition are left out (others still run).
-    Returns the updated tables plus ``status`` (rows per table and plan) and
-    ``preconditions``.
+    A copy is refused, and the plans keep their groups, when the source plan
+    has no groups or last month has no plan to copy from; ``preconditions``
+    then names the source plan (``empty_copy_source``) or the missing month,
+    and ``status`` has ``refused`` set for the plans' groups.  A plan without
+    groups or companies at the company step is left out of it (others still
+    run); groups that this run copied count.  A rebuilt roster always comes
+    with new seller targets, none if they aren't allocated.
     """
     r, rules = run, run.rules
     checks = plan_preconditions(t.plans, t.plan_groups, t.plan_sellers, r.as_of)
-    failing = (checks.filter((F.col("severity") == "error") & F.col("plan_id").isNotNull())
-               .select("plan_id").distinct())
     selected = plans_effective_on(t.plans, r.plan_month)
     base = _run_base(t, r)
     py_start, py_end = month_window(r.as_of, 12)
@@ -100,16 +102,25 @@ def configure_targets(t: Tables, run: PlanningRun, options: RunOptions = RunOpti
     ancestors = group_ancestors(t.product_groups, rules.max_hops)
     out: dict[str, DataFrame] = {"preconditions": checks}
 
-    plan_groups = t.plan_groups
+    plan_groups, refused = t.plan_groups, False
     if options.copy_groups and r.source_plan_id is not None:
         src = t.plan_groups.filter(F.col("plan_id") == F.lit(r.source_plan_id))
+        if src.isEmpty():
+            refused = True
+            checks = checks.unionByName(t.plans.sparkSession.range(1).select(
+                F.lit(r.source_plan_id).cast("bigint").alias("plan_id"), F.lit("empty_copy_source").alias("check"),
+                F.lit("error").alias("severity")))
+        else:
+            refused = not checks.filter(F.col("check") == "no_copy_source").isEmpty()
+        out["preconditions"] = checks
+    if options.copy_groups and r.source_plan_id is not None and not refused:
         targets = selected.filter(F.col("plan_id") != F.lit(r.source_plan_id))
         baselines = groups.group_baselines(base, nearest_plan_group(ancestors, src), py_start, py_end)
         copied = groups.copy_plan_groups(src, baselines, 0, r.user_id, F.localtimestamp(), rules.default_growth_pct)
         # The copied rows go to every selected plan: source groups x selected plans, both small.
         fresh = copied.drop("plan_id").crossJoin(bounded_broadcast(targets))
         plan_groups = replace_plan_rows(plan_groups, fresh.select(*groups.PLAN_GROUP_COLUMNS), targets)
-    elif options.recalculate_groups:
+    elif options.recalculate_groups and not refused:
         sel_groups = plan_groups.join(selected, "plan_id", "left_semi")
         baselines = groups.group_baselines(base, nearest_plan_group(ancestors, sel_groups), py_start, py_end)
         plan_groups = groups.recalculate_plan_groups(plan_groups, baselines, selected, rules.default_growth_pct)
@@ -143,9 +154,16 @@ def configure_targets(t: Tables, run: PlanningRun, options: RunOptions = RunOpti
         sel_roster = roster.join(selected, "plan_id", "left_semi")
         out["seller_groups"] = sellers.seller_group_targets(sel_roster, sel_groups)
         out["seller_days"] = sellers.seller_daily_targets(sel_roster, daily, r.as_of.year)
+    elif not options.recalculate_sellers:
+        # The shares behind the stored seller targets are gone with the old roster.
+        nobody = roster.filter(F.lit(False))
+        out["seller_groups"] = sellers.seller_group_targets(nobody, sel_groups)
+        out["seller_days"] = sellers.seller_daily_targets(nobody, daily, r.as_of.year)
 
     if options.split_companies:
-        ok = selected.join(failing.select("plan_id"), "plan_id", "left_anti")
+        now = plan_preconditions(t.plans, plan_groups, roster, r.as_of)
+        failing = now.filter((F.col("severity") == "error") & F.col("plan_id").isNotNull()).select("plan_id").distinct()
+        ok = selected.join(failing, "plan_id", "left_anti")
         elements = companies.company_elements(t.plans, ok)
         cb = companies.company_baselines(elements, base, mapping, r.company_start, r.company_end)
         out["plan_companies"] = companies.company_targets(cb, r.company_start, r.company_end,
@@ -160,7 +178,7 @@ def configure_targets(t: Tables, run: PlanningRun, options: RunOptions = RunOpti
         out["company_leaf_sellers"] = companies.company_leaf_seller_sales(elements, base, mapping,
                                                                          py_start, py_end)
     out["selected_plans"] = selected
-    out["status"] = run_status(out, selected)
+    out["status"] = run_status(out, selected).withColumn("refused", (F.col("table_name") == "plan_groups") & F.lit(refused))
     return out
 
 
@@ -202,5 +220,8 @@ def write_run(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema_of(name).fields])
         df.write.mode("errorifexists").parquet(f"{root}/{name}")
         written[name] = df.sparkSession.read.parquet(f"{root}/{name}")
-    run_status(written, written["selected_plans"]).write.mode("errorifexists").parquet(f"{root}/status")
+    status = run_status(written, written["selected_plans"]).join(
+        tables["status"].filter("refused").select("table_name", "refused").distinct(), "table_name", "left")
+    status = status.select("table_name", "plan_id", "rows", F.coalesce("refused", F.lit(False)).alias("refused"))
+    status.write.mode("errorifexists").parquet(f"{root}/status")
     return written["selected_plans"].sparkSession.read.parquet(f"{root}/status")

@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 from salesplan.operators import partners
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import (
-    BUCKETS, append_new_in_buckets, materialize, read_buckets, read_keyed, read_or_empty, read_staged,
+    BUCKETS, materialize, read_buckets, read_keyed, read_or_empty, read_staged,
     replace_partitions, replace_table, stage_batch, touched_buckets, upsert_by_key,
 )
 
@@ -31,18 +31,13 @@ from salesplan.streaming.store import (
 class PartnerChangeUpdater:
     """``foreachBatch`` handler keeping partners, rejections, audit log and the cut-check flag."""
 
-    def __init__(self, invoices: DataFrame, op_types: DataFrame, state_dir: str, buckets: int = BUCKETS):
+    def __init__(self, invoices: DataFrame, op_types: DataFrame, state_dir: str, buckets: int = BUCKETS,
+                 protected: tuple[int, ...] = (0,)):
         self.invoices = invoices
         self.op_types = op_types
         self.state_dir = state_dir.rstrip("/")
         self.buckets = buckets
-        self._buyers: DataFrame | None = None
-
-    def fiscal_buyers(self) -> DataFrame:
-        """Fiscally active partners, from one scan of the invoices per stream start (checkpointed)."""
-        if self._buyers is None:
-            self._buyers = materialize(partners.fiscal_buyers(self.invoices, self.op_types))
-        return self._buyers
+        self.protected = protected
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
@@ -53,18 +48,23 @@ class PartnerChangeUpdater:
         touched = batch.select("partner_id").distinct()
         buckets = touched_buckets(touched, "partner_id", self.buckets)
         staged = (read_staged(spark, self.path("staged_changes"), schema_of("partner_changes"), buckets, batch_id)
-                  .join(touched, "partner_id", "left_semi"))
-        rejected = partners.guard_flex_balance(staged)
-        accepted = partners.accepted_changes(staged, rejected)
+                  .drop("batch_id").join(touched, "partner_id", "left_semi"))
+        # Read the invoices as they are now, and of them only the touched partners'.
+        invoices = materialize(self.invoices.join(touched, "partner_id", "left_semi")
+                               .select("partner_id", "op_code", "op_version_at").distinct())
+        balance = partners.guard_flex_balance(staged)
+        deletes = partners.guard_deletes(staged, [invoices], self.protected)
+        rejected = partners.rejections(balance, deletes)
+        accepted = partners.accepted_changes(staged, balance, deletes)
         final = partners.final_partners(accepted)
         upsert_by_key(spark, self.path("partners"), final, touched, "partner_id", final.schema,
                       self.buckets, buckets)
-        append_new_in_buckets(spark, rejected, self.path("rejected_changes"), ["change_seq"], "partner_id",
-                              self.buckets, buckets)
-        fiscal = partners.fiscal_partners(touched, self.invoices, self.op_types, self.fiscal_buyers())
+        upsert_by_key(spark, self.path("rejected_changes"), rejected, touched, "partner_id", rejected.schema,
+                      self.buckets, buckets)
+        fiscal = partners.fiscal_partners(touched, invoices, self.op_types)
         trail = partners.partner_audit_trail(partners.audit_field_changes(accepted, fiscal))
-        append_new_in_buckets(spark, trail, self.path("audit_log"), ["change_seq", "field", "kind"], "partner_id",
-                              self.buckets, buckets)
+        # An earlier change that arrives late alters which old values are logged, so the partner's rows are replaced.
+        upsert_by_key(spark, self.path("audit_log"), trail, touched, "partner_id", trail.schema, self.buckets, buckets)
         # Recount the flagged partners of the touched buckets (one row each, zero when none is left).
         kept = read_buckets(spark, self.path("partners"), partners_schema(), buckets).filter(
             F.col("partner_id").isNotNull())

@@ -100,11 +100,12 @@ class SalesFactUpdater:
         """Staged headers (latest version per invoice) and lines of ``buckets``, batches ``<= up_to_batch``."""
         heads = read_staged(spark, f"{self.state_dir}/staged_invoices", _header(), buckets, up_to_batch)
         lines = read_staged(spark, f"{self.state_dir}/staged_items", _line(), buckets, up_to_batch)
-        # A header delivered again replaces the earlier one: keep the latest change.
+        # A header delivered again replaces the earlier one: the latest change counts, then the latest delivery.
         rest = [c for c in _header().names if c != "invoice_id"]
-        latest = heads.groupBy("invoice_id").agg(F.max(F.struct(*rest)).alias("_h"))
+        latest = heads.groupBy("invoice_id").agg(
+            F.max(F.struct("changed_at", "batch_id", F.struct(*rest).alias("h")))["h"].alias("_h"))
         heads = latest.select("invoice_id", *[F.col(f"_h.{c}").alias(c) for c in rest])
-        return heads, lines
+        return heads, lines.drop("batch_id")
 
     def fact_rows(self, spark: SparkSession, touched: DataFrame, buckets: list[int], up_to_batch: int) -> DataFrame:
         """Fact rows of the ``touched`` invoices from the input staged up to ``up_to_batch``."""

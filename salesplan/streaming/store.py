@@ -43,6 +43,12 @@ def touched_buckets(keys: DataFrame, key: str, buckets: int = BUCKETS) -> list[i
     return sorted(r[0] for r in keys.select(bucket_of(F.col(key), buckets).alias("b")).distinct().collect())
 
 
+def none_yet(error: AnalysisException) -> None:
+    """Pass over a missing path, which means an empty table; any other failure to read is raised again."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: list[int],
                  partition_cols: tuple[tuple[str, str], ...] = (("bucket", "int"),)) -> DataFrame:
     """The rows of a bucket-partitioned table in ``buckets`` only (empty when nothing was written yet)."""
@@ -50,7 +56,8 @@ def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: li
     data = StructType([f for f in schema.fields if f.name not in names])
     try:
         df = spark.read.schema(data).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        none_yet(error)
         df = spark.createDataFrame([], data)
     # A folder that holds no data files yet (only empty batches) has no partition columns to discover.
     for name, kind in partition_cols:
@@ -63,7 +70,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The table at ``path``, or an empty one with ``schema`` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        none_yet(error)
         return spark.createDataFrame([], schema)
 
 
@@ -96,19 +104,6 @@ def append_new(spark: SparkSession, fresh: DataFrame, path: str, key: list[str])
     materialize(new).write.mode("append").parquet(path)
 
 
-def append_new_in_buckets(spark: SparkSession, fresh: DataFrame, path: str, key: list[str], bucket_key: str,
-                          buckets: int, touched: list[int]) -> None:
-    """``append_new`` for a table partitioned by the bucket of ``bucket_key``.
-
-    ``fresh`` holds rows of keys in the ``touched`` buckets only, so only those
-    partitions are read to find the rows already stored.
-    """
-    fresh = fresh.withColumn("bucket", bucket_of(F.col(bucket_key), buckets))
-    stored = read_buckets(spark, path, fresh.schema, touched)
-    new = fresh.join(stored.select(*key).distinct(), key, "left_anti")
-    materialize(new).write.mode("append").partitionBy("bucket").parquet(path)
-
-
 def stage_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None, buckets: int = BUCKETS) -> None:
     """Write a micro-batch's raw rows under its batch id; a replay rewrites the same folders.
 
@@ -124,23 +119,19 @@ def stage_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None,
      .partitionBy("bucket", "batch_id").parquet(path))
 
 
-# Above this many touched buckets a batch reads the staged root with a partition filter
-# instead of naming the buckets in one path pattern.
-GLOB_BUCKETS = 512
-
-
 def read_staged(spark: SparkSession, path: str, schema: StructType, buckets: list[int],
                 up_to_batch: int) -> DataFrame:
-    """Staged rows of batches ``<= up_to_batch`` in ``buckets``.
+    """Staged rows of batches ``<= up_to_batch`` in ``buckets``, with their ``batch_id``.
 
     The touched buckets are named in a path pattern (``bucket={3,17,...}``), so
     only their folders are listed, however many batches the stream has seen.
     """
     data = StructType([f for f in schema.fields if f.name not in ("bucket", "batch_id")])
-    source = path if len(buckets) > GLOB_BUCKETS else f"{path}/bucket={{{','.join(str(b) for b in buckets)}}}"
+    source = f"{path}/bucket={{{','.join(str(b) for b in buckets)}}}"
     try:
         df = spark.read.schema(data).option("basePath", path).parquet(source) if buckets else None
-    except AnalysisException:
+    except AnalysisException as error:
+        none_yet(error)
         df = None
     if df is None:
         df = spark.createDataFrame([], data)
@@ -148,7 +139,7 @@ def read_staged(spark: SparkSession, path: str, schema: StructType, buckets: lis
         if name not in df.columns:
             df = df.withColumn(name, F.lit(None).cast("int"))
     return (df.filter(F.col("bucket").isin(buckets) & (F.col("batch_id") <= F.lit(up_to_batch)))
-            .drop("batch_id", "bucket"))
+            .drop("bucket"))
 
 
 def upsert_by_key(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, key: str,

@@ -2,10 +2,10 @@
 
 import pytest
 
-from salesplan.jobs.oracles import oracle_queries, unstamped_queries
+from salesplan.jobs.reference_sql import job_queries, unstamped_queries
 from tests.helpers import assert_same_rows, duck, duck_rows, job, spark_rows, tables_dir
 
-ORACLES = oracle_queries()
+QUERIES = job_queries()
 
 
 _CONNECTIONS = {}
@@ -19,12 +19,12 @@ def _con(folder):
 
 # sf0.01 is the regular sample; "odd" is a small copy with NULLs, repeated rows and repeated keys.
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, scale, name):
     folder = tables_dir(scale)
     df = job(name)(spark, folder)
     got = spark_rows(df)
-    want = duck_rows(_con(folder), ORACLES[name], df.columns)
+    want = duck_rows(_con(folder), QUERIES[name], df.columns)
     assert_same_rows(got, want)
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesplan.config import PlanningRun
-from salesplan.jobs.oracles import unstamped_queries
+from salesplan.jobs.reference_sql import unstamped_queries
 from salesplan.plans.pipeline import configure_targets, write_run
 from salesplan.sources.tables import Tables
 from tests.helpers import duck, tables_dir

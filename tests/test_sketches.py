@@ -1,7 +1,7 @@
 """Approximate queries stay within their stated error of the exact DuckDB answer."""
 
 from salesplan.jobs import facts
-from salesplan.jobs.oracles import shared_sql
+from salesplan.jobs.reference_sql import shared_sql
 from tests.helpers import duck
 
 

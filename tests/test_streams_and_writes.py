@@ -90,8 +90,12 @@ def test_partner_stream_out_of_order_equals_batch(spark):
     assert_same_rows(spark_rows(current_partners(spark, state)), spark_rows(want))
     flag = spark.read.parquet(os.path.join(state, "global_flags")).first()
     assert flag == masterdata.derive_global_flag(spark, src).first()
-    rejected = spark.read.parquet(os.path.join(state, "rejected_changes"))
-    assert rejected.count() == masterdata.guard_flex_balance(spark, src).count()
+    rejected = spark.read.parquet(os.path.join(state, "rejected_changes")).filter("partner_id is not null")
+    refused = masterdata.guard_flex_balance(spark, src).count() + masterdata.guard_deletes(spark, src).count()
+    assert rejected.count() == refused
+    trail = masterdata.partner_audit_trail(spark, src)
+    logged = spark.read.parquet(os.path.join(state, "audit_log")).filter("partner_id is not null")
+    assert_same_rows(spark_rows(logged.select(*trail.columns)), spark_rows(trail))
 
 
 def test_written_tables_are_unchanged_by_reruns(spark):
@@ -181,7 +185,7 @@ def test_replayed_batches_and_emptied_buckets(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_fact_side_tables_match_sql(spark, scale):
     """Quarantined lines (header missing) and unknown products, as written next to the fact."""
-    from salesplan.jobs.oracles import shared_sql
+    from salesplan.jobs.reference_sql import shared_sql
     from tests.helpers import duck, duck_rows
 
     src = tables_dir(scale)
@@ -197,32 +201,3 @@ def test_fact_side_tables_match_sql(spark, scale):
                      "WHERE leaf_id IS NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id) "
                      "GROUP BY product_id", ["product_id", "lines"])
     assert spark_rows(unknown) == want
-
-
-def test_staged_reads_by_pattern_and_by_root_agree(spark, monkeypatch):
-    from pyspark.sql.types import StructType
-
-    from salesplan.streaming import store
-
-    path = os.path.join(tempfile.mkdtemp(prefix="staged-"), "rows")
-    rows = spark.range(200).select(F.col("id").alias("k"), (F.col("id") % 7).alias("v"))
-    store.stage_batch(rows.filter("k < 120"), path, 0, "k", 16)
-    store.stage_batch(rows.filter("k >= 80"), path, 1, "k", 16)
-    store.stage_batch(rows.filter("k >= 80"), path, 1, "k", 16)  # replayed
-    schema = StructType.fromDDL("k bigint, v bigint")
-    touched = store.touched_buckets(rows.filter("k in (3, 90, 150)"), "k", 16)
-
-    def read(up_to):
-        return sorted(tuple(r) for r in store.read_staged(spark, path, schema, touched, up_to).collect())
-
-    by_pattern = (read(0), read(1))
-    monkeypatch.setattr(store, "GLOB_BUCKETS", 0)
-    by_root = (read(0), read(1))
-    assert by_pattern == by_root
-    in_touched = [r for r in rows.collect() if r["k"] in {
-        x["k"] for x in rows.filter(store.bucket_of(F.col("k"), 16).isin(touched)).collect()}]
-    want0 = sorted((r["k"], r["v"]) for r in in_touched if r["k"] < 120)
-    want1 = sorted([(r["k"], r["v"]) for r in in_touched if r["k"] < 120]
-                   + [(r["k"], r["v"]) for r in in_touched if r["k"] >= 80])
-    assert by_pattern == (want0, want1)
-    assert store.read_staged(spark, path, schema, [], 1).count() == 0
