@@ -10,12 +10,19 @@ import numpy as np
 
 #: A place where every supported pre-tokenizer starts a new piece: one space between two visible characters.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
-#: Distinct pieces a Python worker remembers before it starts afresh (about 100 MB).
-MEMO_PIECES = 400_000
+#: White space on both sides of a space, where that is not so.
+SPACED_OUT = re.compile(r"\s \s|\0")
+#: Distinct pieces a Python worker remembers before it starts afresh (about 300 MB).
+MEMO_PIECES = 1_200_000
 
 _encoders: dict[str, "TokenEncoder"] = {}
 
 
+def pieces(text: str) -> list[str]:
+    """A text cut before its words; the plain way is several times faster and right for single spaces."""
+    return WORD_START.split(text) if SPACED_OUT.search(text) else text.replace(" ", "\0 ").split("\0")
+
+
 def tokenizer_file(folder: str | None, name: str) -> str:
     """A vocabulary file in ``folder``, by default the folder named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -45,14 +52,14 @@ class TokenEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a missing text has none."""
-        pieces = [WORD_START.split(text or "") for text in texts]
-        new = list({p for own in pieces for p in own}.difference(self.memo))
+        cut = [pieces(text or "") for text in texts]
+        new = list({p for own in cut for p in own}.difference(self.memo))
         if len(self.memo) + len(new) > MEMO_PIECES:
             self.memo.clear()
-            new = list({p for own in pieces for p in own})
+            new = list({p for own in cut for p in own})
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.memo[piece] = array("I", found.ids).tobytes()
         get = self.memo.__getitem__
-        return [np.frombuffer(b"".join(map(get, own)), dtype="<u4") for own in pieces]
+        return [np.frombuffer(b"".join(map(get, own)), dtype="<u4") for own in cut]
