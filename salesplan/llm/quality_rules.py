@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesplan.llm.common import identified, map_rows, staged
-from salesplan.llm.tokens import MEMO_PIECES
 
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 #: Words of a window whose repetition counts, and tokens of a block whose entropy is taken.
 WINDOW, ENTROPY_BLOCK = 5, 64
+#: Distinct words a Python worker remembers before it starts afresh.
+MEMO_PIECES = 400_000
+#: Bands that are sent to every task; beyond that the documents are joined to them by a shuffle.
+BROADCAST_BANDS = 10_000
 #: Measures with a band, and the least spread each is given, as documents of one language may all be alike.
 MEASURES = {"chars_per_token": 0.05, "byte_share": 0.02, "token_entropy": 0.02}
 
@@ -147,8 +150,10 @@ def quality_rules(docs: DataFrame, vocabulary: str, min_words: int = 10, max_rep
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     rows = staged(measured(docs, vocabulary, **columns), "text-measures").withColumn("base_failed", base_failed)
-    bands = rows.where(~F.col("base_failed") & (F.col("n_tokens") >= min_band_tokens)).groupBy("band").agg(
-        *(F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(f"{m}_band") for m in MEASURES))
+    bands = staged(rows.where(~F.col("base_failed") & (F.col("n_tokens") >= min_band_tokens)).groupBy("band").agg(
+        *(F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(f"{m}_band") for m in MEASURES)), "language-bands")
+    if bands.count() <= BROADCAST_BANDS:
+        bands = F.broadcast(bands)
     slack = spreads * (1 + 10 / F.sqrt(F.greatest("n_tokens", F.lit(1))))
     within = F.lit(True)
     for m, least in MEASURES.items():
