@@ -250,11 +250,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_alike: float = 0
     """
     texts = identified(docs, doc_id, text).select("doc_id", "text")
     found = staged(seeds(texts), "seeds")
-    spread = (found.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-              .where("first_doc_id < last").drop("last"))
-    shared = found.join(spread, "seed")
-    first = (shared.where("doc_id = first_doc_id").groupBy("seed")
-             .agg(F.min("start").alias("first_start"), F.min("stop").alias("first_stop")))
+    # Written tables on both sides of a join let Spark split a seed that very many documents have.
+    spread = staged(found.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                    .where("first_doc_id < last").drop("last"), "repeated-seeds")
+    shared = staged(found.join(spread, "seed"), "shared-seeds")
+    first = staged(shared.where("doc_id = first_doc_id").groupBy("seed")
+                   .agg(F.min("start").alias("first_start"), F.min("stop").alias("first_stop")), "first-places")
     pairs = shared.where("doc_id <> first_doc_id").join(first, "seed").drop("seed")
     return align(staged(candidates(pairs), "chains"), texts, min_words, min_alike)
 
