@@ -53,21 +53,3 @@ def replace_plan_rows(existing: DataFrame, fresh: DataFrame, plan_ids: DataFrame
     """
     kept = existing.join(plan_ids.select("plan_id").distinct(), "plan_id", "left_anti")
     return kept.unionByName(fresh.select(*existing.columns))
-
-
-def number_distributed(df: DataFrame, key: str, name: str, offset: Column, buckets: int = 64) -> DataFrame:
-    """Consecutive numbers ``offset + 1 .. offset + n`` over a possibly large table, without one task.
-
-    Rows are spread over ``buckets`` by a hash of ``key`` and numbered by
-    ``key`` within their bucket; each bucket starts after the rows of the
-    buckets before it (a running sum over the few bucket counts).  The
-    numbering is deterministic for the same input.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket")
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_start"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key)))
-    return (tagged.join(F.broadcast(starts), "_bucket", "inner")
-            .withColumn(name, (offset + F.col("_start") + within).cast("bigint"))
-            .drop("_bucket", "_start"))

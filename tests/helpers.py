@@ -9,13 +9,14 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-from salesplan.jobs import facts, masterdata, planning, streams, targets
+from salesplan.jobs import facts, masterdata, planning, portfolios, streams, targets
 
-JOB_MODULES = (facts, planning, targets, masterdata, streams)
+JOB_MODULES = (facts, planning, targets, masterdata, portfolios, streams)
 
 TABLES = (
     "invoices", "invoice_items", "operation_types", "products", "product_groups", "sellers", "users",
     "plans", "plan_groups", "plan_sellers", "sessions", "partner_changes",
+    "records", "requests", "portfolios", "transfer_log",
 )
 
 
