@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesplan.config import PlanningRun
 from salesplan.jobs.inputs import JobInputs
 from salesplan.operators import checks, partners, sessions
-from salesplan.streaming.store import append_new, read_or_empty, replace_table
+from salesplan.streaming.store import append_new, read_or_empty, read_to_update, replace_table
 
 
 # ---- partners -------------------------------------------------------------------------------
@@ -38,10 +38,10 @@ def apply_partner_changes(spark: SparkSession, tables_dir: str, run: PlanningRun
     final = partners.final_partners(accepted)
     if out_dir:
         deletes = partners.last_deletes(accepted)
-        deletes = partners.last_deletes(accepted, read_or_empty(spark, f"{out_dir}/partner_deletes", deletes.schema))
+        deletes = partners.last_deletes(accepted, read_to_update(spark, f"{out_dir}/partner_deletes", deletes.schema))
         replace_table(spark, deletes, f"{out_dir}/partner_deletes")
         deletes = spark.read.parquet(f"{out_dir}/partner_deletes")
-        stored = read_or_empty(spark, f"{out_dir}/partners", final.schema)
+        stored = read_to_update(spark, f"{out_dir}/partners", final.schema)
         replace_table(spark, partners.merge_partners(stored, accepted, deletes), f"{out_dir}/partners")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/partner_rejections")
         return spark.read.parquet(f"{out_dir}/partners")

@@ -9,14 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing,
-# skew-join splitting, broadcast conversion from real sizes), UTC session time
-# and no web UI.
+# skew-join splitting, broadcast conversion from real sizes), UTC session time,
+# checkpoints that go once nothing refers to them, and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -22,10 +22,11 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 from salesplan.operators import partners
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import (
-    BUCKETS, materialize, read_buckets, read_keyed, read_or_empty, read_staged,
+    BUCKETS, finish_replacement, materialize, read_buckets, read_keyed, read_or_empty, read_staged,
     replace_partitions, replace_table, stage_batch, touched_buckets, upsert_by_key,
 )
 
+TABLES = ("partners", "rejected_changes", "audit_log", "flagged_counts", "global_flags")
 
 
 class PartnerChangeUpdater:
@@ -81,6 +82,8 @@ def start_partner_stream(spark: SparkSession, changes_path: str, invoices: DataF
                          state_dir: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True, buckets: int = BUCKETS) -> tuple[StreamingQuery, PartnerChangeUpdater]:
     updater = PartnerChangeUpdater(invoices, op_types, state_dir, buckets)
+    for name in TABLES:
+        finish_replacement(spark, updater.path(name))
     reader = spark.readStream.schema(schema_of("partner_changes"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -20,12 +20,11 @@ from salesplan.config import SiteRules
 from salesplan.sources.fact import FACT_COLUMNS, sales_lines
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import (
-    BUCKETS, materialize, read_keyed, read_or_empty, read_staged, replace_partitions, stage_batch, touched_buckets,
-    upsert_by_key,
+    BUCKETS, finish_replacement, materialize, read_keyed, read_or_empty, read_staged, replace_partitions, stage_batch,
+    touched_buckets, upsert_by_key,
 )
 
 
-
 def _header() -> StructType:
     return schema_of("invoices")
 
@@ -183,6 +182,8 @@ def start_sales_fact_stream(spark: SparkSession, invoices_path: str, items_path:
                             available_now: bool = True, buckets: int = BUCKETS) -> tuple[StreamingQuery, SalesFactUpdater]:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
     updater = SalesFactUpdater(op_types, products, state_dir, rules, with_daily, buckets)
+    for path in (updater.fact_path, updater.daily_path):
+        finish_replacement(spark, path)
     writer = (tagged_stream(spark, invoices_path, items_path, max_files_per_trigger).writeStream
               .foreachBatch(updater).option("checkpointLocation", f"{updater.state_dir}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,8 +1,11 @@
 """Parquet table helpers for jobs that update their outputs in place.
 
-Parquet has no MERGE, so an update is: compute the next content of the
-touched partitions, cut its lineage with a reliable checkpoint (so it no
-longer reads the files it replaces), and overwrite just those partitions.
+Parquet has no MERGE, so an update is: write the next content of the touched
+partitions to a folder of its own (``_next/<table>`` beside the table), then
+overwrite just those partitions with it.  Overwriting deletes old files before
+the new ones are in place, so a job that stops in between leaves a gap.  The
+next content is still there then, and :func:`finish_replacement` puts it in
+place; jobs and streams that go on from a stored table call it first.
 
 Keyed tables and staged stream input are partitioned by a hash bucket of
 their key.  A micro-batch lists the buckets its keys fall in (at most
@@ -14,6 +17,8 @@ about a gigabyte.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,20 +86,77 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def next_version(path: str) -> str:
+    """Where the next content of the table at ``path`` is kept while it is being put in place."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/_next/{name}"
+
+
+def _file(spark: SparkSession, path: str):
+    """A path of any file system Spark can reach, with that file system."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), file
+
+
+def _note(spark: SparkSession, path: str, text: str = "") -> None:
+    files, file = _file(spark, path)
+    out = files.create(file, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _replace(df: DataFrame, path: str, partition_col: str | None) -> None:
+    spark, following = df.sparkSession, next_version(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(partition_col) if partition_col else writer).parquet(following)
+    _note(spark, f"{following}/_ready", json.dumps({"partition_col": partition_col, "schema": df.schema.jsonValue()}))
+    put_in_place(spark, path, partition_col, df.schema)
+
+
+def put_in_place(spark: SparkSession, path: str, partition_col: str | None, schema: StructType) -> None:
+    """Overwrite the table, or the partitions that have next content, with that content."""
+    following = next_version(path)
+    writer = spark.read.schema(schema).parquet(following).write.mode("overwrite")
+    if partition_col:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+    writer.parquet(path)
+    _note(spark, f"{following}/_in_place")
+
+
+def finish_replacement(spark: SparkSession, path: str) -> bool:
+    """Finish an overwrite of ``path`` that an earlier run began and didn't end; returns whether there was one.
+
+    Only for the job that writes the table, before it reads it.
+    """
+    following = next_version(path)
+    files, ready = _file(spark, f"{following}/_ready")
+    if not files.exists(ready) or files.exists(_file(spark, f"{following}/_in_place")[1]):
+        return False
+    source = files.open(ready)
+    plan = json.loads(source.readAllBytes())
+    source.close()
+    put_in_place(spark, path, plan["partition_col"], StructType.fromJson(plan["schema"]))
+    return True
+
+
+def read_to_update(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored table for a job that will replace it, after finishing an overwrite that was cut short."""
+    finish_replacement(spark, path)
+    return read_or_empty(spark, path, schema)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with ``df`` (which may read ``path`` itself)."""
-    materialize(df).write.mode("overwrite").parquet(path)
+    _replace(df, path, None)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df``; others stay as they are.
+    """Overwrite only the partitions present in ``df`` (which may read them); others stay as they are.
 
     Rows are rebalanced by the partition column first, so each rewritten
     partition gets a few advisory-sized files rather than one per task.
     """
-    (materialize(df).hint("rebalance", partition_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    _replace(df.hint("rebalance", partition_col), path, partition_col)
 
 
 def append_new(spark: SparkSession, fresh: DataFrame, path: str, key: list[str]) -> None:
