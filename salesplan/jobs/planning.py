@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesplan.config import PlanningRun
 from salesplan.functions.periods import month_bounds_cols, month_window
 from salesplan.jobs.inputs import JobInputs
+from salesplan.jobs.plan_tables import store_plans, store_status, stored_table
 from salesplan.operators import hierarchy
 from salesplan.plans import groups
 from salesplan.plans.common import plans_effective_on
@@ -62,10 +63,14 @@ def group_baselines(spark: SparkSession, tables_dir: str, run: PlanningRun | Non
     return groups.group_baselines(j.base(start, end), j.mapping(), start, end)
 
 
-def copy_plan_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+def copy_plan_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                      out_dir: str | None = None) -> DataFrame:
     """The destination plan's groups after copying the source plan's groups with last year's baselines.
 
-    A copy of a plan onto itself is refused and yields no rows.
+    A copy of a plan onto itself, or of a plan without groups, is refused and
+    yields no rows.  With ``out_dir`` the copy replaces the destination's rows
+    of the plan groups stored there, its daily group targets are rebuilt, and
+    ``status`` tells whether the copy was refused; then nothing else changes.
     """
     j = JobInputs(spark, tables_dir, run)
     r = j.run
@@ -73,17 +78,42 @@ def copy_plan_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | N
     if r.source_plan_id is None or r.source_plan_id == r.dest_plan_id:
         src = src.limit(0)
     start, end = month_window(r.as_of, 12)
-    baselines = groups.group_baselines(j.base(start, end), j.mapping(src), start, end)
-    return groups.copy_plan_groups(src, baselines, r.dest_plan_id, r.user_id, j.now(), j.rules.default_growth_pct)
-
-
-def recalculate_plan_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
-    """Every plan_groups row after refreshing the selected plans' baselines and targets."""
+    base = j.base(start, end)
+    baselines = groups.group_baselines(base, j.mapping(src), start, end)
+    copied = groups.copy_plan_groups(src, baselines, r.dest_plan_id, r.user_id, j.now(), j.rules.default_growth_pct)
+    if not out_dir:
+        return copied
+    dest = spark.range(1).select(F.lit(r.dest_plan_id).cast("bigint").alias("plan_id"))
+    path, refused = f"{out_dir}/plan_groups", src.isEmpty()
+    if refused:
+        stored = stored_table(spark, path)
+        store_status(j.t.plan_groups if stored is None else stored, "plan_groups", dest, out_dir, refused)
+        return copied
+    stored = store_plans(copied, dest, path, j.t.plan_groups)
+    own = stored.join(dest, "plan_id", "left_semi")
+    daily = groups.group_daily_targets(base, j.mapping(own), start, end, j.rules.daily_growth_pct)
+    store_plans(daily, dest, f"{out_dir}/group_days")
+    store_status(stored, "plan_groups", dest, out_dir, refused)
+    return own
+
+
+def recalculate_plan_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Every plan_groups row after refreshing the selected plans' baselines and targets.
+
+    With ``out_dir`` the selected plans' rows are replaced in the plan groups
+    stored there; ``status`` marks selected plans without groups as refused.
+    """
     j = JobInputs(spark, tables_dir, run)
     selected = plans_effective_on(j.t.plans, j.run.plan_month)
     start, end = month_window(j.run.as_of, 12)
     baselines = groups.group_baselines(j.base(start, end), j.mapping(j.plan_groups_of(selected)), start, end)
-    return groups.recalculate_plan_groups(j.t.plan_groups, baselines, selected, j.rules.default_growth_pct)
+    rows = groups.recalculate_plan_groups(j.t.plan_groups, baselines, selected, j.rules.default_growth_pct)
+    if not out_dir:
+        return rows
+    stored = store_plans(rows.join(selected, "plan_id", "left_semi"), selected, f"{out_dir}/plan_groups", j.t.plan_groups)
+    store_status(stored, "plan_groups", selected, out_dir)
+    return stored
 
 
 def _daily(j: JobInputs) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesplan.config import PlanningRun
 from salesplan.functions.periods import month_window
 from salesplan.jobs.inputs import JobInputs
+from salesplan.jobs.plan_tables import clear_plans, store_plans
 from salesplan.plans import companies, groups, reports, sellers
 from salesplan.plans.common import in_days, plans_effective_on
 
@@ -22,41 +23,62 @@ def _pm_revenue(j: JobInputs) -> DataFrame:
     return sellers.counted_revenue(sellers.seller_revenue(base, start, end), j.t.sellers)
 
 
-def recalculate_seller_shares(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+def _store_roster(j: JobInputs, roster: DataFrame, selected: DataFrame, out_dir: str | None,
+                  rebuilt: bool = True) -> DataFrame:
+    """With ``out_dir``, replace the selected plans' stored rosters; a rebuilt one voids their seller targets."""
+    if not out_dir:
+        return roster
+    stored = store_plans(roster, selected, f"{out_dir}/plan_sellers", j.t.plan_sellers)
+    if rebuilt:
+        for name in ("seller_groups", "seller_days"):
+            clear_plans(j.spark, selected, f"{out_dir}/{name}")
+    return stored.join(selected, "plan_id", "left_semi")
+
+
+def recalculate_seller_shares(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                              out_dir: str | None = None) -> DataFrame:
     """Selected plans' rosters with last month's revenue and share of the roster total."""
     j = JobInputs(spark, tables_dir, run)
     selected = plans_effective_on(j.t.plans, j.run.plan_month)
-    roster = j.t.plan_sellers.join(selected, "plan_id", "left_semi")
-    return sellers.recalculate_seller_shares(roster, _pm_revenue(j))
+    roster = sellers.recalculate_seller_shares(j.t.plan_sellers.join(selected, "plan_id", "left_semi"), _pm_revenue(j))
+    return _store_roster(j, roster, selected, out_dir, rebuilt=False)
 
 
-def sellers_by_manager(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
-    """Selected plans' rosters after rebuilding a manager's team."""
+def sellers_by_manager(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Selected plans' rosters after rebuilding a manager's team; with ``out_dir`` their seller targets are cleared."""
     j = JobInputs(spark, tables_dir, run)
     selected = plans_effective_on(j.t.plans, j.run.plan_month)
-    return sellers.sellers_by_manager(j.t.plan_sellers, selected, j.t.sellers, _pm_revenue(j), j.run.manager_id)
+    roster = sellers.sellers_by_manager(j.t.plan_sellers, selected, j.t.sellers, _pm_revenue(j), j.run.manager_id)
+    return _store_roster(j, roster, selected, out_dir)
 
 
-def sellers_by_user_group(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
-    """Selected plans' rosters rebuilt from the active sellers of a user group."""
+def sellers_by_user_group(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Selected plans' rosters rebuilt from a user group's sellers; with ``out_dir`` their seller targets are cleared."""
     j = JobInputs(spark, tables_dir, run)
     selected = plans_effective_on(j.t.plans, j.run.plan_month)
-    return sellers.sellers_by_user_group(j.t.plan_sellers, selected, j.t.sellers, j.t.users, _pm_revenue(j),
-                                         j.run.user_group_id, j.run.calling_user_id, j.rules.excluded_sellers)
+    roster = sellers.sellers_by_user_group(j.t.plan_sellers, selected, j.t.sellers, j.t.users, _pm_revenue(j),
+                                           j.run.user_group_id, j.run.calling_user_id, j.rules.excluded_sellers)
+    return _store_roster(j, roster, selected, out_dir)
 
 
-def seller_group_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
-    """Each plan group's target split over the plan's roster sellers by share."""
+def seller_group_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Each plan group's target split over the plan's roster sellers by share; with ``out_dir`` stored anew."""
     j = JobInputs(spark, tables_dir, run)
-    return sellers.seller_group_targets(j.t.plan_sellers, j.t.plan_groups)
+    rows = sellers.seller_group_targets(j.t.plan_sellers, j.t.plan_groups)
+    return store_plans(rows, j.t.plans.select("plan_id"), f"{out_dir}/seller_groups") if out_dir else rows
 
 
-def seller_daily_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
-    """Each daily group target split over the roster sellers, dated on this year's working day."""
+def seller_daily_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Each daily group target split over the roster sellers, on this year's working day; with ``out_dir`` stored anew."""
     j = JobInputs(spark, tables_dir, run)
     start, end = month_window(j.run.as_of, 12)
     daily = groups.group_daily_targets(j.base(start, end), j.mapping(), start, end, j.rules.daily_growth_pct)
-    return sellers.seller_daily_targets(j.t.plan_sellers, daily, j.run.as_of.year)
+    rows = sellers.seller_daily_targets(j.t.plan_sellers, daily, j.run.as_of.year)
+    return store_plans(rows, j.t.plans.select("plan_id"), f"{out_dir}/seller_days") if out_dir else rows
 
 
 def seller_group_actuals(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
