@@ -261,7 +261,7 @@ def test_typed_cascade_removes_only_owner_type(spark):
 def test_conform_schema_flags_bytes_not_characters(spark):
     df = spark.createDataFrame([("ÇÃÕÉÍÓ", "12"), ("short", "x")], "kind string, transfer_id string")
     out = checks.conform_schema(df, schema_of_transfer(), {"kind": 10}).collect()
-    assert out[0]["_violations"] == ["kind"] and out[1]["_violations"] == []
+    assert out[0]["_violations"] == ["kind"] and out[1]["_violations"] == ["transfer_id"]
     assert out[0]["transfer_id"] == 12 and out[1]["transfer_id"] is None and out[0]["region_id"] is None
 
 
