@@ -2,13 +2,15 @@
 
 Short runs of words (seeds), picked so that equal text has equal seeds, are
 joined over all documents.  Seeds that two documents share in the same order
-are chained, and each chain is aligned word by word to find where the common
-passage starts and ends and how alike the two copies are.
+are chained, and each chain is aligned word by word to find where its common
+passages start and end and how alike the two copies are.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,12 @@ from salesplan.llm.common import arrow_schema, identified, staged, text_slices
 SEED_WORDS, SEED_WINDOW = 5, 20
 #: What a character between two chained seeds costs, in matched characters.
 GAP_COST = 0.05
-#: Characters beside a chain in which its passage may go on.
-MARGIN = 250
+#: Characters without a seed that end a chain, and those beside it in which its passage may go on.
+BREAK, MARGIN = 1000, 600
+#: Equal words in a row at both ends of a passage whose words differ in clusters.
+END_WORDS = 3
+#: Characters between two seeds that hold an alignment in place.
+ANCHOR_STEP = 300
 #: Text whose seeds are found at once.
 SLICE_BYTES = 2 << 20
 NONE = ~np.uint64(0)
@@ -146,8 +152,12 @@ def chains(x: list[int], y: list[int], size: list[int]) -> list[list[int]]:
 
 
 def candidates(shared: DataFrame, min_seeds: int = 2) -> DataFrame:
-    """Chains of at least ``min_seeds`` seeds for each pair of documents, as stretches of characters of both."""
-    schema = "doc_id long, start int, stop int, first_doc_id long, first_start int, first_stop int"
+    """Chains of at least ``min_seeds`` seeds for each pair of documents, as stretches of characters of both.
+
+    ``anchors`` and ``first_anchors`` are the places of some of a chain's seeds.
+    """
+    schema = ("doc_id long, start int, stop int, anchors array<long>, first_doc_id long, first_start int, first_stop int, "
+              "first_anchors array<long>")
     keys = ["doc_id", "first_doc_id"]
     dealt = shared.repartition(*keys).sortWithinPartitions(*keys, "start")
 
@@ -155,9 +165,20 @@ def candidates(shared: DataFrame, min_seeds: int = 2) -> DataFrame:
         key, held, target = None, [], arrow_schema(schema)
 
         def chained():
-            x, stop, y, y_stop = (np.concatenate(c).tolist() for c in zip(*held))
-            return [(key[0], x[c[0]], stop[c[-1]], key[1], y[c[0]], y_stop[c[-1]])
-                    for c in chains(x, y, [b - a for a, b in zip(x, stop)]) if len(c) >= min_seeds]
+            points = np.unique(np.stack([np.concatenate(c) for c in zip(*held)], axis=1), axis=0)
+            x, stop, y, y_stop = points.T.tolist()
+            found = []
+            for chain in chains(x, y, [b - a for a, b in zip(x, stop)]):
+                cuts = [0, *(k for k in range(1, len(chain)) if x[chain[k]] - stop[chain[k - 1]] > BREAK
+                             or y[chain[k]] - y_stop[chain[k - 1]] > BREAK), len(chain)]
+                for c in (chain[a:b] for a, b in zip(cuts, cuts[1:]) if b - a >= min_seeds):
+                    anchors = c[:1]
+                    for i in c:
+                        if min(x[i] - x[anchors[-1]], y[i] - y[anchors[-1]]) >= ANCHOR_STEP:
+                            anchors.append(i)
+                    found.append((key[0], x[c[0]], stop[c[-1]], [x[i] for i in anchors],
+                                  key[1], y[c[0]], y_stop[c[-1]], [y[i] for i in anchors]))
+            return found
 
         def table(rows):
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), target.types)], schema=target)
@@ -184,57 +205,146 @@ def candidates(shared: DataFrame, min_seeds: int = 2) -> DataFrame:
     return dealt.mapInArrow(run, schema)
 
 
+#: Columns of the result.
+PASSAGES = ("doc_id long, start long, stop long, first_doc_id long, first_start long, first_stop long, n_words long, "
+            "alike double")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGE = re.compile(r"^[^\w]+|[^\w]+$")
 
 
-def common_words(a: list[str], b: list[str]) -> int:
-    """Length of the longest common subsequence, a bit per word of ``a`` (Hyyrö, 2004)."""
+def common_words(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence in both lists, found with a bit per word of ``a`` (Hyyrö, 2004)."""
+    head, i, j = 0, len(a), len(b)
+    while head < min(i, j) and a[head] == b[head]:
+        head += 1
+    found = []
+    while min(i, j) > head and a[i - 1] == b[j - 1]:
+        i, j = i - 1, j - 1
+        found.append((i, j))
     at: dict[str, int] = {}
-    for i, w in enumerate(a):
-        at[w] = at.get(w, 0) | 1 << i
-    ones = (1 << len(a)) - 1
-    rows = ones
-    for w in b:
-        hit = rows & at.get(w, 0)
-        rows = (rows + hit | rows - hit) & ones
-    return len(a) - rows.bit_count()
+    for k, w in enumerate(a[head:i]):
+        at[w] = at.get(w, 0) | 1 << k
+    ones = (1 << i - head) - 1
+    rows = [ones]
+    for w in b[head:j]:
+        row = rows[-1]
+        hit = row & at.get(w, 0)
+        rows.append((row + hit | row - hit) & ones)
+    while i > head and j > head:
+        if rows[j - head] >> i - head - 1 & 1:
+            i -= 1
+        else:
+            j -= 1
+            if rows[j - head] >> i - head - 1 & 1:
+                i -= 1
+                found.append((i, j))
+    return [(k, k) for k in range(head)] + found[::-1]
+
+
+def best_stretch(runs: list[tuple[int, int, int]], low: int, high: int, price: float) -> tuple[int, int]:
+    """The successive ``runs[low:high]`` whose equal words most outweigh the different ones between, ``price`` to one."""
+    best, found, score, begin = 0.0, (low, low), 0.0, low
+    for k in range(low, high):
+        i, j, n = runs[k]
+        if k > begin:
+            before = runs[k - 1]
+            score -= price * max(i - before[0] - before[2], j - before[1] - before[2])
+        if score <= 0:
+            score, begin = 0.0, k
+        score += n
+        if score > best:
+            best, found = score, (begin, k + 1)
+    return found
 
 
-def aligned(a: str, a_core: tuple[int, int], b: str, b_core: tuple[int, int]):
-    """The common passage around the cores of two excerpts: its place in both, words, and share of equal words.
+def longest_stretch(runs: list[tuple[int, int, int]], low: int, high: int, min_alike: float) -> tuple[int, int]:
+    """The longest of the successive ``runs[low:high]`` alike enough as a whole, from and to a run of ``END_WORDS`` words."""
+    balance, at, begins, ends = 0.0, 0, [], []
+    for k in range(low, high):
+        i, j, n = runs[k]
+        if k > low:
+            before = runs[k - 1]
+            gap = max(i - before[0] - before[2], j - before[1] - before[2])
+            balance, at = balance - min_alike * gap, at + gap
+        if n >= END_WORDS and (not begins or balance < begins[-1][0]):
+            begins.append((balance, at, k))
+        balance, at = balance + (1 - min_alike) * n, at + n
+        if n >= END_WORDS:
+            ends.append((balance, at, k + 1))
+    best, found = 0, (low, low)
+    for balance, at, end in reversed(ends):  # a begin that a later end has used up can't be longer with an earlier one
+        while begins and balance >= begins[-1][0] - 1e-9:
+            _, begin_at, begin = begins.pop()
+            if at - begin_at > best:
+                best, found = at - begin_at, (begin, end)
+    return found
+
 
-    From each end of the cores it goes on word by word while equal words
-    outweigh different ones, two to one.
+def alike_stretches(pairs: list[tuple[int, int]], min_words: int, min_alike: float):
+    """Stretches of two texts with enough words and enough of them equal: first and last place in both, share of equal words.
+
+    ``pairs`` are the places of equal words.  A stretch that isn't alike enough
+    is cut where its words differ most, and its parts are tried by themselves.
+    What these cuts leave too short is tried once more as a whole.
     """
+    runs: list[tuple[int, int, int]] = []
+    for i, j in pairs:
+        if runs and (i, j) == (runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]):
+            runs[-1] = (*runs[-1][:2], runs[-1][2] + 1)
+        else:
+            runs.append((i, j, 1))
+    equal = np.cumsum([0, *(n for _, _, n in runs)]).tolist()
+    prices = (1.0, 2.0, max(2.0, min_alike / max(1 - min_alike, 1e-9)))
+    chosen, open_parts = [], [(0, len(runs), 0)]
+
+    def measured(a: int, b: int) -> tuple[int, int, float]:
+        (i, j, _), (i_last, j_last, n) = runs[a], runs[b - 1]
+        sizes = i_last + n - i, j_last + n - j
+        return *sizes, (equal[b] - equal[a]) / max(sizes)
+
+    while open_parts:
+        low, high, level = open_parts.pop()
+        if equal[high] - equal[low] < min_words * min_alike:
+            continue
+        a, b = best_stretch(runs, low, high, prices[level])
+        open_parts += [(low, a, level), (b, high, level)]
+        *sizes, alike = measured(a, b)
+        if alike < min_alike and level + 1 < len(prices):
+            open_parts.append((a, b, level + 1))
+        elif alike >= min_alike and min(sizes) >= min_words:
+            chosen.append((a, b))
+    edges = [0, *(k for stretch in sorted(chosen) for k in stretch), len(runs)]
+    rests = list(zip(edges[::2], edges[1::2]))
+    while rests:
+        low, high = rests.pop()
+        if equal[high] - equal[low] < min_words * min_alike:
+            continue
+        a, b = longest_stretch(runs, low, high, min_alike)
+        if a < b:
+            *sizes, alike = measured(a, b)
+            if alike >= min_alike and min(sizes) >= min_words:
+                chosen.append((a, b))
+                rests += [(low, a), (b, high)]
+    found = []
+    for a, b in sorted(chosen):
+        *sizes, alike = measured(a, b)
+        found.append((runs[a][0], runs[a][0] + sizes[0], runs[a][1], runs[a][1] + sizes[1], alike))
+    return found
+
+
+def aligned(a: str, a_anchors: list[int], b: str, b_anchors: list[int], min_words: int, min_alike: float):
+    """Common passages of two excerpts that share seeds at the anchors: place in both, words, and share of equal words."""
     sides = []
-    for text, (low, high) in ((a, a_core), (b, b_core)):
+    for text, anchors in ((a, a_anchors), (b, b_anchors)):
         spans = [m.span() for m in WORD.finditer(text)]
-        words = [EDGE.sub("", text[i:j]).lower() for i, j in spans]
-        first = next((k for k, s in enumerate(spans) if s[0] >= low), len(spans))
-        last = next((k for k in range(len(spans), first, -1) if spans[k - 1][1] <= high), first)
-        sides.append((spans, words, first, last))
-    (a_spans, a_words, a0, a1), (b_spans, b_words, b0, b1) = sides
-    if a0 == a1 or b0 == b1:
-        return None
-
-    def beyond(left, right) -> tuple[int, int]:
-        score = best = steps = equal = kept = 0
-        for n, (v, w) in enumerate(zip(left, right), 1):
-            score += 1 if v == w else -2
-            equal += v == w
-            if score > best:
-                best, steps, kept = score, n, equal
-            if score < best - 6:
-                break
-        return steps, kept
-
-    before, same_before = beyond(a_words[:a0][::-1], b_words[:b0][::-1])
-    after, same_after = beyond(a_words[a1:], b_words[b1:])
-    same = same_before + same_after + common_words(a_words[a0:a1], b_words[b0:b1])
-    a0, a1, b0, b1 = a0 - before, a1 + after, b0 - before, b1 + after
-    return (a_spans[a0][0], a_spans[a1 - 1][1], b_spans[b0][0], b_spans[b1 - 1][1], min(a1 - a0, b1 - b0),
-            same / max(a1 - a0, b1 - b0))
+        starts = [s[0] for s in spans]
+        sides.append((spans, [EDGE.sub("", text[i:j]).lower() for i, j in spans],
+                      [0, *(bisect_left(starts, at) for at in anchors), len(spans)]))
+    (a_spans, a_words, a_cuts), (b_spans, b_words, b_cuts) = sides
+    pairs = [(i + a0, j + b0) for a0, a1, b0, b1 in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
+             for i, j in common_words(a_words[a0:a1], b_words[b0:b1])]
+    return [(a_spans[i][0], a_spans[i_end - 1][1], b_spans[j][0], b_spans[j_end - 1][1], min(i_end - i, j_end - j), alike)
+            for i, i_end, j, j_end, alike in alike_stretches(pairs, min_words, min_alike)]
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_alike: float = 0.8, doc_id: str = "doc_id",
@@ -257,7 +367,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_alike: float = 0
     first = staged(shared.where("doc_id = first_doc_id").groupBy("seed")
                    .agg(F.min("start").alias("first_start"), F.min("stop").alias("first_stop")), "first-places")
     pairs = shared.where("doc_id <> first_doc_id").join(first, "seed").drop("seed")
-    return align(staged(candidates(pairs), "chains"), texts, min_words, min_alike)
+    return firsts(align(staged(candidates(pairs), "chains"), texts, min_words, min_alike), min_words)
 
 
 def align(found: DataFrame, texts: DataFrame, min_words: int, min_alike: float) -> DataFrame:
@@ -270,20 +380,45 @@ def align(found: DataFrame, texts: DataFrame, min_words: int, min_alike: float)
 
     rows = excerpts(found, "doc_id", "start", "stop", "own")
     rows = excerpts(rows, "first_doc_id", "first_start", "first_stop", "other")
-    schema = ("doc_id long, start long, stop long, first_doc_id long, first_start long, first_stop long, n_words long, "
-              "alike double")
 
     def run(batches):
-        target = arrow_schema(schema)
+        target = arrow_schema(PASSAGES)
         for part in text_slices(batches, "own"):
             out = []
             for r in part.to_pylist():
                 a, b = r["own_at"], r["other_at"]
-                hit = aligned(r["own"], (r["start"] - a, r["stop"] - a),
-                              r["other"], (r["first_start"] - b, r["first_stop"] - b))
-                if hit and hit[4] >= min_words and hit[5] >= min_alike:
+                for hit in aligned(r["own"], [x - a for x in r["anchors"]], r["other"], [y - b for y in r["first_anchors"]],
+                                   min_words, min_alike):
                     out.append((r["doc_id"], hit[0] + a, hit[1] + a, r["first_doc_id"], hit[2] + b, hit[3] + b, *hit[4:]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), target.types)], schema=target)
 
-    return rows.mapInArrow(run, schema).distinct()
+    return rows.mapInArrow(run, PASSAGES)
+
+
+def firsts(found: DataFrame, min_words: int) -> DataFrame:
+    """Each passage of a document once, with the first document that has it.
+
+    A row goes if one with an earlier document, or a longer one with the same,
+    covers four fifths of it and leaves less than a passage.
+    """
+    dealt = found.repartition("doc_id").sortWithinPartitions("doc_id", "first_doc_id", F.desc("n_words"), "start", "first_start")
+
+    def run(batches):
+        target = arrow_schema(PASSAGES)
+        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+        out = []
+        for _, own in groupby(rows, key=lambda r: r[0]):
+            kept: list[tuple] = []
+            for r in own:
+                covered = max((min(r[2], k[2]) - max(r[1], k[1]) for k in kept), default=0) / (r[2] - r[1])
+                if covered < 0.8 or (1 - covered) * r[6] >= min_words:
+                    kept.append(r)
+            out += kept
+            if len(out) >= 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), target.types)], schema=target)
+                out = []
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), target.types)], schema=target)
+
+    return dealt.mapInArrow(run, PASSAGES)
