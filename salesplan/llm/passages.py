@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from salesplan.llm.common import arrow_schema, identified, staged, text_slices
 
-#: Words of a seed, and how many successive seeds yield at least one.
-SEED_WORDS, SEED_WINDOW = 5, 20
+#: Words of a seed, and how many successive seeds yield at least one.  Of 60 words with 12 changed, 99% keep two seeds.
+SEED_WORDS, SEED_WINDOW = 4, 6
 #: What a character between two chained seeds costs, in matched characters.
 GAP_COST = 0.05
 #: Characters without a seed that end a chain, and those beside it in which its passage may go on.
