@@ -1,9 +1,10 @@
 """Passages that repeat across documents, exactly or with small changes.
 
 Short runs of words (seeds), picked so that equal text has equal seeds, are
-joined over all documents.  Seeds that two documents share in the same order
-are chained, and each chain is aligned word by word to find where its common
-passages start and end and how alike the two copies are.
+joined over all documents, alone and in pairs that stand apart.  Seeds that two
+documents share in the same order are chained, and each chain is aligned word
+by word to find where its common passages start and end and how alike the two
+copies are.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesplan.llm.common import arrow_schema, identified, staged, text_slices
 
 #: Words of a seed, and how many successive seeds yield at least one.  Of 60 words with 12 changed, 99% keep two seeds.
 SEED_WORDS, SEED_WINDOW = 4, 6
+#: How many shared seeds further on the second seed of a pair stands.
+PAIR_SPANS = (1, 5)
 #: What a character between two chained seeds costs, in matched characters.
 GAP_COST = 0.05
 #: Characters without a seed that end a chain, and those beside it in which its passage may go on.
@@ -347,6 +350,33 @@ def aligned(a: str, a_anchors: list[int], b: str, b_anchors: list[int], min_word
             for i, i_end, j, j_end, alike in alike_stretches(pairs, min_words, min_alike)]
 
 
+def linked(shared: DataFrame) -> DataFrame:
+    """Places that a document has in common with an earlier one, by single seeds and by pairs of seeds.
+
+    Each seed leads to the first document that has it.  That may be one with
+    only a phrase of a passage, so pairs of seeds, which few such documents
+    have, lead to the first document with both, and to their places there.
+    """
+    order = Window.partitionBy("doc_id").orderBy("start")
+    ends = [F.struct(F.col("seed").alias("key"), F.col("start").alias("to_start"), F.col("stop").alias("to_stop"))]
+    for span in PAIR_SPANS:
+        other, start, stop = (F.lead(c, span).over(order) for c in ("seed", "start", "stop"))
+        ends.append(F.when(other.isNotNull(), F.struct(F.xxhash64("seed", other, F.lit(span)).alias("key"),
+                                                       start.alias("to_start"), stop.alias("to_stop"))))
+    places = ["doc_id", "start", "stop", "to_start", "to_stop"]
+    keyed = staged(shared.select("doc_id", "start", "stop", F.array(*ends).alias("ends"))
+                   .select("doc_id", "start", "stop", F.explode("ends").alias("end")).where("end is not null")
+                   .select("doc_id", "start", "stop", "end.*"), "seed-pairs")
+    first = staged(keyed.groupBy("key").agg(F.min(F.struct(*places)).alias("first"), F.max("doc_id").alias("last"))
+                   .where("first.doc_id < last").select("key", *(F.col(f"first.{c}").alias(f"first_{c}") for c in places)),
+                   "first-places")
+    both = keyed.join(first, "key").where("doc_id <> first_doc_id")
+    return both.select("doc_id", "first_doc_id", F.explode(F.array_distinct(F.array(*(
+        F.struct(F.col(a).alias("start"), F.col(b).alias("stop"), F.col(f"first_{a}").alias("first_start"),
+                 F.col(f"first_{b}").alias("first_stop")) for a, b in (("start", "stop"), ("to_start", "to_stop")))))).alias("at")
+    ).select("doc_id", "first_doc_id", "at.*")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_alike: float = 0.8, doc_id: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Passages of at least ``min_words`` words that a document shares with an earlier one.
@@ -361,13 +391,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_alike: float = 0
     texts = identified(docs, doc_id, text).select("doc_id", "text")
     found = staged(seeds(texts), "seeds")
     # Written tables on both sides of a join let Spark split a seed that very many documents have.
-    spread = staged(found.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-                    .where("first_doc_id < last").drop("last"), "repeated-seeds")
+    spread = staged(found.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .where("first < last").select("seed"), "repeated-seeds")
     shared = staged(found.join(spread, "seed"), "shared-seeds")
-    first = staged(shared.where("doc_id = first_doc_id").groupBy("seed")
-                   .agg(F.min("start").alias("first_start"), F.min("stop").alias("first_stop")), "first-places")
-    pairs = shared.where("doc_id <> first_doc_id").join(first, "seed").drop("seed")
-    return firsts(align(staged(candidates(pairs), "chains"), texts, min_words, min_alike), min_words)
+    return firsts(align(staged(candidates(linked(shared)), "chains"), texts, min_words, min_alike), min_words)
 
 
 def align(found: DataFrame, texts: DataFrame, min_words: int, min_alike: float) -> DataFrame:
