@@ -140,17 +140,19 @@ def quality_rules(docs: DataFrame, vocabulary: str, min_words: int = 10, max_rep
     token entropy all within the band of the document's language (of its
     script, where the language is missing).
 
-    A band is the median of all documents of the language that pass the base
+    A band is the median of all different texts of the language that pass the base
     rules and have ``min_band_tokens`` tokens, and ``spreads`` robust standard
     deviations to either side; it is wider for short texts, whose measures vary
-    more.  A language without such documents has no band and rejects nothing.
+    more.  A text counts once, however many copies of it there are.  A language without such texts has no band and rejects nothing.
     A missing or empty text has no words and fails.  Rows that repeat an id are
     judged one by one.
     """
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     rows = staged(measured(docs, vocabulary, **columns), "text-measures").withColumn("base_failed", base_failed)
-    bands = staged(rows.where(~F.col("base_failed") & (F.col("n_tokens") >= min_band_tokens)).groupBy("band").agg(
+    texts = rows.where(~F.col("base_failed") & (F.col("n_tokens") >= min_band_tokens)).select(
+        "band", "text_hash", *MEASURES).dropDuplicates(["band", "text_hash"])
+    bands = staged(texts.groupBy("band").agg(
         *(F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(f"{m}_band") for m in MEASURES)), "language-bands")
     if bands.count() <= BROADCAST_BANDS:
         bands = F.broadcast(bands)
