@@ -30,11 +30,13 @@ PLAIN = {
 PARTS = {
     "identifier": re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
                              re.ASCII | re.IGNORECASE),
-    "key": re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])"),
+    "key": re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])"),
     "endpoint": re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{4,}|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.-]{4,}(?::\d+)?""",
                            re.ASCII | re.IGNORECASE),
 }
 KINDS = [*PLAIN, *PARTS]
+DIGIT_BESIDE_LETTER = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
+CAMEL_CASE = re.compile(r"(?:[+/_=-]*[A-Z]?[a-z]+)+[+/_=-]*")
 #: Characters between two parts of one credential at most; a blank line also ends a scope.
 REACH = 400
 BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
@@ -48,10 +50,15 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def random_looking(word: str) -> bool:
-    """Lower and upper case and digits in turn, as in a generated key, and unlike a word or a name."""
+    """Lower and upper case and digits in turn, or two of these kinds, as in a generated key and unlike a word or a name."""
     kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "" for c in word]
     kinds = [k for k in kinds if k]
-    return len(set(kinds)) == 3 and 3 * sum(a != b for a, b in zip(kinds, kinds[1:])) >= len(kinds)
+    turns = sum(a != b for a, b in zip(kinds, kinds[1:]))
+    if len(set(kinds)) == 3:
+        return 3 * turns >= len(kinds)
+    if "0" in kinds:  # numbers between whole words, as in a dated file name, stand apart from them
+        return len(set(kinds)) == 2 and len(DIGIT_BESIDE_LETTER.findall(word)) >= 2
+    return 4 * turns >= len(kinds) and not CAMEL_CASE.fullmatch(word)
 
 
 def linked_spans(text: str, plain: list[Span]) -> list[Span]:
