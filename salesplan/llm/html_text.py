@@ -38,11 +38,38 @@ ENDS_PARAGRAPH = BLOCK - {"tr", "option", "thead", "tbody", "tfoot", "caption",
 #: Cells wider than this don't widen their column.
 COLUMN = 40
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+SHOWING = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?", re.I)
+#: Comments and strings of a style sheet, and its text up to each brace.
+UNREAD_STYLE = re.compile(r"""/\*.*?(?:\*/|$)|"[^"\n]*"|'[^'\n]*'""", re.S)
+BRACE = re.compile(r"([^{}]*)([{}])")
 SIMPLE = re.compile(r"[.#]?[\w-]+$")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries holds on every screen, whatever its size."""
+    queries = [" ".join(q.lower().split()) for q in media.split(",")]
+    return any(q in ("", "all", "screen", "only screen", "only all", "not print") for q in queries)
+
+
+def screen_rules(css: str):
+    """Selectors and declarations of the rules of a style sheet that hold on every screen."""
+    open_blocks: list[tuple[str, bool]] = []
+    for text, brace in BRACE.findall(UNREAD_STYLE.sub(" ", css)):
+        if brace == "{":
+            head = text.rsplit(";", 1)[-1].strip()
+            around, live = open_blocks[-1] if open_blocks else ("@", True)
+            live = live and around.startswith("@")
+            if head.startswith("@"):
+                name, _, query = head[1:].replace("(", " (", 1).partition(" ")
+                live = live and (on_screen(query) if name.lower() == "media" else name.lower() in ("supports", "layer"))
+            open_blocks.append((head, live))
+        elif open_blocks:
+            head, live = open_blocks.pop()
+            if live and not head.startswith("@"):
+                yield head, text
+
+
 class Element:
     """An open element: its rendered content so far, as text, line breaks (None) and blocks."""
 
@@ -115,6 +142,7 @@ class PageText(HTMLParser):
         self.open = [Element("html")]
         self.counts = defaultdict(int, html=1)  # of open elements by tag: most implied ends have nothing to close
         self.unseen_by_rule: set[str] = set()
+        self.rules: dict[tuple[str, str], tuple[bool, bool]] = {}  # by selector and property: hides, is important
         self.preformatted = 0
 
     def handle_starttag(self, tag, attrs):
@@ -140,6 +168,8 @@ class PageText(HTMLParser):
             number = int(given["start"]) if re.fullmatch(r"-?\d{1,9}", given.get("start") or "") else 1
         elif tag == "details":
             number = int("open" in given)
+        elif tag == "style":
+            number = int(on_screen(given.get("media") or ""))
         self.preformatted += tag == "pre"
         self.counts[tag] += 1
         self.open.append(Element(tag, hidden, number))
@@ -165,11 +195,7 @@ class PageText(HTMLParser):
 
     def handle_data(self, data):
         top = self.open[-1]
-        if top.tag == "style":
-            for selectors, body in RULE.findall(data):
-                if HIDING.search(body):
-                    self.unseen_by_rule.update(s for s in map(str.strip, selectors.split(",")) if SIMPLE.match(s))
-        elif top.tag == "details" and top.number == 0:
+        if top.tag == "details" and top.number == 0:
             return
         elif self.preformatted:
             lines = data.replace("\r\n", "\n").split("\n")
@@ -180,6 +206,16 @@ class PageText(HTMLParser):
         else:
             top.content.append(data)
 
+    def add_styles(self, css: str):
+        """Note which simple selectors hide their elements; of several rules for one the last important or last one counts."""
+        for selectors, body in screen_rules(css):
+            for name, value, important in SHOWING.findall(body):
+                rule = value.lower() in ("none", "hidden"), bool(important)
+                for s in map(str.strip, selectors.split(",")):
+                    if SIMPLE.match(s) and rule[1] >= self.rules.get((s, name.lower()), rule)[1]:
+                        self.rules[s, name.lower()] = rule
+        self.unseen_by_rule = {s for (s, _), (hides, _) in self.rules.items() if hides}
+
     def end(self, tags, barriers):
         """Close the innermost of ``tags`` and all within it, unless a barrier stands between."""
         if not any(map(self.counts.__getitem__, tags)):
@@ -197,6 +233,8 @@ class PageText(HTMLParser):
         element = self.open.pop()
         self.counts[element.tag] -= 1
         self.preformatted -= element.tag == "pre"
+        if element.tag == "style" and element.number:
+            self.add_styles("".join(filter(None, element.content)))
         if element.hidden:
             return
         around, tag = self.open[-1], element.tag
