@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from salesplan.llm.common import identified, map_rows
 
 #: Left out of comparisons: ASCII controls, white space and punctuation.
 IGNORED = bytes(c for c in range(128) if not chr(c).isalnum())
+SPACED = bytes(32 if c in IGNORED else c for c in range(256))
 #: Likewise the no-break space, general punctuation and the ideographic space and stops, in UTF-8.
 IGNORED_WIDE = re.compile(rb"\xc2[\xa0\xab\xbb]|\xe2\x80[\x80-\xbf]|\xe2\x81[\x80-\xaf]|\xe3\x80[\x80-\x82]")
 #: Benchmark text handled in one pass over the documents; larger benchmarks take several passes.
@@ -32,6 +34,12 @@ def comparable(text: str | None) -> bytes:
     return IGNORED_WIDE.sub(b"", data) if b"\xe2" in data or b"\xc2" in data or b"\xe3" in data else data
 
 
+def word_ends(text: str | None) -> set[int]:
+    """Where words start and end in the comparable form of a text."""
+    spaced = IGNORED_WIDE.sub(b" ", (text or "").lower().encode().translate(SPACED))
+    return {0, *accumulate(map(len, spaced.split(b" ")))}
+
+
 def best_match(item: bytes, text: bytes, budget: int) -> tuple[int, int] | None:
     """The least edit distance of ``item`` to any stretch of ``text``, and where that stretch ends.
 
@@ -63,6 +71,8 @@ class Item:
     item_id: int
     text: bytes
     budget: int
+    #: Only copies that start and end with a word count.
+    whole_words: bool = False
 
     def pieces(self) -> Iterator[tuple[int, bytes]]:
         """Budget + 1 pieces of near equal length, with their places."""
@@ -96,8 +106,14 @@ class Matcher:
         for last, (size, where) in self.automaton.iter(data.decode("latin-1")):
             for item, at in where:
                 starts.setdefault(item, []).append(last + 1 - size - at)
-        found = []
+        found, ends = [], None
         for item, places in starts.items():
+            if item.whole_words:
+                ends = word_ends(text) if ends is None else ends
+                copies = sum(a in ends and a + len(item.text) in ends for a in places)
+                if copies:
+                    found.append((item.item_id, 0, copies))
+                continue
             best, copies = None, 0
             for a, b in _windows(sorted(places), len(item.text), item.budget):
                 hit = best_match(item.text, data[max(0, a):b], item.budget)
@@ -131,8 +147,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, piece_bytes: int =
     Texts are compared by their lower-case letters and digits.  An item of n
     comparable bytes may differ in ``n // piece_bytes - 1`` edits (about 6%),
     so that each piece has at least ``piece_bytes`` bytes.  Items shorter than
-    ``min_item_bytes``, empty or missing ones can't tell a copy from chance and
-    match nothing.  Missing and empty documents match nothing.  Rows that
+    ``min_item_bytes`` match only unchanged and as whole words.  Single short
+    words, empty and missing items can't tell a copy from chance and match
+    nothing.  Missing and empty documents match nothing.  Rows that
     repeat a document or an item are matched one by one.
 
     The benchmark is a fixed set of questions, not a table that grows with the
@@ -146,10 +163,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, piece_bytes: int =
     rows, schema = identified(docs, doc_id, text), "doc_id long, item_id long, edits int, copies int, text_hash long"
     found = []
     for number in range(passes):
-        texts = [(i, comparable(t)) for i, t in
+        texts = [(i, comparable(t), len(word_ends(t)) > 2) for i, t in
                  items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).collect()]
         own = docs.sparkSession.sparkContext.broadcast(
-            [Item(i, t, max(0, len(t) // piece_bytes - 1)) for i, t in texts if len(t) >= min_item_bytes])
+            [Item(i, t, 0, True) if len(t) < min_item_bytes else Item(i, t, max(0, len(t) // piece_bytes - 1))
+             for i, t, several_words in texts if several_words or len(t) >= min_item_bytes])
         found.append(map_rows(rows, schema, _finder(own, uuid.uuid4().hex)))
     result = found[0]
     for more in found[1:]:
