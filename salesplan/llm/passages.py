@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -341,9 +342,11 @@ def aligned(a: str, a_anchors: list[int], b: str, b_anchors: list[int], min_word
     for text, anchors in ((a, a_anchors), (b, b_anchors)):
         spans = [m.span() for m in WORD.finditer(text)]
         starts = [s[0] for s in spans]
-        sides.append((spans, [EDGE.sub("", text[i:j]).lower() for i, j in spans],
+        sides.append((spans, [(w if w.isalnum() else EDGE.sub("", w)).lower() for w in (text[i:j] for i, j in spans)],
                       [0, *(bisect_left(starts, at) for at in anchors), len(spans)]))
     (a_spans, a_words, a_cuts), (b_spans, b_words, b_cuts) = sides
+    if (Counter(a_words) & Counter(b_words)).total() < min_words * min_alike:
+        return []  # most chains are phrases, and too few words are the same in any order
     pairs = [(i + a0, j + b0) for a0, a1, b0, b1 in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
              for i, j in common_words(a_words[a0:a1], b_words[b0:b1])]
     return [(a_spans[i][0], a_spans[i_end - 1][1], b_spans[j][0], b_spans[j_end - 1][1], min(i_end - i, j_end - j), alike)
