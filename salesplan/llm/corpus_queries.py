@@ -9,9 +9,10 @@ that TOKENIZER_DIR names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesplan.llm import (decontaminate, html_text, packing, passages, quality_model, quality_rules, secret_scan,
-                           simhash, token_files, warc)
+from salesplan.llm import (decontaminate, html_text, lexical_search, packing, passages, quality_model, quality_rules,
+                           secret_scan, sharding, simhash, token_files, warc)
 from salesplan.llm.tokens import tokenizer_file
 from salesplan.session import new_work_dir
 
@@ -72,3 +73,17 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_work_dir(spark, "warc")
     archives = warc.write_archives(table(spark, tables, "pages"), folder, min_revisit_bytes=0)
     return warc.read_archives(spark, folder, archives)
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the documents as eight shards of near equal bytes in the shared folder, and where each one lies there."""
+    stored = sharding.write_shards(table(spark, tables, "documents"), new_work_dir(spark, "shards"), shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return stored.select("doc_id", (F.octet_length(text).cast("long") + 1).alias("size"),
+                         F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, by its terms."""
+    return lexical_search.search(table(spark, tables, "documents"), table(spark, tables, "benchmark"), top=50)
