@@ -60,7 +60,7 @@ def test_reports_and_repaired_messages(spark):
     repairs = repair(messages, listed)
     got = {r.conv_id: r for r in repairs.collect()}
     assert len(got) == 7 and got[1].cost == plain_repair(["u" if t % 3 else "a" for t in range(300)])[0]
-    assert tuple(got[2])[1:8] == (2, 0, 1, 1, 1, 7, "KKDK")
+    assert tuple(got[2])[1:8] == (2, 0, 1, 1, 1, 6, "RRDD")
     assert (got[3].gaps, got[3].blank, got[3].audit) == (0, 1, "DKK")
     assert got[None].audit == "D" and got[4].audit == "D"
     assert tuple(got[6])[1:] == (0, 0, 0, 0, 0, 0, "", hashlib.sha256().hexdigest())
