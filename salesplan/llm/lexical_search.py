@@ -115,7 +115,8 @@ def search(docs: DataFrame, items: DataFrame, top: int = 50, doc_id: str = "doc_
     are ranked one by one.  Other columns are left out.
 
     Texts are read once for every ``PASS_BYTES`` of item texts, which also
-    bounds what is broadcast: the terms, who asks for them, and their weights.
+    bounds what is broadcast: the terms, who asks for them, their weights, and
+    the hashes of ``top`` classes for each item.
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"),
@@ -150,7 +151,8 @@ def _ranked(rows: DataFrame, queries: Broadcast, top: int) -> DataFrame:
     best = staged(best.withColumn("place", place).where(F.col("place") <= top).drop("place", "first"), "best-classes")
 
     own = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
-    members = (bags.join(best.select(key).distinct(), key, "left_semi")
+    chosen = F.broadcast(best.select("class").distinct())  # at most ``top`` hashes for each query
+    members = (bags.join(chosen, "class", "left_semi")
                .withColumn("place", own).where(F.col("place") <= top).drop("place"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     return (members.join(best, key).withColumn("rank", rank).where(F.col("rank") <= top)
