@@ -11,13 +11,16 @@ keep it fixed for the life of a state folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesplan.config import PlanningRun
 from salesplan.jobs.inputs import JobInputs
 from salesplan.session import new_work_dir
+from salesplan.streaming.deletes import FEEDS, start_partner_deletes
 from salesplan.streaming.partners import current_partners, start_partner_stream
 from salesplan.streaming.sales_fact import start_sales_fact_stream
 from salesplan.streaming.store import BUCKETS
+from salesplan.streaming.surveys import start_survey_check
 
 
 def source_glob(tables_dir: str, name: str) -> str:
@@ -54,7 +57,29 @@ def stream_partner_changes(spark: SparkSession, tables_dir: str, run: PlanningRu
     """The partner master kept current from the change stream, with rejections, audit and flag."""
     j = JobInputs(spark, tables_dir, run)
     state_dir = state_dir or new_work_dir(spark, "partner-stream")
-    query, _ = start_partner_stream(spark, source_glob(tables_dir, "partner_changes"), j.t.invoices,
-                                    j.t.operation_types, state_dir, buckets=buckets)
+    query, _ = start_partner_stream(spark, source_glob(tables_dir, "partner_changes"),
+                                    source_glob(tables_dir, "invoices"), j.t.operation_types, state_dir, buckets=buckets)
     query.awaitTermination()
     return current_partners(spark, state_dir)
+
+
+def stream_partner_deletes(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                           state_dir: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Every row removed or changed because its partner was deleted, as deletes, records and invoices arrive."""
+    j = JobInputs(spark, tables_dir, run)
+    query, deletes = start_partner_deletes(
+        spark, {name: source_glob(tables_dir, name) for name in FEEDS}, j.t.sellers, j.t.portfolios,
+        state_dir or new_work_dir(spark, "partner-deletes"), buckets=buckets, protected=j.rules.protected_ids)
+    query.awaitTermination()
+    return deletes.effects(spark)
+
+
+def stream_surveys(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                   state_dir: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Contracts stamped by their partner's surveys, and surveys rejected without a contract, as both arrive."""
+    query, check = start_survey_check(spark, source_glob(tables_dir, "records"),
+                                      state_dir or new_work_dir(spark, "survey-check"), buckets=buckets)
+    query.awaitTermination()
+    contracts = check.contracts(spark).withColumn("rejected", F.lit(False)).withColumn("source", F.lit("contracts"))
+    both = contracts.unionByName(check.surveys(spark).withColumn("source", F.lit("surveys")))
+    return both.select("row_id", "source", "partner_id", "surveyed_at", "rejected")

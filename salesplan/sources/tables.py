@@ -61,6 +61,15 @@ SCHEMAS: dict[str, str] = {
         "change_seq bigint, op string, changed_at timestamp_ntz, user_id bigint, partner_id bigint, "
         f"before {_PARTNER_IMAGE}, after {_PARTNER_IMAGE}"
     ),
+    "records": (
+        "row_id bigint, source string, partner_id bigint, user_id bigint, region_id bigint, owner_type string, "
+        "owner_id bigint, surveyed_at timestamp_ntz"
+    ),
+    "requests": (
+        "request_id bigint, action string, requested_at timestamp_ntz, partner_id bigint, user_id bigint, "
+        "new_seller_id bigint, kind string, region_id bigint, restore_code bigint"
+    ),
+    "portfolios": "partner_id bigint, seller_id bigint",
 }
 
 # Audited partner fields, in the order the audit trail walks them; the first
@@ -73,8 +82,13 @@ PARTNER_FIELDS = (
 )
 
 
+def declared(ddl: str) -> StructType:
+    """The schema that a list of names and types states."""
+    return StructType.fromDDL(ddl)
+
+
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+    return declared(SCHEMAS[name])
 
 
 def table_path(root: str, name: str) -> str:

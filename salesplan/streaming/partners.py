@@ -4,7 +4,9 @@ Each micro-batch stages its changes, then recomputes, for the partners it
 touched, the guard, the final partner row, the audit trail and the rejected
 changes from every staged change of those partners.  Changes are thus
 applied in ``change_seq`` order however late they arrive, a redelivered
-change counts once, and a replayed batch rewrites the same rows.
+change counts once, and a replayed batch rewrites the same rows.  Invoices
+are read as a stream too, of which only the partners and operation versions
+are kept, so no batch scans invoices that came before.
 
 Staged changes and every kept table are partitioned by the bucket of the
 partner id, so a batch reads and rewrites only the buckets of the partners
@@ -21,6 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 
 from salesplan.operators import partners
 from salesplan.sources.tables import schema_of
+from salesplan.streaming.feeds import InvoiceReferences, arrived, combined_feed
 from salesplan.streaming.store import (
     BUCKETS, finish_replacement, materialize, read_buckets, read_keyed, read_or_empty, read_staged,
     replace_partitions, replace_table, stage_batch, touched_buckets, upsert_by_key,
@@ -32,27 +35,29 @@ TABLES = ("partners", "rejected_changes", "audit_log", "flagged_counts", "global
 class PartnerChangeUpdater:
     """``foreachBatch`` handler keeping partners, rejections, audit log and the cut-check flag."""
 
-    def __init__(self, invoices: DataFrame, op_types: DataFrame, state_dir: str, buckets: int = BUCKETS,
-                 protected: tuple[int, ...] = (0,)):
-        self.invoices = invoices
+    def __init__(self, op_types: DataFrame, state_dir: str, buckets: int = BUCKETS, protected: tuple[int, ...] = (0,)):
         self.op_types = op_types
         self.state_dir = state_dir.rstrip("/")
         self.buckets = buckets
         self.protected = protected
+        self.references = InvoiceReferences(self.path("references"), buckets)
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage_batch(batch, self.path("staged_changes"), batch_id, "partner_id", self.buckets)
-        touched = batch.select("partner_id").distinct()
+        changes = arrived(batch, "partner_changes")
+        stage_batch(changes, self.path("staged_changes"), batch_id, "partner_id", self.buckets)
+        # A first invoice can forbid a delete or make a partner fiscal, so its partner is judged again.
+        referenced = self.references.add(arrived(batch, "invoices"), batch_id)
+        touched = materialize(changes.select("partner_id").union(referenced).distinct())
         buckets = touched_buckets(touched, "partner_id", self.buckets)
+        if not buckets:
+            return
         staged = (read_staged(spark, self.path("staged_changes"), schema_of("partner_changes"), buckets, batch_id)
                   .drop("batch_id").join(touched, "partner_id", "left_semi"))
-        # Read the invoices as they are now, and of them only the touched partners'.
-        invoices = materialize(self.invoices.join(touched, "partner_id", "left_semi")
-                               .select("partner_id", "op_code", "op_version_at").distinct())
+        invoices = self.references.of(spark, buckets, batch_id)
         balance = partners.guard_flex_balance(staged)
         deletes = partners.guard_deletes(staged, [invoices], self.protected)
         rejected = partners.rejections(balance, deletes)
@@ -78,16 +83,14 @@ class PartnerChangeUpdater:
         replace_table(spark, partners.global_flag(counted), self.path("global_flags"))
 
 
-def start_partner_stream(spark: SparkSession, changes_path: str, invoices: DataFrame, op_types: DataFrame,
+def start_partner_stream(spark: SparkSession, changes_path: str, invoices_path: str, op_types: DataFrame,
                          state_dir: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True, buckets: int = BUCKETS) -> tuple[StreamingQuery, PartnerChangeUpdater]:
-    updater = PartnerChangeUpdater(invoices, op_types, state_dir, buckets)
+    updater = PartnerChangeUpdater(op_types, state_dir, buckets)
     for name in TABLES:
         finish_replacement(spark, updater.path(name))
-    reader = spark.readStream.schema(schema_of("partner_changes"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(changes_path).writeStream.foreachBatch(updater)
+    feed = combined_feed(spark, {"partner_changes": changes_path, "invoices": invoices_path}, max_files_per_trigger)
+    writer = (feed.writeStream.foreachBatch(updater)
               .option("checkpointLocation", updater.path("_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), updater

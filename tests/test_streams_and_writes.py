@@ -80,11 +80,14 @@ def test_partner_stream_out_of_order_equals_batch(spark):
                    order=lambda t: list(range(t.num_rows - 1, -1, -1)))
     os.makedirs(incoming)
     state = os.path.join(work, "state")
-    inv = read_table(spark, src, "invoices")
     ops = read_table(spark, src, "operation_types")
-    for i, f in enumerate(files):
-        os.link(f, os.path.join(incoming, os.path.basename(f)))
-        q, _ = start_partner_stream(spark, incoming, inv, ops, state, max_files_per_trigger=1)
+    invoices = os.path.join(work, "invoices")
+    invoice_files = _split(os.path.join(src, "invoices.parquet"), os.path.join(work, "split-invoices"), 3)
+    os.makedirs(invoices)
+    for changed, invoiced in zip(files, invoice_files):  # invoices that forbid a delete may come after it
+        os.link(changed, os.path.join(incoming, os.path.basename(changed)))
+        os.link(invoiced, os.path.join(invoices, os.path.basename(invoiced)))
+        q, _ = start_partner_stream(spark, incoming, invoices, ops, state, max_files_per_trigger=1)
         q.awaitTermination()
     want = masterdata.apply_partner_changes(spark, src)
     assert_same_rows(spark_rows(current_partners(spark, state)), spark_rows(want))
