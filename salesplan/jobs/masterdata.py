@@ -30,11 +30,12 @@ def apply_partner_changes(spark: SparkSession, tables_dir: str, run: PlanningRun
     """The partner master after merging the change feed, rejected changes left out.
 
     With ``out_dir`` the partner table is upserted there and returned, and the
-    rejected changes are written beside it.  The last delete of each partner is
-    kept too, so feeds may arrive in any order and a rerun changes nothing.
+    rejected changes are kept beside it, those of earlier feeds too, each as it
+    was judged last.  The last delete of each partner is also kept, so feeds may
+    arrive in any order and a rerun changes nothing.
     """
     j = JobInputs(spark, tables_dir, run)
-    _, rejected, accepted = _partner_state(j)
+    changes, rejected, accepted = _partner_state(j)
     final = partners.final_partners(accepted)
     if out_dir:
         deletes = partners.last_deletes(accepted)
@@ -43,7 +44,9 @@ def apply_partner_changes(spark: SparkSession, tables_dir: str, run: PlanningRun
         deletes = spark.read.parquet(f"{out_dir}/partner_deletes")
         stored = read_to_update(spark, f"{out_dir}/partners", final.schema)
         replace_table(spark, partners.merge_partners(stored, accepted, deletes), f"{out_dir}/partners")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/partner_rejections")
+        earlier = read_to_update(spark, f"{out_dir}/partner_rejections", rejected.schema)
+        earlier = earlier.join(changes.select("change_seq").distinct(), "change_seq", "left_anti")
+        replace_table(spark, earlier.unionByName(rejected), f"{out_dir}/partner_rejections")
         return spark.read.parquet(f"{out_dir}/partners")
     return final
 

@@ -12,6 +12,7 @@ from salesplan.jobs.plan_tables import store_plans, store_status, stored_table
 from salesplan.operators import hierarchy
 from salesplan.plans import groups
 from salesplan.plans.common import plans_effective_on
+from salesplan.session import new_work_dir
 
 
 def group_ancestors(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
@@ -148,11 +149,9 @@ def configure_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | N
                       out_dir: str | None = None) -> DataFrame:
     """The whole planning run for the plans of the run's month; returns rows per output table and plan.
 
-    With ``out_dir`` every next-state table is written into that (new) folder.
+    Every next-state table is written into ``out_dir`` (a new folder), or into a
+    work folder, and counted there, so that none is computed twice.
     """
     from salesplan.plans.pipeline import RunOptions, configure_targets as run_all, write_run
     j = JobInputs(spark, tables_dir, run)
-    tables = run_all(j.t, j.run, RunOptions())
-    if out_dir:
-        return write_run(tables, out_dir)
-    return tables["status"]
+    return write_run(run_all(j.t, j.run, RunOptions()), out_dir or new_work_dir(spark, "planning-run"))

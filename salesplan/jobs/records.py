@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesplan.config import PlanningRun
 from salesplan.jobs.inputs import JobInputs
+from salesplan.jobs.masterdata import apply_partner_changes
 from salesplan.operators import partners, surveys
 from salesplan.streaming.store import replace_table
 
@@ -50,14 +51,16 @@ def partners_to_delete(spark: SparkSession, tables_dir: str, run: PlanningRun |
 
 def cascade_partner_delete(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
                            out_dir: str | None = None) -> DataFrame:
-    """Carry out the allowed partner deletes: the partner's own records, portfolio, and owned files go with it.
+    """Carry out the allowed partner deletes: the partner goes with its own records, portfolio, and owned files.
 
-    Files are filed under an owner type; only those of type ``P`` belong to a
-    partner.  Returns rows per table before and after.
+    The partner table is that of ``apply_partner_changes``.  Files are filed
+    under an owner type; only those of type ``P`` belong to a partner.  Returns
+    rows per table before and after.
     """
     deleted = partners_to_delete(spark, tables_dir, run)
     children = {name: _records(spark, tables_dir, name, "partner_id") for name in PARTNER_RECORDS}
     children["portfolios"] = spark.read.parquet(f"{tables_dir}/portfolios.parquet")
+    children["partners"] = apply_partner_changes(spark, tables_dir, run)
     owned = {name: _records(spark, tables_dir, name, "owner_type", "owner_id") for name in OWNED_RECORDS}
     after = partners.cascade_delete({n: (df, "partner_id") for n, df in children.items()}, deleted,
                                     {n: (df, "owner_type", "owner_id") for n, df in owned.items()}, owner_type="P")

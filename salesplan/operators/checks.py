@@ -21,15 +21,6 @@ def repeated_keys(df: DataFrame, key: list[str], table_name: str, item_col: str)
             .select(F.lit(table_name).alias("table_name"), "plan_id", F.col(item_col).alias("item_id"), "rows"))
 
 
-def check_primary_key(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``key`` values that are NULL or repeated, with how many rows carry them."""
-    null_key = F.lit(False)
-    for k in key:
-        null_key = null_key | F.col(k).isNull()
-    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
-    return counted.filter(null_key | (F.col("rows") > 1))
-
-
 @dataclass(frozen=True)
 class Reference:
     """``child.columns`` must exist in ``parent.parent_columns`` unless NULL."""

@@ -208,11 +208,6 @@ def partner_audit_trail(field_changes: DataFrame, stored_log: DataFrame | None =
     return candidates.filter(keep).select("partner_id", "change_seq", "field", "content", "logged_at", "kind")
 
 
-def append_new_rows(existing: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``fresh`` whose key is not yet in ``existing``: appending them twice adds nothing."""
-    return fresh.join(existing.select(*key).distinct(), key, "left_anti")
-
-
 def partner_history(changes: DataFrame) -> DataFrame:
     """Versioned history: one row per insert or update with its validity interval.
 

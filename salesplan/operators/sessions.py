@@ -54,10 +54,11 @@ def user_login_activity(sessions: DataFrame) -> DataFrame:
     rows = sessions.dropDuplicates(["session_seq"])
     good = F.col("logout_at").isNotNull() & (F.col("logout_at") >= F.col("login_at"))
     bad = F.col("logout_at").isNotNull() & (F.col("logout_at") < F.col("login_at"))
-    seconds = F.unix_micros(F.col("logout_at").cast("timestamp")) - F.unix_micros(F.col("login_at").cast("timestamp"))
+    # As an interval, since a cast to timestamps would go through the session's time zone and its clock changes.
+    seconds = (F.col("logout_at") - F.col("login_at")).cast("interval second").cast("decimal(20,6)").cast("double")
     return (rows.groupBy("user_id", F.trunc(F.col("login_at").cast("date"), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("logins"),
                  F.countDistinct(F.col("login_at").cast("date")).alias("active_days"),
                  F.sum(F.col("logout_at").isNull().cast("int")).cast("bigint").alias("open_sessions"),
-                 F.coalesce(F.sum(F.when(good, seconds / F.lit(3.6e9))), F.lit(0.0)).alias("closed_hours"),
+                 F.coalesce(F.sum(F.when(good, seconds / 3600)), F.lit(0.0)).alias("closed_hours"),
                  F.sum(bad.cast("int")).cast("bigint").alias("bad_sessions")))

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesplan.config import PlanningRun
-from salesplan.jobs import records
-from salesplan.operators import checks, partners
+from salesplan.jobs import masterdata, records
+from salesplan.operators import checks, partners, sessions
 from salesplan.plans.pipeline import RunOptions, configure_targets
 from salesplan.sources.tables import Tables, schema_of
 from salesplan.streaming.sales_fact import SalesFactUpdater, _tagged
@@ -94,10 +94,38 @@ def test_partner_deletes_cascade(spark, scratch):
     spark.createDataFrame(rows, "row_id long, source string, partner_id long, owner_type string, owner_id long").withColumn(
         "surveyed_at", F.expr(when)).write.parquet(f"{scratch}/records.parquet")
     spark.createDataFrame([(3, 1), (4, None)], "partner_id long, seller_id long").write.parquet(f"{scratch}/portfolios.parquet")
+    _changes(spark, [(p, "I", T, 0, p, None, _image(p)) for p in range(5)]).write.parquet(f"{scratch}/partner_changes.parquet")
     got = {r.table_name: (r.rows_before, r.rows_after)
            for r in records.cascade_partner_delete(spark, scratch, out_dir=f"{scratch}/next").collect()}
-    assert got == {s: (5, 3) for s in records.PARTNER_RECORDS} | {"portfolios": (2, 1), "attachments": (2, 1), "images": (1, 1)}
-    assert {r.partner_id for r in spark.read.parquet(f"{scratch}/next/contacts").collect()} == {0, 1, 4}
+    assert got == {s: (5, 3) for s in (*records.PARTNER_RECORDS, "partners")} | {"portfolios": (2, 1), "attachments": (2, 1), "images": (1, 1)}
+    for name in ("contacts", "partners"):
+        assert {r.partner_id for r in spark.read.parquet(f"{scratch}/next/{name}").collect()} == {0, 1, 4}
+
+
+def test_rejections_of_earlier_feeds_stay(spark, scratch):
+    """Each delivery of the change feed adds what it rejects; a change delivered again is judged anew."""
+    schema = schema_of("invoices")
+    bought = spark.createDataFrame([tuple(7 if f.name == "partner_id" else None for f in schema)], schema)
+    feeds = {"first": [(1, "D", T, 0, 0, _image(0), None), (2, "D", T, 0, 7, _image(7), None)],
+             "second": [(2, "D", T, 0, 7, _image(7), None), (3, "I", T, 0, 8, None, _image(8, flex_balance=Decimal(-1)))]}
+    for name, rows in feeds.items():
+        _changes(spark, rows).write.parquet(f"{scratch}/{name}/partner_changes.parquet")
+        bought.filter(F.lit(name == "first")).write.parquet(f"{scratch}/{name}/invoices.parquet")
+    for name in ("first", "second", "second"):
+        masterdata.apply_partner_changes(spark, f"{scratch}/{name}", out_dir=f"{scratch}/out")
+    assert sorted(r.change_seq for r in spark.read.parquet(f"{scratch}/out/partner_rejections").collect()) == [1, 3]
+
+
+def test_hours_across_a_clock_change(spark):
+    """Session times have no zone, so a night on which clocks change has its plain length wherever the job runs."""
+    row = (1, 1, datetime(2025, 3, 29, 23), datetime(2025, 3, 30, 5))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        table = spark.createDataFrame([row], schema_of("sessions"))
+        assert sessions.user_login_activity(table).first().closed_hours == 6
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_values_that_do_not_fit_are_flagged(spark):
