@@ -12,7 +12,6 @@ from salesplan.jobs.plan_tables import store_plans, store_status, stored_table
 from salesplan.operators import hierarchy
 from salesplan.plans import groups
 from salesplan.plans.common import plans_effective_on
-from salesplan.session import new_work_dir
 
 
 def group_ancestors(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
@@ -149,9 +148,12 @@ def configure_targets(spark: SparkSession, tables_dir: str, run: PlanningRun | N
                       out_dir: str | None = None) -> DataFrame:
     """The whole planning run for the plans of the run's month; returns rows per output table and plan.
 
-    Every next-state table is written into ``out_dir`` (a new folder), or into a
-    work folder, and counted there, so that none is computed twice.
+    With ``out_dir`` every next-state table is written into that (new) folder and
+    counted there.  Without it this is a dry run: the tables are counted but not
+    written, so Spark computes each once, and of its columns only those that
+    decide how many rows there are.
     """
     from salesplan.plans.pipeline import RunOptions, configure_targets as run_all, write_run
     j = JobInputs(spark, tables_dir, run)
-    return write_run(run_all(j.t, j.run, RunOptions()), out_dir or new_work_dir(spark, "planning-run"))
+    tables = run_all(j.t, j.run, RunOptions())
+    return write_run(tables, out_dir) if out_dir else tables["status"]

@@ -4,7 +4,8 @@ Headers and lines arrive as two file streams, unioned into one stream of
 tagged rows so that each micro-batch sees both.  A line may arrive before or
 after its header, repeatedly, or months late: each batch recomputes the fact
 rows of the invoices it touched from all their staged headers and lines, and
-replaces those invoices in the fact (bucketed by invoice id).  The daily
+replaces those invoices in the fact, which is split by billing month and then
+by invoice, so new invoices leave the files of other months alone.  The daily
 revenue table then moves by the difference those invoices make.  Late rows
 are never dropped: there is no lateness limit, only keyed recomputation.
 """
@@ -20,10 +21,13 @@ from salesplan.config import SiteRules
 from salesplan.sources.fact import FACT_COLUMNS, sales_lines
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import (
-    BUCKETS, finish_replacement, materialize, read_keyed, read_or_empty, read_staged, replace_partitions, stage_batch,
-    touched_buckets, upsert_by_key,
+    BUCKETS, bucket_of, finish_replacement, materialize, read_keyed, read_or_empty, read_staged, replace_partitions,
+    stage_batch, touched_buckets,
 )
 
+#: Billing months among which the buckets of the fact are shared out.
+MONTHS = 36
+
 
 def _header() -> StructType:
     return schema_of("invoices")
@@ -59,9 +63,10 @@ def tagged_stream(spark: SparkSession, invoices_path: str, items_path: str,
 class SalesFactUpdater:
     """``foreachBatch`` handler that maintains the fact (and optionally daily revenue) under ``state_dir``.
 
-    Staged input and the fact are partitioned by the bucket of the invoice id
-    (``buckets`` of them, see :func:`salesplan.streaming.store.bucket_count`),
-    so a batch reads and rewrites only the buckets of the invoices it touched.
+    Staged input is partitioned by the bucket of the invoice id (``buckets`` of
+    them, see :func:`salesplan.streaming.store.bucket_count`), the fact by
+    billing month and bucket.  A batch rewrites only the months that the
+    invoices it touched are or were billed in.
     The daily table is moved by the exact difference those invoices make: their
     fact rows recomputed from the input staged before this batch, against the
     rows recomputed with it.  Each daily row records the last batch applied to
@@ -122,11 +127,37 @@ class SalesFactUpdater:
         touched = batch.select("invoice_id").distinct()
         buckets = touched_buckets(touched, "invoice_id", self.buckets)
         fresh = self.fact_rows(spark, touched, buckets, batch_id)
-        upsert_by_key(spark, self.fact_path, fresh, touched, "invoice_id", fresh.schema, self.buckets, buckets)
+        self._replace_invoices(spark, fresh, touched, buckets, batch_id)
         if self.with_daily:
             before = self.fact_rows(spark, touched, buckets, batch_id - 1)
             self._apply_daily(spark, daily_delta(before, fresh), batch_id)
 
+    def _part(self, day: str) -> Column:
+        """The part of the fact that holds an invoice: its billing month and, within it, a bucket."""
+        within = max(1, self.buckets // MONTHS)
+        return F.concat_ws("-", F.date_format(day, "yyyy-MM"), bucket_of(F.col("invoice_id"), within))
+
+    def _replace_invoices(self, spark: SparkSession, fresh: DataFrame, touched: DataFrame, buckets: list[int],
+                          batch_id: int) -> None:
+        """Put ``fresh`` in place of the ``touched`` invoices' rows.
+
+        An invoice's rows stand in the month of one of its headers, so those
+        name the parts to rewrite.  Each of them also gets a placeholder row
+        without an invoice, so that a part whose every row went away is
+        overwritten too.
+        """
+        heads = read_staged(spark, f"{self.state_dir}/staged_invoices", _header(), buckets, batch_id)
+        parts = (heads.join(touched, "invoice_id", "left_semi").filter("billed_at is not null")
+                 .select(self._part("billed_at").alias("part")).distinct())
+        parts = [r.part for r in parts.collect()]  # at most months x buckets names
+        kept = (read_or_empty(spark, self.fact_path, fact_schema())
+                .filter(F.col("part").isin(parts) & F.col("invoice_id").isNotNull())
+                .join(touched, "invoice_id", "left_anti"))
+        new = fresh.withColumn("part", self._part("day"))
+        placeholders = spark.createDataFrame([(part,) for part in parts], "part string")
+        rows = kept.unionByName(new.select(*kept.columns)).unionByName(placeholders, allowMissingColumns=True)
+        replace_partitions(rows, self.fact_path, "part")
+
     def _apply_daily(self, spark: SparkSession, delta: DataFrame, batch_id: int) -> None:
         delta = materialize(delta.withColumn("month_key", F.date_format("day", "yyyy-MM")))
         # Calendar months the batch touched: a handful of strings, used as a partition filter.
@@ -168,7 +199,7 @@ def daily_delta(before: DataFrame, after: DataFrame) -> DataFrame:
 def fact_schema() -> StructType:
     return StructType.fromDDL(
         "invoice_id bigint, line_seq bigint, company_id bigint, seller_id bigint, partner_id bigint, "
-        "product_id bigint, leaf_id bigint, day date, net decimal(20,6), bucket int")
+        "product_id bigint, leaf_id bigint, day date, net decimal(20,6), part string")
 
 
 def daily_schema() -> StructType:

@@ -1,5 +1,6 @@
 """Feeds that arrive in parts and out of order, refused copies, and deletes, on rows made up for the test."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -19,6 +20,37 @@ from tests.test_edge_cases import _changes, _image
 T = datetime(2025, 1, 10)
 
 
+def _fact_updater(spark, folder):
+    ops = spark.createDataFrame([(3200, T, "sale", "N", 1, -1, "S")], schema_of("operation_types"))
+    products = spark.createDataFrame([(7, 1, "x", "S")], schema_of("products"))
+    return SalesFactUpdater(ops, products, folder, with_daily=True, buckets=4)
+
+
+def test_new_invoices_leave_older_months_alone(spark, scratch):
+    """A later batch rewrites only months that its invoices are, or were, billed in."""
+    head, line = schema_of("invoices"), schema_of("invoice_items")
+    updater = _fact_updater(spark, scratch)
+
+    def deliver(batch_id, day, numbers):
+        usual = dict(company_id=1, partner_id=5, seller_id=4, op_code=3200, op_version_at=T, einvoice_status="A",
+                     billed_at=day, changed_at=day, line_seq=1, product_id=7)
+        parts = [_tagged(spark.createDataFrame([tuple((usual | {"invoice_id": n}).get(f.name, Decimal(1)) for f in own)
+                                                for n in numbers], own), kind, own, other)
+                 for kind, own, other in (("h", head, line), ("l", line, head))]
+        batch = parts[0].unionByName(parts[1])
+        updater(batch, batch_id)
+        return {f"{folder}/{name}": os.path.getmtime(f"{folder}/{name}") for folder, _, names in os.walk(updater.fact_path)
+                for name in names if name.endswith(".parquet")}
+
+    first = deliver(0, datetime(2025, 1, 5), range(1, 9))
+    second = deliver(1, datetime(2025, 2, 5), range(11, 19))
+    assert first and first.items() < second.items()
+    moved = deliver(2, datetime(2025, 3, 5), [1])  # the invoice leaves January and its part of that month is rewritten
+    days = {r.invoice_id: r.day.month for r in updater.fact(spark).collect()}
+    assert len(days) == 16 and days[1] == 3 and days[2] == 1
+    assert second.items() - first.items() < moved.items() and not first.items() & moved.items()
+
+
 @pytest.mark.parametrize("first, second, left", [
     ({"einvoice_status": "P"}, {}, 1), ({}, {"einvoice_status": "C"}, 0), ({"seller_id": 9}, {"seller_id": 3}, 1),
     ({"partner_id": 5}, {"partner_id": None}, 1), ({"company_id": 8}, {"company_id": 2}, 1)])
@@ -28,9 +60,7 @@ def test_the_latest_header_counts(spark, scratch, first, second, left):
     usual = dict(invoice_id=1, company_id=1, partner_id=5, seller_id=4, op_code=3200, op_version_at=T, einvoice_status="A",
                  billed_at=T, item_factor=Decimal(1))
     rows = [usual | first | {"changed_at": T}, usual | second | {"changed_at": datetime(2025, 6, 1)}]
-    ops = spark.createDataFrame([(3200, T, "sale", "N", 1, -1, "S")], schema_of("operation_types"))
-    products = spark.createDataFrame([(7, 1, "x", "S")], schema_of("products"))
-    updater = SalesFactUpdater(ops, products, scratch, with_daily=True, buckets=4)
+    updater = _fact_updater(spark, scratch)
     item = {"invoice_id": 1, "line_seq": 1, "product_id": 7, "quantity": Decimal(1), "gross": Decimal(10)}
     item |= {f.name: Decimal(0) for f in line if f.name not in item}
     lines = _tagged(spark.createDataFrame([tuple(item[f.name] for f in line)], line), "l", line, head)
