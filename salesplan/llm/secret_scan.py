@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,7 +37,7 @@ PARTS = {
 }
 KINDS = [*PLAIN, *PARTS]
 DIGIT_BESIDE_LETTER = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
-CAMEL_CASE = re.compile(r"(?:[+/_=-]*[A-Z]?[a-z]+)+[+/_=-]*")
+LONE_CAPITAL = re.compile(r"[A-Z](?![a-z])")
 #: Characters between two parts of one credential at most; a blank line also ends a scope.
 REACH = 400
 BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
@@ -58,7 +59,7 @@ def random_looking(word: str) -> bool:
         return 3 * turns >= len(kinds)
     if "0" in kinds:  # numbers between whole words, as in a dated file name, stand apart from them
         return len(set(kinds)) == 2 and len(DIGIT_BESIDE_LETTER.findall(word)) >= 2
-    return 4 * turns >= len(kinds) and not CAMEL_CASE.fullmatch(word)
+    return 4 * turns >= len(kinds) and bool(LONE_CAPITAL.search(word))  # names in camel case have none
 
 
 def linked_spans(text: str, plain: list[Span]) -> list[Span]:
@@ -88,7 +89,10 @@ def linked_spans(text: str, plain: list[Span]) -> list[Span]:
                 found.append((start, end, kind))
         return found
 
-    keys = [k for k in keys if not any(a < k[1] and k[0] < b for a, b, _ in plain)]
+    by_start = sorted(plain)
+    reach = list(accumulate((b for _, b, _ in by_start), max))  # how far the plain secrets up to each one go
+    before = [bisect_left(by_start, (k[1],)) for k in keys]
+    keys = [k for k, n in zip(keys, before) if not n or reach[n - 1] <= k[0]]
     keys = near(keys, names + [s for s in plain if s[2] == "access"])
     return keys + near(names + places, keys + secrets)
 
