@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 
@@ -12,6 +13,8 @@ import numpy as np
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
 #: White space on both sides of a space, where that is not so.
 SPACED_OUT = re.compile(r"\s \s|\0")
+#: A word of ASCII letters, and punctuation that every supported pre-tokenizer cuts off it.
+WORD = re.compile(r"( ?[A-Za-z]+)([.,;:!?]*)")
 #: Distinct pieces a Python worker remembers before it starts afresh (about 300 MB).
 MEMO_PIECES = 1_200_000
 
@@ -40,7 +43,8 @@ class TokenEncoder:
 
     Byte-pair merges never cross the pieces a pre-tokenizer cuts, so the ids of
     a text are those of its pieces in a row.  Most words of a corpus recur;
-    each is encoded once and remembered.
+    each is encoded once and remembered.  Plain words go straight to the merges,
+    which spares them the work on normal forms, offsets and cuts.
     """
 
     def __init__(self, path: str):
@@ -49,6 +53,43 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.memo: dict[str, bytes] = {}
+        self.spelling = self._spelling()
+
+    def _spelling(self) -> Callable[[str], str] | None:
+        """How this tokenizer hands plain words to its merges, judged by an example; None if in a way unknown here."""
+        word = " Ab"
+        if self.tokenizer.normalizer:
+            word = self.tokenizer.normalizer.normalize_str(word)
+        handed = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        ways = {"\u0120Ab": lambda w: w.replace(" ", "\u0120"), "ab": lambda w: w.strip(" ").lower()}
+        return ways.get(handed[0]) if len(handed) == 1 else None
+
+    def _word(self, word: str) -> bytes:
+        found = self.memo.get(word)
+        if found is None:
+            merged = self.tokenizer.model.tokenize(self.spelling(word))
+            found = self.memo[word] = array("I", [token.id for token in merged]).tobytes()
+        return found
+
+    def _remember(self, new: list[str]) -> None:
+        """Encode pieces that aren't known yet."""
+        others = []
+        for piece in new:
+            plain = WORD.fullmatch(piece) if self.spelling else None
+            if plain is None:
+                others.append(piece)
+            elif plain[2]:
+                if plain[2] not in self.memo:
+                    self._encode_whole([plain[2]])
+                self.memo[piece] = self._word(plain[1]) + self.memo[plain[2]]
+            else:
+                self._word(piece)
+        for at in range(0, len(others), 20_000):
+            self._encode_whole(others[at:at + 20_000])
+
+    def _encode_whole(self, part: list[str]) -> None:
+        for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+            self.memo[piece] = array("I", found.ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a missing text has none."""
@@ -57,9 +98,6 @@ class TokenEncoder:
         if len(self.memo) + len(new) > MEMO_PIECES:
             self.memo.clear()
             new = list({p for own in cut for p in own})
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.memo[piece] = array("I", found.ids).tobytes()
+        self._remember(new)
         get = self.memo.__getitem__
         return [np.frombuffer(b"".join(map(get, own)), dtype="<u4") for own in cut]
