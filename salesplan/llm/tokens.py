@@ -13,8 +13,11 @@ import numpy as np
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
 #: White space on both sides of a space, where that is not so.
 SPACED_OUT = re.compile(r"\s \s|\0")
-#: A word of ASCII letters, and punctuation that every supported pre-tokenizer cuts off it.
-WORD = re.compile(r"( ?[A-Za-z]+)([.,;:!?]*)")
+#: Latin letters, a word of them, and punctuation that every supported pre-tokenizer cuts off it.
+LETTERS = "".join(c for c in map(chr, range(0x180)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba\u0130\u0149")
+WORD = re.compile(f"( ?[{LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
+#: White space other than spaces and line ends, with the mark that :func:`pieces` uses.
+RARE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["\0"]
 #: Distinct pieces a Python worker remembers before it starts afresh (about 300 MB).
 MEMO_PIECES = 1_200_000
 
@@ -23,7 +26,8 @@ _encoders: dict[str, "TokenEncoder"] = {}
 
 def pieces(text: str) -> list[str]:
     """A text cut before its words; the plain way is several times faster and right for single spaces."""
-    return WORD_START.split(text) if SPACED_OUT.search(text) else text.replace(" ", "\0 ").split("\0")
+    odd = "  " in text or "\n " in text or any(map(text.__contains__, RARE_SPACE))  # much faster than the pattern
+    return WORD_START.split(text) if odd and SPACED_OUT.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:
@@ -56,13 +60,21 @@ class TokenEncoder:
         self.spelling = self._spelling()
 
     def _spelling(self) -> Callable[[str], str] | None:
-        """How this tokenizer hands plain words to its merges, judged by an example; None if in a way unknown here."""
-        word = " Ab"
-        if self.tokenizer.normalizer:
-            word = self.tokenizer.normalizer.normalize_str(word)
-        handed = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
-        ways = {"\u0120Ab": lambda w: w.replace(" ", "\u0120"), "ab": lambda w: w.strip(" ").lower()}
-        return ways.get(handed[0]) if len(handed) == 1 else None
+        """How this tokenizer hands plain words to its merges, judged by each letter; None if in a way unknown here."""
+        def handed(text: str) -> list[str]:
+            if self.tokenizer.normalizer:
+                text = self.tokenizer.normalizer.normalize_str(text)
+            return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        alone = {c: handed(c) for c in LETTERS}
+        word = "".join(part for c in LETTERS for part in alone[c])
+        if any(len(parts) != 1 for parts in alone.values()) or handed(LETTERS) != [word]:
+            return None
+        before = handed(" " + LETTERS)
+        if len(before) != 1 or not before[0].endswith(word):
+            return None
+        table = str.maketrans({c: parts[0] for c, parts in alone.items()} | {" ": before[0].removesuffix(word)})
+        return lambda plain: plain.translate(table)
 
     def _word(self, word: str) -> bytes:
         found = self.memo.get(word)
@@ -73,8 +85,10 @@ class TokenEncoder:
 
     def _remember(self, new: list[str]) -> None:
         """Encode pieces that aren't known yet."""
-        others = []
-        for piece in new:
+        lines = {piece: parts for piece in new if "\n" in piece and all(parts := piece.split("\n"))
+                 and not any(part[-1].isspace() or part[0].isspace() for part in parts[1:] + [parts[0][-1]])}
+        others = ["\n"] if lines else []
+        for piece in {*new, *(part for parts in lines.values() for part in parts)}.difference(lines, self.memo):
             plain = WORD.fullmatch(piece) if self.spelling else None
             if plain is None:
                 others.append(piece)
@@ -86,6 +100,8 @@ class TokenEncoder:
                 self._word(piece)
         for at in range(0, len(others), 20_000):
             self._encode_whole(others[at:at + 20_000])
+        for piece, parts in lines.items():
+            self.memo[piece] = self.memo["\n"].join(map(self.memo.__getitem__, parts))
 
     def _encode_whole(self, part: list[str]) -> None:
         for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):

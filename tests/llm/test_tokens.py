@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from salesplan.llm import tokens
 
 PARTS = ["Word", "plural", "IT", "it's", "don't", "é", "naïve", "ß", "x1", "42", "...", "?!", ",", "end.", "a,b", "(c)", "Ab;", "-", "_x_",
-         "<|endoftext|>", "日本語。", " ", "  ", "   ", "\n", "\t", "\n ", " \n ", "\xa0", "\0", "I'M", "q:", ":q", "é", "İ"]
+         "<|endoftext|>", "日本語。", " ", "  ", "   ", "\n", "\t", "\n ", " \n ", "\xa0", "\0", "I'M", "été.\nLe", "a\nb\n\nc", "ŉ", "ªº", "µ", "łódź***", "x&&&", "ĳ", "q:", ":q", "é", "İ"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
