@@ -23,8 +23,9 @@ from salesplan.llm.common import arrow_schema, identified, staged, text_slices
 
 #: Words of a seed, and how many successive seeds yield at least one.  Of 60 words with 12 changed, 99% keep two seeds.
 SEED_WORDS, SEED_WINDOW = 4, 6
-#: How many shared seeds further on the second seed of a pair stands.
-PAIR_SPANS = (1, 5)
+#: How many shared seeds further on the second seed of a pair stands: nearly a passage, so that an earlier document with
+#: both nearly always has a passage of its own to report, not just a part too short for that.
+PAIR_SPANS = (11,)
 #: What a character between two chained seeds costs, in matched characters.
 GAP_COST = 0.05
 #: Characters without a seed that end a chain, and those beside it in which its passage may go on.
