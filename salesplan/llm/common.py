@@ -83,12 +83,18 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The store behind a folder's address, and the folder's path within it."""
-    if not urlparse(uri).scheme:
-        return pafs.LocalFileSystem(), uri
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), urlparse(uri).path
-    return pafs.FileSystem.from_uri(uri)
+    """The store behind a folder's address, and the folder's path within it.
+
+    Spark's names for stores that Arrow calls otherwise are translated; a
+    mounted store is opened as files.
+    """
+    scheme, _, rest = uri.partition(":") if urlparse(uri).scheme else ("", "", uri)
+    if scheme in ("", "file"):
+        return pafs.LocalFileSystem(), urlparse(uri).path if scheme else uri
+    if scheme == "dbfs":
+        return pafs.LocalFileSystem(), "/dbfs/" + rest.lstrip("/")
+    renamed = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}.get(scheme, scheme)
+    return pafs.FileSystem.from_uri(f"{renamed}:{rest}")
 
 
 def put_file(fs: pafs.FileSystem, path: str, attempt: int, write: Callable) -> None:

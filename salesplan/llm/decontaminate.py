@@ -24,8 +24,11 @@ IGNORED = bytes(c for c in range(128) if not chr(c).isalnum())
 SPACED = bytes(32 if c in IGNORED else c for c in range(256))
 #: Likewise the no-break space, general punctuation and the ideographic space and stops, in UTF-8.
 IGNORED_WIDE = re.compile(rb"\xc2[\xa0\xab\xbb]|\xe2\x80[\x80-\xbf]|\xe2\x81[\x80-\xaf]|\xe3\x80[\x80-\x82]")
+#: Letters of scripts that write no spaces between words, and how many of them an item needs to be told from chance.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+UNSPACED_LETTERS = 6
 #: Benchmark text handled in one pass over the documents; larger benchmarks take several passes.
-PASS_BYTES = 32 << 20
+PASS_BYTES = 4 << 20
 
 
 def comparable(text: str | None) -> bytes:
@@ -82,6 +85,16 @@ class Item:
             yield a, self.text[a:b]
 
 
+def wanted_item(item_id: int, text: str, piece_bytes: int, min_item_bytes: int) -> Item | None:
+    """How to look for a benchmark item; None if it is too short to tell a copy from chance."""
+    data = comparable(text)
+    if len(data) >= min_item_bytes:
+        return Item(item_id, data, max(0, len(data) // piece_bytes - 1))
+    if len(UNSPACED.findall(text)) >= UNSPACED_LETTERS:
+        return Item(item_id, data, 0)
+    return Item(item_id, data, 0, whole_words=True) if len(word_ends(text)) > 2 else None
+
+
 class Matcher:
     """Finds the items of one pass in texts."""
 
@@ -147,9 +160,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, piece_bytes: int =
     Texts are compared by their lower-case letters and digits.  An item of n
     comparable bytes may differ in ``n // piece_bytes - 1`` edits (about 6%),
     so that each piece has at least ``piece_bytes`` bytes.  Items shorter than
-    ``min_item_bytes`` match only unchanged and as whole words.  Single short
-    words, empty and missing items can't tell a copy from chance and match
-    nothing.  Missing and empty documents match nothing.  Rows that
+    ``min_item_bytes`` match only unchanged and as whole words, or anywhere if
+    their script has no spaces.  Single short words, empty and missing items
+    can't tell a copy from chance and match nothing.  Missing and empty documents match nothing.  Rows that
     repeat a document or an item are matched one by one.
 
     The benchmark is a fixed set of questions, not a table that grows with the
@@ -163,11 +176,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, piece_bytes: int =
     rows, schema = identified(docs, doc_id, text), "doc_id long, item_id long, edits int, copies int, text_hash long"
     found = []
     for number in range(passes):
-        texts = [(i, comparable(t), len(word_ends(t)) > 2) for i, t in
-                 items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).collect()]
-        own = docs.sparkSession.sparkContext.broadcast(
-            [Item(i, t, 0, True) if len(t) < min_item_bytes else Item(i, t, max(0, len(t) // piece_bytes - 1))
-             for i, t, several_words in texts if several_words or len(t) >= min_item_bytes])
+        texts = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).collect()
+        wanted = (wanted_item(i, t, piece_bytes, min_item_bytes) for i, t in texts)
+        own = docs.sparkSession.sparkContext.broadcast([item for item in wanted if item])
         found.append(map_rows(rows, schema, _finder(own, uuid.uuid4().hex)))
     result = found[0]
     for more in found[1:]:

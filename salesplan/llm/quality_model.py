@@ -126,14 +126,18 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def examples(docs: DataFrame, labels: DataFrame, label: str, per_label: int, max_chars: int) -> tuple[list[str], list[int]]:
-    """At most ``per_label`` labelled texts of each label, none held out, each up to ``max_chars`` long."""
+    """At most ``per_label`` labelled texts of each label, none held out, each up to ``max_chars`` long.
+
+    Of rows that repeat an id one text counts; an id with both labels teaches both.
+    """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
         F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & ~held_out())
     texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
     found = []
     for value in (0, 1):
         chosen = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        found += [(r.doc_id, r.text, value) for r in texts.join(chosen, "doc_id").select("doc_id", "text").collect()]
+        single = texts.join(chosen, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+        found += [(r.doc_id, r.text, value) for r in single.collect()]
     found.sort()
     return [f[1] for f in found], [f[2] for f in found]
 
