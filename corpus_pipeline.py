@@ -4,23 +4,26 @@
 with the folder of the Parquet tables, works on all documents that the step
 before kept, and returns the documents it keeps with their own columns; the
 last returns the packed pieces.
+
+What a step drops is written first, as ids and text hashes.  Its size is then
+known, so Spark sends it to the texts while it is small, and only shuffles the
+texts when it is not.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesplan.llm import decontaminate, packing, quality_rules, secret_scan, simhash
-from salesplan.llm.common import matching_rows, staged, text_slices
+from salesplan.llm.common import matching_rows, staged
 from salesplan.llm.tokens import tokenizer_file
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     rated = quality_rules.quality_rules(docs, tokenizer_file(None, "piece_bpe_32k.model"))
-    return matching_rows(docs, rated.where("kept"), "left_semi")
+    rejected = rated.where("not kept").select("doc_id", "text_hash")
+    return matching_rows(docs, staged(rejected, "rejected-texts"), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -36,7 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
-    return matching_rows(docs, decontaminate.benchmark_matches(docs, benchmark), "left_anti")
+    found = decontaminate.benchmark_matches(docs, benchmark).select("doc_id", "text_hash").distinct()
+    return matching_rows(docs, staged(found, "benchmark-copies"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
