@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesplan.llm.common import arrow_schema, map_rows, staged, text_slices
+from salesplan.llm.common import arrow_schema, map_rows, staged
 
 #: Bytes of terms: ASCII letters, lower-cased, digits and all of other characters; the rest become spaces.
 TERM_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
