@@ -61,6 +61,10 @@ class PlanningRun:
     # Caller's range for the company split.
     company_start: date = date(2025, 5, 1)
     company_end: date = date(2025, 5, 31)
+    # Days on which a company is closed beside weekends; None stands for all companies.
+    holidays: tuple[tuple[date, int | None], ...] = (
+        (date(2025, 6, 19), None), (date(2025, 6, 20), 2), (date(2025, 6, 30), 1),
+    )
     # Range in which the tier attainment is measured.
     tier_start: date = date(2025, 6, 1)
     tier_end: date = date(2025, 6, 30)

@@ -8,6 +8,7 @@ column helpers do the same per row.
 from __future__ import annotations
 
 import calendar
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -52,15 +53,39 @@ def month_bounds_cols(d: Column, months_back: int) -> tuple[Column, Column]:
     return start, F.last_day(start)
 
 
+def same_day_in(day: Column, year) -> Column:
+    """The same month and day in ``year``; a 29 February that does not exist there becomes 28 February."""
+    first = F.make_date(F.lit(year), F.month(day), F.lit(1))
+    dom = F.least(F.dayofmonth(day), F.dayofmonth(F.last_day(first)))
+    return F.make_date(F.lit(year), F.month(day), dom)
+
+
+def next_open_day(day: Column, company: Column, holidays: Iterable[tuple[date, int | None]]) -> Column:
+    """``day``, or the first later day on which ``company`` is open.
+
+    Companies are closed on Saturdays, on Sundays and on ``holidays``: days
+    with the company that keeps them, or None for all companies.
+    """
+    holidays = list(holidays)
+
+    def is_open(d: Column) -> Column:
+        closed = F.weekday(d) >= 5
+        for holiday, keeper in holidays:
+            kept = F.lit(True) if keeper is None else company.eqNullSafe(F.lit(keeper))
+            closed = closed | ((d == F.lit(holiday)) & kept)
+        return ~closed
+
+    # Each whole week has five weekdays, so this many days hold more weekdays than there are holidays.
+    reach = 7 * (len(holidays) // 5 + 1) - 1
+    return F.array_min(F.filter(F.sequence(day, F.date_add(day, reach)), is_open))
+
+
 def roll_to_weekday(day: Column, year) -> Column:
     """The same month and day in ``year``, then Saturday +2 and Sunday +1.
 
-    A 29 February that does not exist in ``year`` becomes 28 February.  The
-    shift may cross into the next month; holidays are not considered.
+    The shift may cross into the next month; holidays are not considered.
     """
-    first = F.make_date(F.lit(year), F.month(day), F.lit(1))
-    dom = F.least(F.dayofmonth(day), F.dayofmonth(F.last_day(first)))
-    moved = F.make_date(F.lit(year), F.month(day), dom)
+    moved = same_day_in(day, year)
     dow = F.dayofweek(moved)  # 1 = Sunday, 7 = Saturday
     return (F.when(dow == 7, F.date_add(moved, 2))
             .when(dow == 1, F.date_add(moved, 1))

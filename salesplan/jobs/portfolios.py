@@ -79,3 +79,10 @@ def portfolio_review(spark: SparkSession, tables_dir: str, run: PlanningRun | No
     """Per seller's portfolio: partners, buyers, their revenue this year, and how much of it other sellers sold."""
     j = JobInputs(spark, tables_dir, run)
     return portfolio.portfolio_review(j.t.portfolios, _year_lines(j))
+
+
+def holder_revenue_by_month(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+    """Per month and seller: revenue of the partners they held on the day of each sale, and the part they sold themself."""
+    j = JobInputs(spark, tables_dir, run)
+    log = _checked_log(j).filter(F.size("faults") == 0)
+    return portfolio.holder_revenue_by_month(j.lines(with_products=False), log, j.t.portfolios)

@@ -114,4 +114,40 @@ field_changes AS (
              ]) AS f) u
         WHERE c.op = 'U' AND c.partner_id IN (SELECT partner_id FROM fiscal)
     ) WHERE is_changed
+),
+transfers_given AS (
+    SELECT line_no, nullif(trim(id, ' '), '') AS id, nullif(trim(changed_at, ' '), '') AS changed_at,
+           nullif(trim(partner_id, ' '), '') AS partner_id, nullif(trim(new_seller_id, ' '), '') AS new_seller_id,
+           nullif(trim(user_id, ' '), '') AS user_id, nullif(trim(old_seller_id, ' '), '') AS old_seller_id,
+           nullif(trim(kind, ' '), '') AS kind, nullif(trim(region_id, ' '), '') AS region_id,
+           nullif(trim(restore_code, ' '), '') AS restore_code
+    FROM transfer_log
+),
+transfers_well_formed AS (
+    SELECT line_no, TRY_CAST(id AS BIGINT) AS id, TRY_CAST(changed_at AS TIMESTAMP) AS changed_at,
+           TRY_CAST(partner_id AS BIGINT) AS partner_id, TRY_CAST(new_seller_id AS BIGINT) AS new_seller_id,
+           TRY_CAST(user_id AS BIGINT) AS user_id, TRY_CAST(old_seller_id AS BIGINT) AS old_seller_id, kind,
+           TRY_CAST(region_id AS BIGINT) AS region_id, TRY_CAST(restore_code AS BIGINT) AS restore_code
+    FROM transfers_given
+    WHERE regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+      AND (partner_id IS NULL OR regexp_full_match(partner_id, '-?[0-9]+') AND TRY_CAST(partner_id AS BIGINT) IS NOT NULL)
+      AND coalesce(regexp_full_match(new_seller_id, '-?0*[0-9]{1,5}'), true)
+      AND coalesce(regexp_full_match(user_id, '-?0*[0-9]{1,5}'), true)
+      AND coalesce(regexp_full_match(old_seller_id, '-?0*[0-9]{1,5}'), true)
+      AND coalesce(regexp_full_match(region_id, '-?0*[0-9]{1,10}'), true)
+      AND coalesce(regexp_full_match(restore_code, '-?0*[0-9]{1,10}'), true)
+      AND (changed_at IS NULL OR TRY_CAST(changed_at AS TIMESTAMP) IS NOT NULL
+           AND regexp_full_match(changed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'))
+      AND coalesce(octet_length(encode(kind)) <= 10, true)
+),
+good_transfers AS (
+    SELECT * FROM transfers_well_formed w
+    WHERE (new_seller_id IS NULL OR EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = w.new_seller_id))
+      AND (old_seller_id IS NULL OR EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = w.old_seller_id))
+      AND (user_id IS NULL OR EXISTS (SELECT 1 FROM users u WHERE u.user_id = w.user_id))
+      AND (region_id IS NULL OR EXISTS (SELECT 1 FROM records r WHERE r.source = 'sales_regions' AND r.region_id = w.region_id))
+      AND (partner_id IS NULL OR EXISTS (SELECT 1 FROM partner_changes c WHERE c.partner_id = w.partner_id))
+),
+transfers AS (
+    SELECT * FROM good_transfers g WHERE line_no = (SELECT min(line_no) FROM good_transfers o WHERE o.id = g.id)
 )

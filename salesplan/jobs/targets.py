@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from salesplan.config import PlanningRun
 from salesplan.functions.periods import month_window
 from salesplan.jobs.inputs import JobInputs
 from salesplan.jobs.plan_tables import clear_plans, store_plans
-from salesplan.plans import companies, groups, reports, sellers
+from salesplan.plans import companies, forecasts, groups, reports, sellers
 from salesplan.plans.common import in_days, plans_effective_on
+from salesplan.streaming.store import replace_table
 
 
 # ---- seller rosters -------------------------------------------------------------------------
@@ -138,6 +139,16 @@ def company_daily_targets(spark: SparkSession, tables_dir: str, run: PlanningRun
                                            j.rules.daily_growth_pct)
 
 
+def company_target_pace(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
+    """Per plan, company and day of the month: target on the days the company is open, actual revenue, running totals."""
+    j = JobInputs(spark, tables_dir, run)
+    _, elements, mapping = _company_inputs(j)
+    past, month = month_window(j.run.as_of, 12), month_window(j.run.as_of, 0)
+    base = j.shared_base(past, month)
+    daily = companies.company_daily_targets(elements, base, mapping, j.t.plan_groups, *past, j.rules.daily_growth_pct)
+    return companies.company_target_pace(daily, elements, base, mapping, *month, j.run.holidays)
+
+
 def company_daily_leaf_sales(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None) -> DataFrame:
     """Each company daily target row's revenue split by the product's own group."""
     j = JobInputs(spark, tables_dir, run)
@@ -295,3 +306,21 @@ def group_monthly_history(spark: SparkSession, tables_dir: str, run: PlanningRun
     last = month_window(j.run.plan_month, 1)[1]
     return reports.group_monthly_history(j.base(first, last), j.mapping(j.plan_groups_of(selected)),
                                          j.t.plan_groups, selected, 12, j.run.plan_month)
+
+
+def forecast_group_revenue(spark: SparkSession, tables_dir: str, run: PlanningRun | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Per listed group of the year's plans: revenue forecast for the plan's month, beside last year's plus 10 % and the actual.
+
+    With ``out_dir`` the forecasts are written there for planning.
+    """
+    j = JobInputs(spark, tables_dir, run)
+    year = j.run.as_of.year
+    plans = j.t.plans.filter(F.year("effective_date") == year)
+    listed = j.plan_groups_of(plans)
+    rows = forecasts.forecast_group_revenue(j.base(date(year - 1, 1, 1), date(year, 12, 31)), j.mapping(listed), listed,
+                                            plans, j.rules.default_growth_pct)
+    if not out_dir:
+        return rows
+    replace_table(spark, rows, f"{out_dir}/group_forecasts")
+    return spark.read.parquet(f"{out_dir}/group_forecasts")

@@ -168,3 +168,45 @@ def portfolio_review(portfolios: DataFrame, lines: DataFrame) -> DataFrame:
     return by_partner.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("partners"), F.count("bought").alias("buying_partners"),
         total("net").alias("revenue"), total("other").alias("other_revenue"))
+
+
+def holders_since(log: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Who held each partner from which day on: ``partner_id``, ``since`` (NULL: from the start) and ``holder_id``.
+
+    The last transfer of a day decides it.  Before its first transfer a
+    partner was held by that one's old seller; without any, its portfolio's
+    seller has always held it.
+    """
+    dated = log.filter(F.col("partner_id").isNotNull() & F.col("changed_at").isNotNull())
+    order = F.struct("changed_at", "id")
+    later = (dated.groupBy("partner_id", F.to_date("changed_at").alias("since"))
+             .agg(F.max_by("new_seller_id", order).alias("holder_id")))
+    first = dated.groupBy("partner_id").agg(F.min_by("old_seller_id", order).alias("holder_id"))
+    unmoved = (portfolios.select("partner_id", F.col("seller_id").alias("holder_id"))
+               .join(first.select("partner_id"), "partner_id", "left_anti"))
+    return later.unionByName(first.unionByName(unmoved).withColumn("since", F.lit(None).cast("date")))
+
+
+def holder_revenue_by_month(lines: DataFrame, log: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Per month and holder: buying partners, their revenue, and the part the holder sold themself.
+
+    Each line counts under the seller who held its partner that day; lines of
+    partners without a holder form a row of their own.  Lines are summed by
+    partner, day and seller first, so the days of one partner, however large,
+    can be read in order by one task.
+    """
+    sold = (lines.filter(F.col("partner_id").isNotNull()).groupBy("partner_id", "day", "seller_id")
+            .agg(sum_money(F.col("net")).alias("net"), F.lit(True).alias("sale")))
+    held = holders_since(log, portfolios).select("partner_id", F.col("since").alias("day"), F.struct("holder_id").alias("holder"))
+    so_far = Window.partitionBy("partner_id").orderBy(F.col("day").asc_nulls_first()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    credited = (sold.unionByName(held, allowMissingColumns=True)
+                .withColumn("holder", F.last("holder", ignorenulls=True).over(so_far)).filter("sale")
+                .select(F.trunc("day", "month").alias("month"), F.col("holder.holder_id").alias("holder_id"),
+                        "partner_id", "seller_id", "net"))
+    own = F.when(F.col("seller_id") == F.col("holder_id"), F.col("net"))
+    by_partner = (credited.groupBy("month", "holder_id", "partner_id")
+                  .agg(F.sum("net").alias("net"), F.sum(own).alias("own")))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast(SUM_TYPE)
+    return by_partner.groupBy("month", "holder_id").agg(
+        F.count(F.lit(1)).alias("partners"), total("net").alias("revenue"), total("own").alias("own_revenue"))

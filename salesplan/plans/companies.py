@@ -8,6 +8,7 @@ to the plan-group mapping, restricted to the listed companies.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesplan.functions.money import SUM_TYPE, pct_of, sum_money
+from salesplan.functions.periods import next_open_day, same_day_in
 from salesplan.plans.common import first_row_per, in_days, mapped_sales
 
 
@@ -116,3 +118,26 @@ def company_leaf_seller_sales(elements: DataFrame, base: DataFrame, mapping: Dat
                   .agg(sum_money(F.col("net")).alias("revenue")))
     return (own.join(per_seller, ["plan_id", "company_id", "group_id", "day"], "inner")
             .select("plan_id", "company_id", "group_id", "leaf_id", "day", "seller_id", "revenue"))
+
+
+def company_target_pace(daily_targets: DataFrame, elements: DataFrame, base: DataFrame, mapping: DataFrame,
+                        start: date, end: date, holidays: Iterable[tuple[date, int | None]]) -> DataFrame:
+    """Per plan, company and day: target and actual revenue, each with its running total.
+
+    ``daily_targets`` (:func:`company_daily_targets`) carry last year's days.
+    Each moves to the same day of the year of ``start``, then on to the first
+    day its company is open, which may lie after ``end``.  Sales of
+    ``[start, end]`` stay on their own day.
+    """
+    due = next_open_day(same_day_in(F.col("day"), start.year), F.col("company_id"), holidays)
+    no_target, no_sale = F.lit(None).cast("double"), F.lit(None).cast(SUM_TYPE)
+    targets = (daily_targets.groupBy("plan_id", "company_id", "day").agg(F.sum("target").alias("target"))
+               .select("plan_id", "company_id", due.alias("day"), "target", no_sale.alias("actual")))
+    sales = (_company_sales(in_days(base, start, end), mapping, elements)
+             .select("plan_id", "company_id", "day", no_target.alias("target"), F.col("net").alias("actual")))
+    days = targets.unionByName(sales).groupBy("plan_id", "company_id", "day").agg(
+        F.coalesce(F.sum("target"), F.lit(0.0)).alias("target"),
+        F.coalesce(sum_money(F.col("actual")), F.lit(0)).cast(SUM_TYPE).alias("actual"))
+    so_far = Window.partitionBy("plan_id", "company_id").orderBy("day")
+    return days.select("*", F.sum("target").over(so_far).alias("target_to_date"),
+                       F.sum("actual").over(so_far).cast(SUM_TYPE).alias("actual_to_date"))
