@@ -1,16 +1,23 @@
 """The visible text of web pages, laid out as a reader sees it.
 
 A tree builder closes elements the way browsers do where their end tags are
-left out.  Each element is rendered when it closes: hidden ones vanish, blocks
-start lines of their own, list items get their marks, and the cells of a table
-line up in columns.
+left out.  Hidden elements vanish, blocks start lines of their own, list items
+get their marks, and the cells of a table line up in columns.  Where a table
+lays out a page, with long texts beside each other, its cells are read one after
+the other like any other blocks.
+
+Style rules count if they hold on every screen and select by tag, id, class and
+elements around; of several for one element the one that browsers prefer
+decides.  Rules with other selectors are left out, so their elements show.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +42,19 @@ IMPLIED_END = {
 #: Elements a stray end tag or an implied end never reaches across.
 SCOPES = frozenset({"table", "td", "th", "caption", "html"})
 ENDS_PARAGRAPH = BLOCK - {"tr", "option", "thead", "tbody", "tfoot", "caption", "html", "body", "legend", "summary"}
-#: Cells wider than this don't widen their column.
+#: Lines wider than this don't widen their column.
 COLUMN = 40
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: Lists nested so deeply that their lines would start further right aren't indented any more.
+DEEPEST_INDENT = 80
+#: The most columns a cell may span in HTML.
+WIDEST_SPAN = 1000
 SHOWING = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?", re.I)
 #: Comments and strings of a style sheet, and its text up to each brace.
 UNREAD_STYLE = re.compile(r"""/\*.*?(?:\*/|$)|"[^"\n]*"|'[^'\n]*'""", re.S)
 BRACE = re.compile(r"([^{}]*)([{}])")
-SIMPLE = re.compile(r"[.#]?[\w-]+$")
+#: One step of a selector: a tag, classes and an id in any order; and the parts of it.
+STEP = re.compile(r"(?:[\w-]+|\*)?(?:[.#][\w-]+)*")
+STEP_PARTS = re.compile(r"[.#]?[\w-]+|\*")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -70,68 +82,202 @@ def screen_rules(css: str):
                 yield head, text
 
 
+class Rule(NamedTuple):
+    """A declaration that hides or shows the elements with all ``names`` inside those of ``around``."""
+
+    names: frozenset[str]
+    around: int | None  # which chain of outer elements is asked for
+    name: str
+    hides: bool
+    weight: tuple
+
+
+class StyleRules:
+    """Which elements the style sheets of a page hide."""
+
+    def __init__(self):
+        self.by_name: dict[str, list[Rule]] = defaultdict(list)
+        self.chains: dict[tuple[frozenset[str], ...], int] = {}
+        self.order = 0
+
+    def add(self, css: str):
+        for selectors, body in screen_rules(css):
+            declared = SHOWING.findall(body)
+            for selector in re.sub(r"\([^)]*\)", "(", selectors).split(",") if declared else ():
+                steps = selector.split()
+                if not steps or not all(map(STEP.fullmatch, steps)):
+                    continue
+                *outer, names = (frozenset(p if p[0] in ".#" and len(p) > 1 else p.lower() for p in STEP_PARTS.findall(step))
+                                 for step in steps)
+                kinds = [part[0] for step in (*outer, names) for part in step if part != "*"]
+                special = (0, kinds.count("#"), kinds.count("."), len(kinds) - kinds.count("#") - kinds.count("."))
+                around = self.chains.setdefault(tuple(outer), len(self.chains)) if outer else None
+                for name, value, important in declared:
+                    self.order += 1
+                    self.by_name[max(names, key=lambda n: (n[0] in ".#", n))].append(
+                        Rule(names, around, name.lower(), hides(value), (bool(important), special, self.order)))
+
+    def inside(self, names: set[str], matched: dict[int, int]) -> dict[int, int]:
+        """How many steps of each chain an element and those around it match, from those around it alone."""
+        more = {i: matched.get(i, 0) + 1 for chain, i in self.chains.items()
+                if matched.get(i, 0) < len(chain) and chain[matched.get(i, 0)] <= names}
+        return matched | more if more else matched
+
+    def decide(self, names: set[str], matched: dict[int, int], style: str) -> dict[str, bool]:
+        """For ``display`` and ``visibility``, where declared: whether the element is hidden."""
+        best: dict[str, tuple[tuple, bool]] = {}
+        lengths = {i: len(chain) for chain, i in self.chains.items()} if self.chains else {}
+        found = [(r.name, r.weight, r.hides) for n in names for r in self.by_name.get(n, ())
+                 if r.names <= names and (r.around is None or matched.get(r.around, 0) == lengths[r.around])]
+        found += [(name.lower(), (bool(important), (1, 0, 0, 0), i), hides(value))
+                  for i, (name, value, important) in enumerate(SHOWING.findall(style))]
+        for name, weight, hidden in found:
+            if name not in best or weight > best[name][0]:
+                best[name] = weight, hidden
+        return {name: hidden for name, (_, hidden) in best.items()}
+
+
+def hides(value: str) -> bool:
+    return value.lower() in ("none", "hidden", "collapse")
+
+
 class Element:
-    """An open element: its rendered content so far, as text, line breaks (None) and blocks."""
+    """An open element and its content so far: text, line breaks (None), lists of inline content, and blocks."""
 
-    __slots__ = ("tag", "hidden", "content", "number", "rows")
+    __slots__ = ("tag", "hidden", "unseen", "matched", "content", "number", "cells", "rows", "span", "long")
 
-    def __init__(self, tag: str, hidden: bool = False, number: int | None = None):
-        self.tag, self.hidden, self.number = tag, hidden, number
+    def __init__(self, tag: str, hidden: bool = False, number: int | None = None, unseen: bool = False,
+                 matched: dict[int, int] | None = None, span: tuple[int, int] = (1, 1)):
+        self.tag, self.hidden, self.number, self.span = tag, hidden, number, span
+        self.unseen = unseen  # its own text doesn't show, though elements within may
+        self.matched = matched or {}
         self.content: list = []
-        self.rows: list[list[str]] = []
+        self.cells: list[Element] = []  # of a table row
+        self.rows: list[list[Element]] = []  # of a table
+        self.long = False  # holds a table that was too wide for columns
 
 
 class Block:
-    """Finished lines, with a blank line around them if ``spaced``."""
+    """Content on lines of its own, with a blank line around it if ``spaced`` and a mark before its first line."""
 
-    __slots__ = ("lines", "spaced")
+    __slots__ = ("content", "spaced", "mark", "finished")
 
-    def __init__(self, lines: list[str], spaced: bool):
-        self.lines, self.spaced = lines, spaced
+    def __init__(self, content: list, spaced: bool = False, mark: str = "", finished: bool = False):
+        self.content, self.spaced, self.mark = content, spaced, mark
+        self.finished = finished  # its content is lines to be left as they are
 
 
-def flowed(content: list) -> list[str]:
+def lines_of(content: list) -> list[str]:
     """Lines of an element's content: runs of text joined with single spaces, blocks on lines of their own."""
     lines: list[str] = []
     text: list[str] = []
     gap = False
+    lead = indent = ""  # before the next line, and before those after it
+
+    def add(line: str):
+        nonlocal gap, lead
+        if gap and lines:
+            lines.append("")
+        lines.append(lead + line)
+        gap, lead = False, indent
 
     def end_line(forced: bool = False):
-        nonlocal gap
         line = BLANKS.sub(" ", "".join(text)).strip(" ")
         text.clear()
         if line or forced:
-            if gap and lines:
-                lines.append("")
-            lines.append(line)
-            gap = False
-
-    for part in content:
-        if isinstance(part, str):
-            text.append(part)
-        elif part is None:
-            end_line(forced=True)
+            add(line)
+
+    within = [(iter(content), None, None)]
+    while within:
+        parts, block, before = within[-1]
+        for part in parts:
+            if isinstance(part, str):
+                text.append(part)
+            elif part is None:
+                end_line(forced=True)
+            elif isinstance(part, list):
+                within.append((iter(part), None, None))
+                break
+            else:
+                end_line()
+                within.append((iter(() if part.finished else part.content), part, (gap, lead, indent, len(lines))))
+                gap = gap or part.spaced
+                lead += part.mark
+                if len(indent) < DEEPEST_INDENT:
+                    indent += " " * len(part.mark)
+                if part.finished:
+                    for line in part.content:
+                        add(line)
+                break
         else:
-            end_line()
-            if part.lines:
-                if (gap or part.spaced) and lines:
-                    lines.append("")
-                lines += part.lines
-                gap = part.spaced
+            within.pop()
+            if block:
+                end_line()
+                gap_before, lead_before, indent, count = before
+                if len(lines) == count:
+                    gap, lead = gap_before, lead_before
+                else:
+                    gap, lead = gap or block.spaced, indent
     end_line()
     return lines
 
 
-def grid(rows: list[list[str]]) -> list[str]:
-    """Table rows with their cells padded to common columns."""
-    widths: list[int] = []
+def placed(rows: list[list[Element]]) -> list[list[tuple[int, Element]]]:
+    """The cells of each row with the columns they start in, past cells that reach down from rows above."""
+    taken: dict[int, int] = {}  # rows that a column is still taken for
+    out = []
+    for row in rows:
+        column, cells, below = 0, [], {}
+        for cell in row:
+            while taken.get(column):
+                column += 1
+            cells.append((column, cell))
+            across, down = cell.span
+            if down > 1:
+                below |= dict.fromkeys(range(column, column + across), down - 1)
+            column += across
+        taken = {c: n - 1 for c, n in taken.items() if n > 1} | below
+        out.append(cells)
+    return out
+
+
+def table_content(table: Element) -> list[Block]:
+    """Rows with their cells in common columns, or the cells one by one where they don't fit beside each other.
+
+    They don't where the table has one column of text only, or where a row has
+    a cell of several lines and a line wider than a column.
+    """
+    cells = [cell for row in table.rows for cell in row]
+    if not table.long and max(map(len, table.rows), default=0) > 1:
+        rows = [[(at, lines) for at, cell in row if (lines := lines_of(cell.content))] for row in placed(table.rows)]
+        columns = sorted({at for row in rows for at, _ in row})
+        table.long = any(max(len(lines) for _, lines in row) > 1 and any(len(line) > COLUMN for _, lines in row for line in lines)
+                         for row in rows if row)
+        if len(columns) > 1 and not table.long:
+            return [Block(grid(rows, columns), finished=True)]
+    return [Block(cell.content) for cell in cells]
+
+
+def grid(rows: list[list[tuple[int, list[str]]]], columns: list[int]) -> list[str]:
+    """Lines of table rows, given the column and lines of each cell."""
+    widths = dict.fromkeys(columns, 0)
     for row in rows:
-        for i, cell in enumerate(row[:-1]):
-            if i == len(widths):
-                widths.append(0)
-            if len(cell) <= COLUMN:
-                widths[i] = max(widths[i], len(cell))
-    return ["  ".join([c.ljust(w) for c, w in zip(row, widths)] + row[len(widths):]).rstrip() for row in rows]
+        for (at, lines), (after, _) in zip(row, row[1:]):
+            if columns[bisect(columns, at):][:1] == [after]:
+                widths[at] = max([widths[at], *(len(line) for line in lines if len(line) <= COLUMN)])
+    starts, start = {}, 0
+    for at in columns:
+        starts[at] = start
+        start += widths[at] + 2 if widths[at] else 0
+    out = []
+    for row in rows:
+        for i in range(max((len(lines) for _, lines in row), default=0)):
+            line = ""
+            for at, lines in row:
+                if i < len(lines) and lines[i]:
+                    line = (line + "  " if line else "").ljust(starts[at]) + lines[i]
+            out.append(line)
+    return out
 
 
 class PageText(HTMLParser):
@@ -141,8 +287,7 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("html")]
         self.counts = defaultdict(int, html=1)  # of open elements by tag: most implied ends have nothing to close
-        self.unseen_by_rule: set[str] = set()
-        self.rules: dict[tuple[str, str], tuple[bool, bool]] = {}  # by selector and property: hides, is important
+        self.styles = StyleRules()
         self.preformatted = 0
 
     def handle_starttag(self, tag, attrs):
@@ -156,11 +301,18 @@ class PageText(HTMLParser):
         if tag in VOID:
             self.void(tag, given)
             return
-        hidden = (tag in UNSEEN or "hidden" in given or tag == "dialog" and "open" not in given
-                  or "style" in given and bool(HIDING.search(given["style"] or "")))
-        if self.unseen_by_rule and not hidden:
-            names = {tag, f"#{given.get('id')}", *(f".{c}" for c in (given.get("class") or "").split())}
-            hidden = not names.isdisjoint(self.unseen_by_rule)
+        around = self.open[-1]
+        if tag in ("td", "th") and around.tag in ("table", "thead", "tbody", "tfoot"):
+            self.counts["tr"] += 1
+            around = Element("tr", unseen=around.unseen, matched=around.matched)
+            self.open.append(around)
+        hidden, unseen, matched = "hidden" in given or tag == "dialog" and "open" not in given, around.unseen, around.matched
+        if self.styles.order or given.get("style"):
+            names = {"*", tag, f"#{given.get('id')}", *(f".{c}" for c in (given.get("class") or "").split())}
+            decided = self.styles.decide(names, matched, given.get("style") or "")
+            hidden, unseen = decided.get("display", hidden), decided.get("visibility", unseen)
+            matched = self.styles.inside(names, matched)
+        hidden = hidden or tag in UNSEEN
         if self.open[-1].tag == "details" and tag != "summary" and self.open[-1].number == 0:
             hidden = True
         number = None
@@ -172,7 +324,8 @@ class PageText(HTMLParser):
             number = int(on_screen(given.get("media") or ""))
         self.preformatted += tag == "pre"
         self.counts[tag] += 1
-        self.open.append(Element(tag, hidden, number))
+        span = (number_in(given.get("colspan"), WIDEST_SPAN), number_in(given.get("rowspan"), 65534)) if tag in ("td", "th") else (1, 1)
+        self.open.append(Element(tag, hidden, number, unseen, matched, span))
 
     def updatepos(self, i, j):
         """Line numbers aren't used; counting them would take a pass over the page."""
@@ -181,8 +334,10 @@ class PageText(HTMLParser):
     def void(self, tag, given):
         if tag == "br":
             self.open[-1].content.append(None)
+        elif self.open[-1].unseen:
+            return
         elif tag == "hr":
-            self.open[-1].content.append(Block(["---"], False))
+            self.open[-1].content.append(Block(["---"]))
         elif tag == "input" and (given.get("type") or "").lower() in ("submit", "button", "reset"):
             self.open[-1].content.append(f" {given.get('value') or ''} ")
 
@@ -195,7 +350,7 @@ class PageText(HTMLParser):
 
     def handle_data(self, data):
         top = self.open[-1]
-        if top.tag == "details" and top.number == 0:
+        if top.tag == "details" and top.number == 0 or top.unseen and top.tag != "style":
             return
         elif self.preformatted:
             lines = data.replace("\r\n", "\n").split("\n")
@@ -206,16 +361,6 @@ class PageText(HTMLParser):
         else:
             top.content.append(data)
 
-    def add_styles(self, css: str):
-        """Note which simple selectors hide their elements; of several rules for one the last important or last one counts."""
-        for selectors, body in screen_rules(css):
-            for name, value, important in SHOWING.findall(body):
-                rule = value.lower() in ("none", "hidden"), bool(important)
-                for s in map(str.strip, selectors.split(",")):
-                    if SIMPLE.match(s) and rule[1] >= self.rules.get((s, name.lower()), rule)[1]:
-                        self.rules[s, name.lower()] = rule
-        self.unseen_by_rule = {s for (s, _), (hides, _) in self.rules.items() if hides}
-
     def end(self, tags, barriers):
         """Close the innermost of ``tags`` and all within it, unless a barrier stands between."""
         if not any(map(self.counts.__getitem__, tags)):
@@ -234,40 +379,47 @@ class PageText(HTMLParser):
         self.counts[element.tag] -= 1
         self.preformatted -= element.tag == "pre"
         if element.tag == "style" and element.number:
-            self.add_styles("".join(filter(None, element.content)))
+            self.styles.add("".join(filter(None, element.content)))
         if element.hidden:
             return
         around, tag = self.open[-1], element.tag
+        around.long = around.long or element.long
         if tag in ("td", "th"):
             row = next((e for e in reversed(self.open) if e.tag in ("tr", "table")), around)
             if row.tag == "tr":
-                row.rows.append([" ".join(line for line in flowed(element.content) if line)])
+                row.long = row.long or element.long
+                row.cells.append(element)
                 return
-        if tag == "tr":
+        if tag == "tr" and element.cells:
             table = next((e for e in reversed(self.open) if e.tag == "table"), None)
-            if table and element.rows:
-                table.rows.append([cell for row in element.rows for cell in row])
+            if table:
+                table.long = table.long or element.long
+                table.rows.append(element.cells)
                 return
+            element.content += [Block(cell.content) for cell in element.cells]
         if tag not in BLOCK:
-            around.content += element.content
+            around.content.append(element.content)
             return
-        lines = flowed(element.content)
         if tag == "table":
-            lines += grid(element.rows)
-        elif tag == "li":
+            element.content += table_content(element)
+            around.long = around.long or element.long
+        mark = "  " if tag == "dd" else ""
+        if tag == "li":
             mark = "- "
             if around.tag == "ol":
                 mark, around.number = f"{around.number}. ", around.number + 1
-            lines = [mark + lines[0], *(" " * len(mark) + line if line else "" for line in lines[1:])] if lines else []
-        elif tag == "dd":
-            lines = ["  " + line if line else "" for line in lines]
         nested = tag in ("ul", "ol") and around.tag in ("li", "ul", "ol")
-        around.content.append(Block(lines, tag in SPACED and not nested))
+        around.content.append(Block(element.content, tag in SPACED and not nested, mark))
 
     def text(self) -> str:
         while len(self.open) > 1:
             self.finish()
-        return "\n".join(line.rstrip() for line in flowed(self.open[0].content)).replace(" ", " ").strip("\n")
+        return "\n".join(line.rstrip() for line in lines_of(self.open[0].content)).replace(" ", " ").strip("\n")
+
+
+def number_in(value: str | None, most: int) -> int:
+    """A span as browsers read it: 1 where it is missing or no number."""
+    return min(max(int(value), 1), most) if re.fullmatch(r"\d{1,9}", value or "") else 1
 
 
 def page_text(html: str | None) -> str:
