@@ -42,31 +42,37 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[in
     enters and leaves it once.  Of equal costs, the longest window counts.
     """
     at, price = places.tolist(), penalties.tolist()
-    exact: dict[int, list[int]] = {}
-    size = 1
+    index = np.full(at[-1] - at[0] + 1, -1)
+    index[places - at[0]] = np.arange(len(at))
+    ends, begins, size = [], [], 1
     while size < length:
-        before = np.searchsorted(places, places - size)
-        for j in np.flatnonzero(places[np.minimum(before, len(places) - 1)] == places - size).tolist():
-            exact.setdefault(j, []).append(int(before[j]))
+        later = np.arange(np.searchsorted(places, at[0] + size), len(at))
+        before = index[places[later] - at[0] - size]
+        ends.append(later[before >= 0])
+        begins.append(before[before >= 0])
         size *= 2
+    ends = np.concatenate([*ends, [len(at)]])
+    order = np.argsort(ends, kind="stable")
+    exact = iter(zip(ends[order].tolist(), np.concatenate([*begins, [0]])[order].tolist()))
+    end, begin = next(exact)
     cost, back = [0] * len(at), [0] * len(at)
-    queue: deque[tuple[int, int]] = deque([(at[0], 0)])
+    queue: deque[tuple[int, int, int]] = deque([(at[0], at[0], 0)])
     for j in range(1, len(at)):
         here = at[j]
-        while at[queue[0][1]] < here - length:
+        while queue[0][1] < here - length:
             queue.popleft()
-        least, i = queue[0]
+        least, _, i = queue[0]
         least += length - here
-        if j in exact:
-            for k in exact[j]:
-                if cost[k] < least:
-                    least, i = cost[k], k
+        while end == j:
+            if cost[begin] < least:
+                least, i = cost[begin], begin
+            end, begin = next(exact)
         least += price[j]
         cost[j], back[j] = least, i
         least += here
         while queue and queue[-1][0] > least:
             queue.pop()
-        queue.append((least, j))
+        queue.append((least, here, j))
     cuts = [len(at) - 1]
     while cuts[-1]:
         cuts.append(back[cuts[-1]])

@@ -10,13 +10,13 @@ from collections.abc import Callable
 import numpy as np
 
 #: A place where every supported pre-tokenizer starts a new piece: one space between two visible characters.
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
+WORD_START = re.compile(r"(?<=\S) (?=\S)")
 #: White space on both sides of a space, where that is not so.
 SPACED_OUT = re.compile(r"\s \s|\0")
 #: Latin letters, a word of them, and punctuation that every supported pre-tokenizer cuts off it.
 LETTERS = "".join(c for c in map(chr, range(0x180)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba\u0130\u0149")
 WORD = re.compile(f"( ?[{LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
-#: White space other than spaces and line ends, with the mark that :func:`pieces` uses.
+#: White space other than spaces and line ends, and the zero character.
 RARE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["\0"]
 #: Distinct pieces a Python worker remembers before it starts afresh (about 300 MB).
 MEMO_PIECES = 1_200_000
@@ -24,10 +24,10 @@ MEMO_PIECES = 1_200_000
 _encoders: dict[str, "TokenEncoder"] = {}
 
 
-def pieces(text: str) -> list[str]:
-    """A text cut before its words; the plain way is several times faster and right for single spaces."""
+def words(text: str) -> list[str]:
+    """A text cut at the spaces before its words; the plain way is several times faster and right for single spaces."""
     odd = "  " in text or "\n " in text or any(map(text.__contains__, RARE_SPACE))  # much faster than the pattern
-    return WORD_START.split(text) if odd and SPACED_OUT.search(text) else text.replace(" ", "\0 ").split("\0")
+    return WORD_START.split(text) if odd and SPACED_OUT.search(text) else text.split(" ")
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:
@@ -42,6 +42,18 @@ def encoder(path: str) -> "TokenEncoder":
     return _encoders[path]
 
 
+class KnownPieces(dict):
+    """Ids of pieces that follow ``before``, each encoded when it is first looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes], before: str):
+        super().__init__()
+        self.encode, self.before = encode, before
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self[piece] = self.encode(self.before + piece)
+        return found
+
+
 class TokenEncoder:
     """Encodes texts without special tokens, word by word.
 
@@ -56,7 +68,8 @@ class TokenEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.memo: dict[str, bytes] = {}
+        self.merged = self.tokenizer.model.tokenize
+        self.spaced, self.bare = KnownPieces(self._ids, " "), KnownPieces(self._ids, "")
         self.spelling = self._spelling()
 
     def _spelling(self) -> Callable[[str], str] | None:
@@ -73,47 +86,30 @@ class TokenEncoder:
         before = handed(" " + LETTERS)
         if len(before) != 1 or not before[0].endswith(word):
             return None
-        table = str.maketrans({c: parts[0] for c, parts in alone.items()} | {" ": before[0].removesuffix(word)})
-        return lambda plain: plain.translate(table)
-
-    def _word(self, word: str) -> bytes:
-        found = self.memo.get(word)
-        if found is None:
-            merged = self.tokenizer.model.tokenize(self.spelling(word))
-            found = self.memo[word] = array("I", [token.id for token in merged]).tobytes()
-        return found
-
-    def _remember(self, new: list[str]) -> None:
-        """Encode pieces that aren't known yet."""
-        lines = {piece: parts for piece in new if "\n" in piece and all(parts := piece.split("\n"))
-                 and not any(part[-1].isspace() or part[0].isspace() for part in parts[1:] + [parts[0][-1]])}
-        others = ["\n"] if lines else []
-        for piece in {*new, *(part for parts in lines.values() for part in parts)}.difference(lines, self.memo):
-            plain = WORD.fullmatch(piece) if self.spelling else None
-            if plain is None:
-                others.append(piece)
-            elif plain[2]:
-                if plain[2] not in self.memo:
-                    self._encode_whole([plain[2]])
-                self.memo[piece] = self._word(plain[1]) + self.memo[plain[2]]
-            else:
-                self._word(piece)
-        for at in range(0, len(others), 20_000):
-            self._encode_whole(others[at:at + 20_000])
-        for piece, parts in lines.items():
-            self.memo[piece] = self.memo["\n"].join(map(self.memo.__getitem__, parts))
-
-    def _encode_whole(self, part: list[str]) -> None:
-        for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            self.memo[piece] = array("I", found.ids).tobytes()
+        table, space = str.maketrans({c: parts[0] for c, parts in alone.items()}), before[0].removesuffix(word)
+        return lambda plain: space + plain[1:].translate(table) if plain[0] == " " else plain.translate(table)
+
+    def _known(self, piece: str) -> bytes:
+        return self.spaced[piece[1:]] if piece[0] == " " else self.bare[piece]
+
+    def _ids(self, piece: str) -> bytes:
+        plain = WORD.fullmatch(piece) if self.spelling else None
+        if plain and plain[2]:
+            return self._known(plain[1]) + self.bare[plain[2]]
+        if plain:
+            return array("I", [token.id for token in self.merged(self.spelling(piece))]).tobytes()
+        if "\n" in piece and all(parts := piece.split("\n")) and not any(
+                part[-1].isspace() or part[0].isspace() for part in parts[1:] + [parts[0][-1]]):
+            return self.bare["\n"].join(map(self._known, parts))
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a missing text has none."""
-        cut = [pieces(text or "") for text in texts]
-        new = list({p for own in cut for p in own}.difference(self.memo))
-        if len(self.memo) + len(new) > MEMO_PIECES:
-            self.memo.clear()
-            new = list({p for own in cut for p in own})
-        self._remember(new)
-        get = self.memo.__getitem__
-        return [np.frombuffer(b"".join(map(get, own)), dtype="<u4") for own in cut]
+        found = []
+        for text in texts:
+            if len(self.spaced) + len(self.bare) > MEMO_PIECES:
+                self.spaced.clear()
+                self.bare.clear()
+            first, *others = words(text or "")
+            found.append(np.frombuffer(self.bare[first] + b"".join(map(self.spaced.__getitem__, others)), dtype="<u4"))
+        return found

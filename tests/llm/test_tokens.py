@@ -21,3 +21,14 @@ def test_ids_equal_those_of_whole_texts(name):
     assert encoder.spelling is not None
     for text, want, got in zip(texts, whole, encoder.encode(texts)):
         assert got.tolist() == want.ids, text
+
+
+def test_memory_is_bounded_within_a_batch(monkeypatch):
+    """Remembered words are dropped between two texts, not only between batches, and the ids stay right."""
+    monkeypatch.setattr(tokens, "MEMO_PIECES", 100)
+    path = tokens.tokenizer_file(None, "byte_bpe_50k.json")
+    texts = [" ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}, the" for k in range(20)) for i in range(60)]
+    encoder = tokens.TokenEncoder(path)
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [w.ids for w in whole]
+    assert len(encoder.spaced) + len(encoder.bare) <= 100 + 3 * 20
