@@ -5,9 +5,10 @@ with the folder of the Parquet tables, works on all documents that the step
 before kept, and returns the documents it keeps with their own columns; the
 last returns the packed pieces.
 
-What a step drops is written first, as ids and text hashes.  Its size is then
-known, so Spark sends it to the texts while it is small, and only shuffles the
-texts when it is not.
+The quality rules write each document beside its measures and then filter.
+What a later step drops is written first, as ids and text hashes.  Its size is
+then known, so Spark sends it to the texts while it is small, and only shuffles
+the texts when it is not.
 """
 
 from __future__ import annotations
@@ -21,9 +22,7 @@ from salesplan.llm.tokens import tokenizer_file
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    rated = quality_rules.quality_rules(docs, tokenizer_file(None, "piece_bpe_32k.model"))
-    rejected = rated.where("not kept").select("doc_id", "text_hash")
-    return matching_rows(docs, staged(rejected, "rejected-texts"), "left_anti")
+    return quality_rules.good_documents(docs, tokenizer_file(None, "piece_bpe_32k.model"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -12,10 +12,11 @@ import unicodedata
 from array import array
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesplan.llm.common import identified, map_rows, staged
+from salesplan.llm.common import arrow_schema, identified, map_rows, staged, text_slices
 
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -101,33 +102,38 @@ def script(text: str) -> str:
     return unicodedata.name(letter, "unknown").split()[0].lower() if letter else "none"
 
 
+#: What is measured of a text, by :func:`measures`.
+MEASURED = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
+            "chars_per_token double, byte_share double, token_entropy double, band string")
+
+
+def measures(texts: list[str | None], langs: list[str | None], vocabulary: str) -> list[tuple]:
+    """Counts and tokenizer measures of whole texts, in the order of ``MEASURED``."""
+    if vocabulary not in _fertility:
+        _fertility[vocabulary] = Fertility(vocabulary)
+    fertility = _fertility[vocabulary]
+    texts = [t or "" for t in texts]
+    data = [t.encode() for t in texts]
+    words = [d.split() for d in data]
+    out = []
+    for t, d, own, tokens, language in zip(texts, data, words, fertility.encode(words), langs):
+        lines = [line for line in d.split(b"\n") if line.strip()]
+        chars = len(t) - (len(d) - len(d.translate(None, SPACES)))
+        n = len(tokens)
+        out.append((len(own), chars, len(d) - len(d.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
+                    repeated_words(own), n, chars / n if n else None,
+                    float(fertility.bytes[tokens].mean()) if n else None, block_entropy(tokens), language or script(t)))
+    return out
+
+
 def measured(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
              lang: str = "lang") -> DataFrame:
     """Counts and tokenizer measures of every whole text; see :func:`quality_rules`."""
-    schema = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-              "n_tokens long, chars_per_token double, byte_share double, token_entropy double, band string, "
-              "text_hash long")
-
     def rows(part):
-        if vocabulary not in _fertility:
-            _fertility[vocabulary] = Fertility(vocabulary)
-        fertility = _fertility[vocabulary]
         ids, hashes, texts, langs = (part.column(c).to_pylist() for c in ("doc_id", "text_hash", "text", "lang"))
-        texts = [t or "" for t in texts]
-        data = [t.encode() for t in texts]
-        words = [d.split() for d in data]
-        out = []
-        for doc, text_hash, t, d, own, tokens, language in zip(ids, hashes, texts, data, words, fertility.encode(words), langs):
-            lines = [line for line in d.split(b"\n") if line.strip()]
-            chars = len(t) - (len(d) - len(d.translate(None, SPACES)))
-            n = len(tokens)
-            out.append((doc, len(own), chars, len(d) - len(d.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
-                        repeated_words(own), n, chars / n if n else None,
-                        float(fertility.bytes[tokens].mean()) if n else None, block_entropy(tokens),
-                        language or script(t), text_hash))
-        return out
-
-    return map_rows(identified(docs, doc_id, text, lang=lang), schema, rows)
+        return [(doc, text_hash, *own) for doc, text_hash, own in zip(ids, hashes, measures(texts, langs, vocabulary))]
+
+    return map_rows(identified(docs, doc_id, text, lang=lang), f"doc_id long, text_hash long, {MEASURED}", rows)
 
 
 def quality_rules(docs: DataFrame, vocabulary: str, min_words: int = 10, max_repeat_percent: int = 20,
@@ -147,9 +153,41 @@ def quality_rules(docs: DataFrame, vocabulary: str, min_words: int = 10, max_rep
     A missing or empty text has no words and fails.  Rows that repeat an id are
     judged one by one.
     """
+    rows = judged(staged(measured(docs, vocabulary, **columns), "text-measures"), min_words, max_repeat_percent, spreads,
+                  min_band_tokens)
+    return rows.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_tokens",
+        *MEASURES, "band", "text_hash")
+
+
+def good_documents(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_rules` keeps, with their own columns.
+
+    Documents are written once beside their measures, so none is shuffled or
+    looked up again, however many are rejected.
+    """
+    schema = arrow_schema(MEASURED)
+
+    def rated(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.struct(schema))]
+        for part in text_slices([pa.record_batch([texts, langs], ["text", "lang"])], "text"):
+            rows = measures(part.column("text").to_pylist(), part.column("lang").to_pylist(), vocabulary)
+            parts.append(pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], fields=list(schema)))
+        return pa.concat_arrays(parts)
+
+    whole = F.col(text).cast("string")
+    rows = staged(docs.select(F.struct("*").alias("document"), F.xxhash64(whole).alias("text_hash"),
+                              F.arrow_udf(rated, MEASURED)(whole, F.col(lang).cast("string")).alias("measures")),
+                  "measured-documents")
+    return judged(rows.select("document", "text_hash", "measures.*")).where("kept").select("document.*")
+
+
+def judged(rows: DataFrame, min_words: int = 10, max_repeat_percent: int = 20, spreads: float = 4.0,
+           min_band_tokens: int = 50) -> DataFrame:
+    """``rows`` of measures, already written, with ``base_failed`` and ``kept`` by the rules of :func:`quality_rules`."""
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    rows = staged(measured(docs, vocabulary, **columns), "text-measures").withColumn("base_failed", base_failed)
+    rows = rows.withColumn("base_failed", base_failed)
     texts = rows.where(~F.col("base_failed") & (F.col("n_tokens") >= min_band_tokens)).select(
         "band", "text_hash", *MEASURES).dropDuplicates(["band", "text_hash"])
     bands = staged(texts.groupBy("band").agg(
@@ -162,6 +200,4 @@ def quality_rules(docs: DataFrame, vocabulary: str, min_words: int = 10, max_rep
         low, middle, high = (F.col(f"{m}_band")[i] for i in range(3))
         spread = F.greatest((high - low) / 1.349, F.lit(least))
         within &= F.coalesce(F.abs(F.col(m) - middle) <= slack * spread, F.lit(True))
-    return rows.join(bands, "band", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & within).alias("kept"), "n_tokens", *MEASURES, "band", "text_hash")
+    return rows.join(bands, "band", "left").withColumn("kept", ~F.col("base_failed") & within)
