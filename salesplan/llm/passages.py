@@ -1,10 +1,10 @@
 """Passages that repeat across documents, exactly or with small changes.
 
-Short runs of words (seeds), picked so that equal text has equal seeds, are
-joined over all documents, alone and in pairs that stand apart.  Seeds that two
-documents share in the same order are chained, and each chain is aligned word
-by word to find where its common passages start and end and how alike the two
-copies are.
+Short runs of words (seeds), picked so that equal text has equal seeds, lead to
+the documents that share them.  Where very many do, pairs of seeds that stand
+apart tell them apart.  Seeds that two documents share near each other and in
+the same order are chained, and each chain is aligned word by word to find
+where its common passages start and end and how alike the two copies are.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from itertools import chain as chain_of
 from itertools import groupby
 
 import numpy as np
@@ -23,17 +24,23 @@ from salesplan.llm.common import arrow_schema, identified, staged, text_slices
 
 #: Words of a seed, and how many successive seeds yield at least one.  Of 60 words with 12 changed, 99% keep two seeds.
 SEED_WORDS, SEED_WINDOW = 4, 6
-#: How many shared seeds further on the second seed of a pair stands: nearly a passage, so that an earlier document with
-#: both nearly always has a passage of its own to report, not just a part too short for that.
-PAIR_SPANS = (11,)
-#: What a character between two chained seeds costs, in matched characters.
+#: A seed at up to this many places links all of its documents with each other.
+HOLDERS = 8
+#: How many such frequent seeds further on the second seed of a pair stands: half a passage, and nearly a whole one, so that
+#: the first document with both nearly always has a passage of its own to report, not just a part too short for that.
+PAIR_SPANS = (5, 11)
+#: Two seeds of a passage stand at most this many words apart in both texts, and these distances differ by at most so many.
+NEAR_WORDS, DRIFT_WORDS = 60, 15
+#: What a word between two chained seeds costs, in matched words.
 GAP_COST = 0.05
-#: Characters without a seed that end a chain, and those beside it in which its passage may go on.
-BREAK, MARGIN = 1000, 600
+#: Words without a seed that end a chain, and characters beside it in which its passage may go on.
+BREAK, MARGIN = 160, 600
+#: Characters by which equal text goes on beside the outer seeds of a chain, about: fewer words than always yield a seed.
+EDGE_CHARS = 60
 #: Equal words in a row at both ends of a passage whose words differ in clusters.
 END_WORDS = 3
-#: Characters between two seeds that hold an alignment in place.
-ANCHOR_STEP = 300
+#: Words between two seeds that hold an alignment in place.
+ANCHOR_STEP = 50
 #: Text whose seeds are found at once.
 SLICE_BYTES = 2 << 20
 NONE = ~np.uint64(0)
@@ -55,12 +62,20 @@ def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def text_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Seeds of several texts: text number, hash, first character and end.
+def _count_on(begins: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that start again at each of ``begins``."""
+    at = np.arange(len(begins))
+    return (at - np.maximum.accumulate(np.where(begins, at, 0))).astype(np.uint64)
+
+
+def text_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of several texts: text number, hash, and place (``places``).
 
     A seed is ``SEED_WORDS`` words compared by their letters and digits, A-Z
     in lower case.  Of every ``SEED_WINDOW`` successive ones the one with the
     least hash is taken, so texts that share a run of that length share a seed.
+    Further places of a seed in a text also count as seeds of their own, so
+    that repeated words and lines match in order.
     """
     sizes = np.array([len(t) + 1 for t in texts])
     begins = np.concatenate([[0], np.cumsum(sizes)])
@@ -70,7 +85,7 @@ def text_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     kept = (chars >= 97) & (chars <= 122) | upper | (chars >= 48) & (chars <= 57) | (chars >= 128)
     turn = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype(np.int8)))
     first, end = turn[::2], turn[1::2]
-    none = (np.zeros(0, np.int64),) * 4
+    none = (np.zeros(0, np.int64),) * 3
     if len(first) < SEED_WORDS:
         return none
 
@@ -88,9 +103,10 @@ def text_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     word_text = np.searchsorted(begins, first, "right") - 1
     n = len(first) - SEED_WORDS + 1
     start, stop, text = first[:n], end[SEED_WORDS - 1:], word_text[:n]
+    word = np.arange(n) - np.searchsorted(word_text, text)
     hashes = _mixed((sums[rank[stop]] - sums[rank[start]]) * back[rank[start]])
     whole = text == word_text[SEED_WORDS - 1:]
-    start, stop, text, hashes = start[whole], stop[whole], text[whole], hashes[whole]
+    start, word, text, hashes = start[whole], word[whole], text[whole], hashes[whole]
     if not len(text):
         return none
 
@@ -101,20 +117,36 @@ def text_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     least = _extreme(row, SEED_WINDOW, np.minimum)
     inner = np.where(least == NONE, np.uint64(0), least)
     chosen = _extreme(inner, SEED_WINDOW, np.maximum)[place - SEED_WINDOW + 1] == row[place]
-    text = text[chosen]
-    return text, hashes[chosen].view(np.int64), start[chosen] - begins[text], stop[chosen] - begins[text]
+    text, hashes = text[chosen], hashes[chosen]
+    place = word[chosen] << 32 | start[chosen] - begins[text]
+
+    # a seed right after itself is told apart by its number in that run, any other repeated one also by its number in the text
+    own = hashes ^ _mixed(text.astype(np.uint64) + np.uint64(1))
+    begins_run = np.concatenate([[True], own[1:] != own[:-1]])
+    in_run = _count_on(begins_run)
+    hashes = np.where(begins_run, hashes, _mixed(hashes + in_run * BASE))
+    alone = np.flatnonzero(begins_run)
+    order = alone[np.argsort(own[alone], kind="stable")]
+    number = _count_on(np.concatenate([[True], own[order][1:] != own[order][:-1]]))
+    more, number = order[number > 0], number[number > 0]
+    return (np.concatenate([text, text[more]]), np.concatenate([hashes, _mixed(hashes[more] + number * BASE_INVERSE)]).view(np.int64),
+            np.concatenate([place, place[more]]))
+
+
+def places(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the character at which a seed starts, kept in one number."""
+    return place >> 32, place & 0xFFFFFFFF
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """``(seed, doc_id, start, stop)`` of all texts of documents that have an id."""
-    schema = "seed long, doc_id long, start int, stop int"
+    """``(key, doc_id, place)`` of the seeds of all texts of documents that have an id."""
+    schema = "key long, doc_id long, place long"
 
     def run(batches):
         for part in text_slices(batches, "text", SLICE_BYTES):
-            text, found, start, stop = text_seeds(part.column("text").to_pylist())
+            text, found, place = text_seeds(part.column("text").to_pylist())
             ids = part.column("doc_id").to_numpy()[text]
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(ids), pa.array(start.astype(np.int32)),
-                                              pa.array(stop.astype(np.int32))], schema=arrow_schema(schema))
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(ids), pa.array(place)], schema=arrow_schema(schema))
 
     return docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(run, schema)
 
@@ -156,56 +188,65 @@ def chains(x: list[int], y: list[int], size: list[int]) -> list[list[int]]:
     return found
 
 
-def candidates(shared: DataFrame, min_seeds: int = 2) -> DataFrame:
-    """Chains of at least ``min_seeds`` seeds for each pair of documents, as stretches of characters of both.
+def near_points(pair: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which points, in order of ``pair`` and ``x``, have another of their pair near enough to lie in one passage with it."""
+    near = np.zeros(len(x), bool)
+    for k in range(1, len(x)):
+        across, down = x[k:] - x[:-k], y[k:] - y[:-k]
+        within = (pair[k:] == pair[:-k]) & (across <= NEAR_WORDS)
+        if not within.any():
+            break
+        within &= (across > 0) & (down > 0) & (down <= NEAR_WORDS) & (abs(across - down) <= DRIFT_WORDS)
+        near[k:] |= within
+        near[:-k] |= within
+    return near
+
+
+def candidates(shared: DataFrame) -> DataFrame:
+    """Chains of at least two seeds for each pair of documents, as stretches of characters of both.
 
     ``anchors`` and ``first_anchors`` are the places of some of a chain's seeds.
     """
-    schema = ("doc_id long, start int, stop int, anchors array<long>, first_doc_id long, first_start int, first_stop int, "
+    schema = ("doc_id long, start long, stop long, anchors array<long>, first_doc_id long, first_start long, first_stop long, "
               "first_anchors array<long>")
-    keys = ["doc_id", "first_doc_id"]
-    dealt = shared.repartition(*keys).sortWithinPartitions(*keys, "start")
+    columns = ["doc_id", "first_doc_id", "place", "first_place"]
+    dealt = shared.select(columns).repartition(*columns[:2]).sortWithinPartitions(*columns)
+
+    def chained(a: int, b: int, place: np.ndarray, first_place: np.ndarray) -> list[tuple]:
+        order = np.lexsort((-first_place, place))  # so that places of one word can't follow each other in a chain
+        (x, x_at), (y, y_at) = ([v.tolist() for v in places(p[order])] for p in (place, first_place))
+        straight = all(i < j for i, j in zip(x, x[1:])) and all(i < j for i, j in zip(y, y[1:]))
+        found = []
+        for chain in [list(range(len(x)))] if straight else chains(x, y, [SEED_WORDS] * len(x)):
+            cuts = [0, *(k for k in range(1, len(chain)) if x[chain[k]] - x[chain[k - 1]] > BREAK
+                         or y[chain[k]] - y[chain[k - 1]] > BREAK), len(chain)]
+            for c in (chain[i:j] for i, j in zip(cuts, cuts[1:]) if j - i > 1):
+                anchors = c[:1]
+                for i in c:
+                    if min(x[i] - x[anchors[-1]], y[i] - y[anchors[-1]]) >= ANCHOR_STEP:
+                        anchors.append(i)
+                found.append((a, x_at[c[0]], x_at[c[-1]], [x_at[i] for i in anchors],
+                              b, y_at[c[0]], y_at[c[-1]], [y_at[i] for i in anchors]))
+        return found
 
     def run(batches):
-        key, held, target = None, [], arrow_schema(schema)
-
-        def chained():
-            points = np.unique(np.stack([np.concatenate(c) for c in zip(*held)], axis=1), axis=0)
-            x, stop, y, y_stop = points.T.tolist()
-            found = []
-            for chain in chains(x, y, [b - a for a, b in zip(x, stop)]):
-                cuts = [0, *(k for k in range(1, len(chain)) if x[chain[k]] - stop[chain[k - 1]] > BREAK
-                             or y[chain[k]] - y_stop[chain[k - 1]] > BREAK), len(chain)]
-                for c in (chain[a:b] for a, b in zip(cuts, cuts[1:]) if b - a >= min_seeds):
-                    anchors = c[:1]
-                    for i in c:
-                        if min(x[i] - x[anchors[-1]], y[i] - y[anchors[-1]]) >= ANCHOR_STEP:
-                            anchors.append(i)
-                    found.append((key[0], x[c[0]], stop[c[-1]], [x[i] for i in anchors],
-                                  key[1], y[c[0]], y_stop[c[-1]], [y[i] for i in anchors]))
-            return found
-
-        def table(rows):
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), target.types)], schema=target)
-
-        for batch in batches:
-            a, b = (batch.column(k).to_numpy() for k in keys)
-            columns = [batch.column(c).to_numpy() for c in ("start", "stop", "first_start", "first_stop")]
-            cuts = [0, *(np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1])) + 1).tolist(), len(a)]
-            rows = []
-            for low, high in zip(cuts, cuts[1:]):
-                if low == high:
-                    continue
-                now = int(a[low]), int(b[low])
-                if held and now != key:
-                    rows += chained()
-                    held = []
-                key = now
-                held.append([c[low:high] for c in columns])
+        target, held = arrow_schema(schema), np.zeros((4, 0), np.int64)
+        for batch in chain_of(batches, [None]):
+            if batch is not None:
+                held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            fresh = np.concatenate([[True], (held[:2, 1:] != held[:2, :-1]).any(axis=0)])[:held.shape[1]]
+            end = held.shape[1] if batch is None else max(np.flatnonzero(fresh), default=0)
+            if not end:
+                continue
+            points, pair, held = held[:, :end], np.cumsum(fresh[:end]), held[:, end:]
+            near = near_points(pair, *(places(p)[0] for p in points[2:]))
+            near[1:] &= (points[:, 1:] != points[:, :-1]).any(axis=0)
+            points, pair = points[:, near], pair[near]
+            cuts = [0, *(np.flatnonzero(np.diff(pair)) + 1).tolist(), len(pair)]
+            rows = [r for i, j in zip(cuts, cuts[1:]) if i < j
+                    for r in chained(int(points[0, i]), int(points[1, i]), points[2, i:j], points[3, i:j])]
             if rows:
-                yield table(rows)
-        if held and (rows := chained()):
-            yield table(rows)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), target.types)], schema=target)
 
     return dealt.mapInArrow(run, schema)
 
@@ -354,31 +395,85 @@ def aligned(a: str, a_anchors: list[int], b: str, b_anchors: list[int], min_word
             for i, i_end, j, j_end, alike in alike_stretches(pairs, min_words, min_alike)]
 
 
-def linked(shared: DataFrame) -> DataFrame:
-    """Places that a document has in common with an earlier one, by single seeds and by pairs of seeds.
+def met(keyed: DataFrame) -> DataFrame:
+    """Places of documents with the same key: ``(doc_id, first_doc_id, place, first_place, key)``.
 
-    Each seed leads to the first document that has it.  That may be one with
-    only a phrase of a passage, so pairs of seeds, which few such documents
-    have, lead to the first document with both, and to their places there.
+    Up to ``HOLDERS`` places are all linked with each other.  More are linked
+    with the first of them only; these rows keep their ``key``, and the first
+    document's own rows are among them.  Of several columns of places, each
+    gives rows.
     """
-    order = Window.partitionBy("doc_id").orderBy("start")
-    ends = [F.struct(F.col("seed").alias("key"), F.col("start").alias("to_start"), F.col("stop").alias("to_stop"))]
-    for span in PAIR_SPANS:
-        other, start, stop = (F.lead(c, span).over(order) for c in ("seed", "start", "stop"))
-        ends.append(F.when(other.isNotNull(), F.struct(F.xxhash64("seed", other, F.lit(span)).alias("key"),
-                                                       start.alias("to_start"), stop.alias("to_stop"))))
-    places = ["doc_id", "start", "stop", "to_start", "to_stop"]
-    keyed = staged(shared.select("doc_id", "start", "stop", F.array(*ends).alias("ends"))
-                   .select("doc_id", "start", "stop", F.explode("ends").alias("end")).where("end is not null")
-                   .select("doc_id", "start", "stop", "end.*"), "seed-pairs")
-    first = staged(keyed.groupBy("key").agg(F.min(F.struct(*places)).alias("first"), F.max("doc_id").alias("last"))
-                   .where("first.doc_id < last").select("key", *(F.col(f"first.{c}").alias(f"first_{c}") for c in places)),
-                   "first-places")
-    both = keyed.join(first, "key").where("doc_id <> first_doc_id")
-    return both.select("doc_id", "first_doc_id", F.explode(F.array_distinct(F.array(*(
-        F.struct(F.col(a).alias("start"), F.col(b).alias("stop"), F.col(f"first_{a}").alias("first_start"),
-                 F.col(f"first_{b}").alias("first_stop")) for a, b in (("start", "stop"), ("to_start", "to_stop")))))).alias("at")
-    ).select("doc_id", "first_doc_id", "at.*")
+    schema = "doc_id long, first_doc_id long, place long, first_place long, key long"
+    dealt = keyed.repartition("key").sortWithinPartitions(*keyed.columns)
+
+    def run(batches):
+        held, lead, target = None, None, arrow_schema(schema)  # lead: first row of a frequent key that may go on
+        for batch in chain_of(batches, [None]):
+            if batch is not None:
+                rows = np.stack([c.to_numpy() for c in batch.columns])
+                held = rows if held is None else np.concatenate([held, rows], axis=1)
+            if held is None or not held.shape[1]:
+                continue
+            begins = np.concatenate([[0], np.flatnonzero(np.diff(held[0])) + 1])
+            sizes = np.diff(np.append(begins, held.shape[1]))
+            frequent, leaders = sizes > HOLDERS, held[:, begins]
+            if lead is not None and lead[0] == held[0, 0]:
+                frequent[0], leaders[:, 0] = True, lead
+            end = held.shape[1]
+            if batch is not None and not frequent[-1]:
+                end, begins, sizes, frequent, leaders = begins[-1], begins[:-1], sizes[:-1], frequent[:-1], leaders[:, :-1]
+            lead = leaders[:, -1] if len(begins) and frequent[-1] else None
+            rows, held = held[:, :end], held[:, end:]
+            group = np.repeat(np.arange(len(begins)), sizes)
+            many = frequent[group]
+            own, other = [rows[:, many]], [leaders[:, group[many]]]
+            few, group = rows[:, ~many], group[~many]
+            for k in range(1, HOLDERS):
+                same = np.flatnonzero((group[k:] == group[:-k]) & (few[1, k:] != few[1, :-k]))
+                own.append(few[:, same + k])
+                other.append(few[:, same])
+            kept = np.arange(sum(o.shape[1] for o in own)) >= own[0].shape[1]
+            own, other = np.concatenate(own, axis=1), np.concatenate(other, axis=1)
+            for a, b in zip(own[2:], other[2:]):
+                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in (own[1], other[1], a, b)), pa.array(own[0], mask=kept)],
+                                                 schema=target)
+
+    return dealt.mapInArrow(run, schema)
+
+
+def linked(found: DataFrame) -> DataFrame:
+    """Places that a document has in common with earlier ones: ``(doc_id, first_doc_id, place, first_place)``.
+
+    A seed links all documents that have it.  The first document with a
+    frequent seed may have only a phrase of a passage, so pairs of frequent
+    seeds as many words apart, which fewer documents have, link documents in
+    the same way.  So do runs of them nearly as long as a passage: if even
+    those are frequent, the first document has the passage, too.
+    """
+    single = stored(met(found), "shared-seeds")
+    order = Window.partitionBy("doc_id").orderBy("place", "key")
+    word = F.shiftright("place", 32)
+    after = {span: F.lead("place", span).over(order) for span in PAIR_SPANS}
+    ends = [F.struct(F.xxhash64("key", F.lead("key", span).over(order), F.shiftright(to, 32) - word).alias("key"), to.alias("to"))
+            for span, to in after.items()]
+    run = [F.lead("key", k).over(order) for k in range(1, max(PAIR_SPANS) + 1)]
+    ends.append(F.struct(F.xxhash64("key", *run).alias("key"), after[max(PAIR_SPANS)].alias("to")))
+    pairs = (single.where("key is not null").select("doc_id", "place", F.array(*ends).alias("ends"))
+             .select("doc_id", "place", F.explode("ends").alias("end")).where("end.to is not null")
+             .select("end.key", "doc_id", "place", "end.to"))
+    return single.unionByName(met(pairs)).where("doc_id <> first_doc_id").drop("key")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``staged``, after which Spark drops what it shuffled for these rows: they are only read from their files."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    spark = df.sparkSession
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        return staged(df, purpose)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_alike: float = 0.8, doc_id: str = "doc_id",
@@ -393,58 +488,49 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_alike: float = 0
     text take part in nothing; rows that repeat an id count as one document.
     """
     texts = identified(docs, doc_id, text).select("doc_id", "text")
-    found = staged(seeds(texts), "seeds")
-    # Written tables on both sides of a join let Spark split a seed that very many documents have.
-    spread = staged(found.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                    .where("first < last").select("seed"), "repeated-seeds")
-    shared = staged(found.join(spread, "seed"), "shared-seeds")
-    return firsts(align(staged(candidates(linked(shared)), "chains"), texts, min_words, min_alike), min_words)
+    return align(stored(candidates(linked(seeds(texts))), "chains"), texts, min_words, min_alike)
 
 
 def align(found: DataFrame, texts: DataFrame, min_words: int, min_alike: float) -> DataFrame:
-    """Look up the excerpts of both documents around each chain and align them."""
+    """Look up the excerpts of both documents around each chain and align them, those of the first documents first.
+
+    Each passage of a document is kept once.  It goes if one with an earlier
+    document, or a longer one with the same, covers four fifths of it and
+    leaves less than a passage; chains within such passages aren't aligned.
+    """
     def excerpts(rows: DataFrame, key: str, start: str, stop: str, name: str) -> DataFrame:
         own = texts.select(F.col("doc_id").alias(key), "text")
-        begin = F.greatest(F.col(start) - MARGIN, F.lit(0))
+        begin = F.greatest(F.col(start) - MARGIN, F.lit(0)).cast("int")
         return rows.join(own, key).withColumns({
-            name: F.substring("text", begin + 1, F.col(stop) + MARGIN - begin), f"{name}_at": begin}).drop("text")
-
-    rows = excerpts(found, "doc_id", "start", "stop", "own")
-    rows = excerpts(rows, "first_doc_id", "first_start", "first_stop", "other")
-
-    def run(batches):
-        target = arrow_schema(PASSAGES)
-        for part in text_slices(batches, "own"):
-            out = []
-            for r in part.to_pylist():
-                a, b = r["own_at"], r["other_at"]
-                for hit in aligned(r["own"], [x - a for x in r["anchors"]], r["other"], [y - b for y in r["first_anchors"]],
-                                   min_words, min_alike):
-                    out.append((r["doc_id"], hit[0] + a, hit[1] + a, r["first_doc_id"], hit[2] + b, hit[3] + b, *hit[4:]))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), target.types)], schema=target)
+            name: F.substring("text", begin + 1, F.col(stop).cast("int") + MARGIN - begin), f"{name}_at": begin}).drop("text")
 
-    return rows.mapInArrow(run, PASSAGES)
+    rows = stored(excerpts(found, "first_doc_id", "first_start", "first_stop", "other"), "first-excerpts")
+    rows = excerpts(rows, "doc_id", "start", "stop", "own")
+    dealt = rows.repartition("doc_id").sortWithinPartitions("doc_id", "first_doc_id", "start", "first_start")
 
-
-def firsts(found: DataFrame, min_words: int) -> DataFrame:
-    """Each passage of a document once, with the first document that has it.
-
-    A row goes if one with an earlier document, or a longer one with the same,
-    covers four fifths of it and leaves less than a passage.
-    """
-    dealt = found.repartition("doc_id").sortWithinPartitions("doc_id", "first_doc_id", F.desc("n_words"), "start", "first_start")
+    def covered(start: int, stop: int, n_words: int, kept: list[tuple]) -> bool:
+        share = max((min(stop, k[2]) - max(start, k[1]) for k in kept), default=0) / max(stop - start, 1)
+        return share >= 0.8 and (1 - share) * n_words < min_words
 
     def run(batches):
         target = arrow_schema(PASSAGES)
-        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+        parts = (r for batch in batches for part in text_slices([batch], "own") for r in part.to_pylist())
         out = []
-        for _, own in groupby(rows, key=lambda r: r[0]):
+        for doc, own in groupby(parts, key=lambda r: r["doc_id"]):
             kept: list[tuple] = []
-            for r in own:
-                covered = max((min(r[2], k[2]) - max(r[1], k[1]) for k in kept), default=0) / (r[2] - r[1])
-                if covered < 0.8 or (1 - covered) * r[6] >= min_words:
-                    kept.append(r)
+            for first, same in groupby(own, key=lambda r: r["first_doc_id"]):
+                hits = []
+                for r in same:
+                    a, b = r["own_at"], r["other_at"]
+                    if kept and covered(max(r["start"] - EDGE_CHARS, a), min(r["stop"] + 2 * EDGE_CHARS, a + len(r["own"])),
+                                        len(r["own"].split()), kept):
+                        continue
+                    hits += [(doc, i + a, j + a, first, k + b, m + b, *more) for i, j, k, m, *more in aligned(
+                        r["own"], [x - a for x in r["anchors"]], r["other"], [y - b for y in r["first_anchors"]],
+                        min_words, min_alike)]
+                for hit in sorted(set(hits), key=lambda h: (-h[6], h[1], h[4])):
+                    if not covered(hit[1], hit[2], hit[6], kept):
+                        kept.append(hit)
             out += kept
             if len(out) >= 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), target.types)], schema=target)
