@@ -10,10 +10,11 @@ where its common passages start and end and how alike the two copies are.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
+from functools import lru_cache
+from itertools import accumulate, compress, count, groupby
 from itertools import chain as chain_of
-from itertools import groupby
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ EDGE_CHARS = 60
 END_WORDS = 3
 #: Words between two seeds that hold an alignment in place.
 ANCHOR_STEP = 50
+#: Words whose compared forms are kept at once, and the longest word (in bytes) and excerpt (in characters) kept.
+KEPT_WORDS, KEPT_BYTES, KEPT_CHARS = 1 << 18, 60, 2500
 #: Text whose seeds are found at once.
 SLICE_BYTES = 2 << 20
 NONE = ~np.uint64(0)
@@ -68,6 +71,18 @@ def _count_on(begins: np.ndarray) -> np.ndarray:
     return (at - np.maximum.accumulate(np.where(begins, at, 0))).astype(np.uint64)
 
 
+def characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def word_bounds(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text that ends in white space start and end."""
+    space = np.ones(len(chars) + 1, bool)
+    space[1:] = (chars == 32) | (chars - np.uint32(9) <= 4)
+    turn = np.flatnonzero(space[1:] != space[:-1])
+    return turn[::2], turn[1::2]
+
+
 def text_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seeds of several texts: text number, hash, and place (``places``).
 
@@ -79,12 +94,10 @@ def text_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     sizes = np.array([len(t) + 1 for t in texts])
     begins = np.concatenate([[0], np.cumsum(sizes)])
-    chars = np.frombuffer("".join(t + "\n" for t in texts).encode("utf-32-le"), "<u4")
-    space = (chars == 32) | (chars >= 9) & (chars <= 13)
+    chars = characters("".join(t + "\n" for t in texts))
     upper = (chars >= 65) & (chars <= 90)
     kept = (chars >= 97) & (chars <= 122) | upper | (chars >= 48) & (chars <= 57) | (chars >= 128)
-    turn = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype(np.int8)))
-    first, end = turn[::2], turn[1::2]
+    first, end = word_bounds(chars)
     none = (np.zeros(0, np.int64),) * 3
     if len(first) < SEED_WORDS:
         return none
@@ -191,14 +204,16 @@ def chains(x: list[int], y: list[int], size: list[int]) -> list[list[int]]:
 def near_points(pair: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Which points, in order of ``pair`` and ``x``, have another of their pair near enough to lie in one passage with it."""
     near = np.zeros(len(x), bool)
-    for k in range(1, len(x)):
-        across, down = x[k:] - x[:-k], y[k:] - y[:-k]
-        within = (pair[k:] == pair[:-k]) & (across <= NEAR_WORDS)
-        if not within.any():
-            break
-        within &= (across > 0) & (down > 0) & (down <= NEAR_WORDS) & (abs(across - down) <= DRIFT_WORDS)
-        near[k:] |= within
-        near[:-k] |= within
+    for way in (1, -1):
+        # only points that aren't known to be near look further, and only while others of their pair may still be
+        step, left = way, np.flatnonzero(~near)
+        while len(left):
+            left = left[(left + step >= 0) & (left + step < len(x))]
+            left = left[pair[left + step] == pair[left]]
+            across, down = way * (x[left + step] - x[left]), way * (y[left + step] - y[left])
+            within = (across > 0) & (across <= NEAR_WORDS) & (down > 0) & (down <= NEAR_WORDS) & (abs(across - down) <= DRIFT_WORDS)
+            near[left[within]] = True
+            step, left = step + way, left[~within & (across <= NEAR_WORDS)]
     return near
 
 
@@ -240,8 +255,9 @@ def candidates(shared: DataFrame) -> DataFrame:
                 continue
             points, pair, held = held[:, :end], np.cumsum(fresh[:end]), held[:, end:]
             near = near_points(pair, *(places(p)[0] for p in points[2:]))
-            near[1:] &= (points[:, 1:] != points[:, :-1]).any(axis=0)
             points, pair = points[:, near], pair[near]
+            other = np.concatenate([[True], (points[:, 1:] != points[:, :-1]).any(axis=0)])[:len(pair)]
+            points, pair = points[:, other], pair[other]
             cuts = [0, *(np.flatnonzero(np.diff(pair)) + 1).tolist(), len(pair)]
             rows = [r for i, j in zip(cuts, cuts[1:]) if i < j
                     for r in chained(int(points[0, i]), int(points[1, i]), points[2, i:j], points[3, i:j])]
@@ -254,10 +270,31 @@ def candidates(shared: DataFrame) -> DataFrame:
 #: Columns of the result.
 PASSAGES = ("doc_id long, start long, stop long, first_doc_id long, first_start long, first_stop long, n_words long, "
             "alike double")
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGE = re.compile(r"^[^\w]+|[^\w]+$")
 
 
+class Compared(dict):
+    """Words in the form in which they are compared: lower case, without punctuation around them."""
+
+    def __missing__(self, word: bytes) -> str:
+        text = word.decode()  # bytes are split at ASCII white space only, as the words of seeds are
+        form = (text if text.isalnum() else EDGE.sub("", text)).lower()
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        if len(word) <= KEPT_BYTES:
+            self[word] = form
+        return form
+
+
+compared = Compared().__getitem__
+
+
+@lru_cache(1 << 12)
+def word_counts(text: str) -> Counter:
+    """How often each word occurs in a short excerpt; the first documents with a common phrase come up again and again."""
+    return Counter(map(compared, text.encode().split()))
+
+
 def common_words(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     """Places of a longest common subsequence in both lists, found with a bit per word of ``a`` (Hyyrö, 2004)."""
     head, i, j = 0, len(a), len(b)
@@ -326,20 +363,15 @@ def longest_stretch(runs: list[tuple[int, int, int]], low: int, high: int, min_a
     return found
 
 
-def alike_stretches(pairs: list[tuple[int, int]], min_words: int, min_alike: float):
+def alike_stretches(runs: list[tuple[int, int, int]], min_words: int, min_alike: float):
     """Stretches of two texts with enough words and enough of them equal: first and last place in both, share of equal words.
 
-    ``pairs`` are the places of equal words.  A stretch that isn't alike enough
-    is cut where its words differ most, and its parts are tried by themselves.
-    What these cuts leave too short is tried once more as a whole.
+    ``runs`` are the places and lengths of equal words in a row.  A stretch that
+    isn't alike enough is cut where its words differ most, and its parts are
+    tried by themselves.  What these cuts leave too short is tried once more as
+    a whole.
     """
-    runs: list[tuple[int, int, int]] = []
-    for i, j in pairs:
-        if runs and (i, j) == (runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]):
-            runs[-1] = (*runs[-1][:2], runs[-1][2] + 1)
-        else:
-            runs.append((i, j, 1))
-    equal = np.cumsum([0, *(n for _, _, n in runs)]).tolist()
+    equal = list(accumulate((n for _, _, n in runs), initial=0))
     prices = (1.0, 2.0, max(2.0, min_alike / max(1 - min_alike, 1e-9)))
     chosen, open_parts = [], [(0, len(runs), 0)]
 
@@ -379,20 +411,33 @@ def alike_stretches(pairs: list[tuple[int, int]], min_words: int, min_alike: flo
 
 
 def aligned(a: str, a_anchors: list[int], b: str, b_anchors: list[int], min_words: int, min_alike: float):
-    """Common passages of two excerpts that share seeds at the anchors: place in both, words, and share of equal words."""
-    sides = []
-    for text, anchors in ((a, a_anchors), (b, b_anchors)):
-        spans = [m.span() for m in WORD.finditer(text)]
-        starts = [s[0] for s in spans]
-        sides.append((spans, [(w if w.isalnum() else EDGE.sub("", w)).lower() for w in (text[i:j] for i, j in spans)],
-                      [0, *(bisect_left(starts, at) for at in anchors), len(spans)]))
-    (a_spans, a_words, a_cuts), (b_spans, b_words, b_cuts) = sides
-    if (Counter(a_words) & Counter(b_words)).total() < min_words * min_alike:
-        return []  # most chains are phrases, and too few words are the same in any order
-    pairs = [(i + a0, j + b0) for a0, a1, b0, b1 in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
-             for i, j in common_words(a_words[a0:a1], b_words[b0:b1])]
-    return [(a_spans[i][0], a_spans[i_end - 1][1], b_spans[j][0], b_spans[j_end - 1][1], min(i_end - i, j_end - j), alike)
-            for i, i_end, j, j_end, alike in alike_stretches(pairs, min_words, min_alike)]
+    """Common passages of two excerpts that share seeds at the anchors: place in both, words, and share of equal words.
+
+    Anchors are places where words start.  Where the other words stand is only
+    looked up for passages.
+    """
+    if len(a_anchors) == 1:
+        a_counts, b_counts = (word_counts(t) if len(t) <= KEPT_CHARS else word_counts.__wrapped__(t) for t in (a, b))
+        if sum(min(a_counts[w], b_counts[w]) for w in a_counts.keys() & b_counts.keys()) < min_words * min_alike:
+            return []  # most short chains are phrases, and too few words are the same in any order
+    a_parts, b_parts = ([text[i:j].encode().split() for i, j in zip([0, *anchors], [*anchors, len(text)])]
+                        for text, anchors in ((a, a_anchors), (b, b_anchors)))
+    runs, a0, b0 = [], 0, 0
+    for a_words, b_words in zip(a_parts, b_parts):
+        head = next(compress(count(), map(ne, a_words, b_words)), min(len(a_words), len(b_words)))
+        rest = common_words(list(map(compared, a_words[head:])), list(map(compared, b_words[head:])))
+        for i, j, n in chain_of([(0, 0, head)] if head else [], ((i + head, j + head, 1) for i, j in rest)):
+            if runs and (i + a0, j + b0) == (runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]):
+                runs[-1] = (*runs[-1][:2], runs[-1][2] + n)
+            else:
+                runs.append((i + a0, j + b0, n))
+        a0, b0 = a0 + len(a_words), b0 + len(b_words)
+    stretches = alike_stretches(runs, min_words, min_alike)
+    if not stretches:
+        return []
+    (a_starts, a_ends), (b_starts, b_ends) = (word_bounds(characters(text + "\n")) for text in (a, b))
+    return [(int(a_starts[i]), int(a_ends[i_end - 1]), int(b_starts[j]), int(b_ends[j_end - 1]), min(i_end - i, j_end - j), alike)
+            for i, i_end, j, j_end, alike in stretches]
 
 
 def met(keyed: DataFrame) -> DataFrame:
