daily_company_revenue_stream: compute a batch's fact rows once

Symptom: Each micro-batch joined its invoices and lines twice, once for the fact and once for the daily totals, and looked up the invoices it touches in the raw batch four times.
Evidence: On 1.5 million invoices with 5 million lines, two stages of the same join took 12.5 million rows each, and the 6.5 million input rows were scanned over and over.
Fix: The invoice ids of a batch are stored once. The fact rows are kept on the executors' disks until the daily totals have been moved by them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1821 -> 1405 s, shuffle 5.31 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 7.77 -> 4.86 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1059 -> 705 MB; at 6 GB of input CPU 7741 -> 5790 s, shuffle 32.26 -> 20.67 GB, spill 4.67 -> 4.67 GB, read 46.42 -> 29.26 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1575 -> 1277 s, shuffle 5.25 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.84 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 1059 -> 705 MB.

@@ -21,8 +21,8 @@ from salesplan.config import SiteRules
 from salesplan.sources.fact import FACT_COLUMNS, sales_lines
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import (
-    BUCKETS, bucket_of, finish_replacement, materialize, read_keyed, read_or_empty, read_staged, replace_partitions,
-    stage_batch, touched_buckets,
+    BUCKETS, bucket_of, computed_once, finish_replacement, materialize, read_keyed, read_or_empty, read_staged,
+    replace_partitions, stage_batch, touched_buckets,
 )
 
 #: Billing months among which the buckets of the fact are shared out.
@@ -124,11 +124,14 @@ class SalesFactUpdater:
                     f"{self.state_dir}/staged_invoices", batch_id, "invoice_id", self.buckets)
         stage_batch(batch.filter(F.col("kind") == "l").select(*_line().names),
                     f"{self.state_dir}/staged_items", batch_id, "invoice_id", self.buckets)
-        touched = batch.select("invoice_id").distinct()
+        touched = materialize(batch.select("invoice_id").distinct())
         buckets = touched_buckets(touched, "invoice_id", self.buckets)
         fresh = self.fact_rows(spark, touched, buckets, batch_id)
-        self._replace_invoices(spark, fresh, touched, buckets, batch_id)
-        if self.with_daily:
+        if not self.with_daily:
+            self._replace_invoices(spark, fresh, touched, buckets, batch_id)
+            return
+        with computed_once(fresh) as fresh:
+            self._replace_invoices(spark, fresh, touched, buckets, batch_id)
             before = self.fact_rows(spark, touched, buckets, batch_id - 1)
             self._apply_daily(spark, daily_delta(before, fresh), batch_id)
 

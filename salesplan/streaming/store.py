@@ -18,7 +18,10 @@ about a gigabyte.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +89,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` for several uses within the block: computed by the first, read from the executors' disks by the others.
+
+    It takes no storage memory, however large it is, and leaves the disks when the block ends.
+    """
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def next_version(path: str) -> str:
     """Where the next content of the table at ``path`` is kept while it is being put in place."""
     folder, _, name = path.rstrip("/").rpartition("/")
