stream_sales_fact: read a micro-batch only to stage it

Symptom: After staging its headers and lines, each micro-batch was scanned in full again for its invoice ids, and all its headers were joined to those ids to find the months to rewrite.
Evidence: On 1.5 million invoices with 5 million lines, 46.6 million rows were read; three scans took all 6.5 million input rows only for their ids.
Fix: The ids come from the one column of the files just staged, and only headers of earlier batches are looked up by them. Figures are against the code before ids were stored once for each batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1340 -> 1231 s, shuffle 3.37 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 4.20 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1059 -> 958 MB; at 6 GB of input CPU 6225 -> 5565 s, shuffle 20.69 -> 19.64 GB, spill 4.67 -> 4.67 GB, read 38.10 -> 25.18 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1487 -> 1270 s, shuffle 3.33 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 4.16 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1059 -> 958 MB.

@@ -21,8 +21,8 @@ from salesplan.config import SiteRules
 from salesplan.sources.fact import FACT_COLUMNS, sales_lines
 from salesplan.sources.tables import schema_of
 from salesplan.streaming.store import (
-    BUCKETS, bucket_of, computed_once, finish_replacement, materialize, read_keyed, read_or_empty, read_staged,
-    replace_partitions, stage_batch, touched_buckets,
+    BUCKETS, bucket_of, computed_once, finish_replacement, materialize, read_batch_keys, read_keyed, read_or_empty,
+    read_staged, replace_partitions, stage_batch, touched_buckets,
 )
 
 #: Billing months among which the buckets of the fact are shared out.
@@ -124,7 +124,9 @@ class SalesFactUpdater:
                     f"{self.state_dir}/staged_invoices", batch_id, "invoice_id", self.buckets)
         stage_batch(batch.filter(F.col("kind") == "l").select(*_line().names),
                     f"{self.state_dir}/staged_items", batch_id, "invoice_id", self.buckets)
-        touched = materialize(batch.select("invoice_id").distinct())
+        staged = [read_batch_keys(spark, f"{self.state_dir}/{name}", _header()["invoice_id"], batch_id)
+                  for name in ("staged_invoices", "staged_items")]
+        touched = materialize(staged[0].union(staged[1]).distinct())
         buckets = touched_buckets(touched, "invoice_id", self.buckets)
         fresh = self.fact_rows(spark, touched, buckets, batch_id)
         if not self.with_daily:
@@ -145,12 +147,14 @@ class SalesFactUpdater:
         """Put ``fresh`` in place of the ``touched`` invoices' rows.
 
         An invoice's rows stand in the month of one of its headers, so those
-        name the parts to rewrite.  Each of them also gets a placeholder row
-        without an invoice, so that a part whose every row went away is
-        overwritten too.
+        name the parts to rewrite; only those of earlier batches have to be
+        looked up.  Each part also gets a placeholder row without an invoice, so
+        that a part whose every row went away is overwritten too.
         """
-        heads = read_staged(spark, f"{self.state_dir}/staged_invoices", _header(), buckets, batch_id)
-        parts = (heads.join(touched, "invoice_id", "left_semi").filter("billed_at is not null")
+        heads = (read_staged(spark, f"{self.state_dir}/staged_invoices", _header(), buckets, batch_id)
+                 .filter("invoice_id is not null and billed_at is not null"))
+        earlier = heads.filter(F.col("batch_id") < batch_id).join(touched, "invoice_id", "left_semi")
+        parts = (heads.filter(F.col("batch_id") == batch_id).unionByName(earlier)
                  .select(self._part("billed_at").alias("part")).distinct())
         parts = [r.part for r in parts.collect()]  # at most months x buckets names
         kept = (read_or_empty(spark, self.fact_path, fact_schema())

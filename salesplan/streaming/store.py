@@ -220,6 +220,16 @@ def read_staged(spark: SparkSession, path: str, schema: StructType, buckets: lis
             .drop("bucket"))
 
 
+def read_batch_keys(spark: SparkSession, path: str, key: StructField, batch_id: int) -> DataFrame:
+    """The keys that one batch staged; no other batch's folders are listed, and no other column is read."""
+    try:
+        return (spark.read.schema(StructType([key])).option("basePath", path)
+                .parquet(f"{path}/bucket=*/batch_id={batch_id}").select(key.name))
+    except AnalysisException as error:
+        none_yet(error)
+        return spark.createDataFrame([], StructType([key]))
+
+
 def upsert_by_key(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, key: str,
                   schema: StructType, buckets: int = BUCKETS, touched_list: list[int] | None = None) -> None:
     """Replace the rows of the ``touched`` keys in a bucket-partitioned table by ``fresh``.

@@ -58,3 +58,19 @@ def test_daily_revenue_takes_the_fact_rows_that_were_stored(spark, scratch, monk
     updater(batch.limit(0), 2)
     assert spark_rows(updater.daily(spark)) == [(date(2025, 3, 4), 7, 17.0, 4), (date(2025, 3, 4), 8, 9.0, 1)]
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == persisted
+
+
+def test_sales_fact_reads_a_batch_only_to_stage_it(spark, scratch):
+    updater = sales_updater(spark, scratch)
+    batch, reads = sales_batch(spark, [(1, 7), (2, None)], [(1, 1, 10), (1, 1, 10), (2, 1, 5), (3, 1, 9)])
+    updater(batch, 0)
+    assert reads.value == 2 * 6  # once for the headers, once for the lines
+    rows = {(r.invoice_id, r.line_seq, r.company_id, int(r.net)) for r in updater.fact(spark).collect()}
+    assert rows == {(1, 1, 7, 10), (2, 1, None, 5)}
+
+    # A line alone, a header alone, and then neither.
+    updater(sales_batch(spark, [], [(1, 2, 4)])[0], 1)
+    updater(sales_batch(spark, [(3, 8)], [])[0], 2)
+    updater(batch.limit(0), 3)
+    rows = sorted((r.invoice_id, r.line_seq, int(r.net)) for r in updater.fact(spark).collect())
+    assert rows == [(1, 1, 10), (1, 2, 4), (2, 1, 5), (3, 1, 9)]
