stream_partner_deletes: read a micro-batch twice instead of eight times

Symptom: Every step that asks which deletes, records or invoices are in a micro-batch read all tables of the batch again.
Evidence: 2 million arriving rows, of which 230,000 name a partner's record or delete, led to 16.1 million rows read in eight scans.
Fix: One scan stores the asked deletes and the owned records, another the distinct partners of invoices; all later steps use these small results. The partner change stream shares the second part.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 480 -> 423 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 0.91 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 1265 -> 750 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 21.14 -> 5.41 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 1 GB of input CPU 499 -> 432 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 0.90 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 94 -> 94 MB.

@@ -54,11 +54,15 @@ class PartnerDeletes:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        asked = (arrived(batch, "requests").filter("action = 'partner_delete'").select("partner_id")
-                 .union(arrived(batch, "partner_changes").filter("op = 'D'").select("partner_id"))
-                 .filter("partner_id is not null").distinct())
-        owned = (arrived(batch, "records").select("row_id", owning_partner().alias("partner_id"))
-                 .filter("partner_id is not null"))
+        requested = F.when(F.col("requests.action") == "partner_delete", F.col("requests.partner_id"))
+        deleted = F.when(F.col("partner_changes.op") == "D", F.col("partner_changes.partner_id"))
+        # The few columns that count are stored, as every other use of the batch would read all of its tables again.
+        named = materialize(batch.select("requests", "partner_changes", "records.*")
+                            .select(F.coalesce(requested, deleted).alias("asked"), "row_id",
+                                    owning_partner().alias("partner_id"))
+                            .filter("asked is not null or partner_id is not null"))
+        asked = named.filter("asked is not null").select(F.col("asked").alias("partner_id")).distinct()
+        owned = named.filter("partner_id is not null").select("row_id", "partner_id")
         stage_batch(asked, self.path("asked_deletes"), batch_id, "partner_id", self.buckets)
         stage_batch(owned, self.path("owned_records"), batch_id, "partner_id", self.buckets)
         referenced = self.references.add(arrived(batch, "invoices"), batch_id)

@@ -48,7 +48,7 @@ class InvoiceReferences:
 
     def add(self, invoices: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch of invoices; returns the partners about whom it says something new."""
-        seen = invoices.filter(F.col("partner_id").isNotNull()).select(*REFERENCE_COLUMNS).distinct()
+        seen = materialize(invoices.filter(F.col("partner_id").isNotNull()).select(*REFERENCE_COLUMNS).distinct())
         known = self.of(invoices.sparkSession, touched_buckets(seen, "partner_id", self.buckets), batch_id - 1)
         new = materialize(seen.join(known, list(REFERENCE_COLUMNS), "left_anti"))
         stage_batch(new, self.path, batch_id, "partner_id", self.buckets)

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from salesplan.sources.tables import schema_of
 from salesplan.streaming import sales_fact
+from salesplan.streaming.deletes import FEEDS, PartnerDeletes
 from tests.helpers import spark_rows
 
 SOLD = datetime(2025, 3, 4, 10, 0)
@@ -74,3 +75,29 @@ def test_sales_fact_reads_a_batch_only_to_stage_it(spark, scratch):
     updater(batch.limit(0), 3)
     rows = sorted((r.invoice_id, r.line_seq, int(r.net)) for r in updater.fact(spark).collect())
     assert rows == [(1, 1, 10), (1, 2, 4), (2, 1, 5), (3, 1, 9)]
+
+
+def test_partner_deletes_read_a_batch_twice(spark, scratch):
+    """Once for deletes and records, once for invoices.  All rows are made up for the test."""
+    def row(feed, **values):
+        return tuple(tuple(values.get(c) for c in schema_of(name).names) if name == feed else None for name in FEEDS)
+
+    rows = [row("requests", action="partner_delete", partner_id=5), row("requests", action="partner_delete", partner_id=5),
+            row("requests", action="partner_delete"), row("requests", action="other", partner_id=6), row("requests", partner_id=6),
+            row("partner_changes", op="D", partner_id=7), row("partner_changes", op="U", partner_id=6),
+            row("partner_changes", op="D", partner_id=8), row("invoices", partner_id=8), row("invoices"),
+            row("records", row_id=1, source="contacts", partner_id=5), row("records", row_id=1, source="contacts", partner_id=5),
+            row("records", row_id=2, source="images", owner_type="P", owner_id=7), row("records", row_id=3, source="visits"),
+            row("records", row_id=4, source="contracts", partner_id=5), row("records", row_id=5, source="units", partner_id=8),
+            row("records", source="units", partner_id=7), row("records", row_id=6, partner_id=7)]
+    batch, reads = counted(spark, rows, ", ".join(f"{name} struct<{schema_of(name).simpleString()[7:-1]}>" for name in FEEDS))
+    sellers = spark.createDataFrame([(3, 7), (4, 6)], "seller_id long, partner_id long")
+    portfolios = spark.createDataFrame([(5, 3), (6, 3)], "partner_id long, seller_id long")
+    deletes = PartnerDeletes(sellers, portfolios, scratch, buckets=4)
+    deletes(batch, 0)
+    assert reads.value == 2 * len(rows)
+    want = [("portfolios", 5, 5), ("records", 1, 5), ("records", 2, 7), ("records", None, 7), ("sellers", 3, 7)]
+    assert spark_rows(deletes.effects(spark)) == want
+    assert [r.partner_id for r in deletes.refused(spark).collect()] == [8]
+    deletes(batch.limit(0), 1)
+    assert spark_rows(deletes.effects(spark)) == want
